@@ -9,8 +9,12 @@ or models put them under the session's work folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tractflow.plans import aggregates, base_table, tracts, wide
+from tractflow.plans import (
+    aggregates, base_table, features, prepare, quality, setup, split, tracts, wide,
+)
+from tractflow.session import output_path
 from tractflow.sources.tables import read_source
 
 
@@ -137,3 +141,133 @@ def abt_panel_keyed(spark: SparkSession, root: str) -> DataFrame:
 def abt_panel_sampled(spark: SparkSession, root: str) -> DataFrame:
     """The base table with complaint counts from a 2% keyed sample, not scaled up."""
     return base_table.abt_panel_sampled(*_src(spark, root, *_ABT_SOURCES))
+
+
+# Data quality ----------------------------------------------------------------
+
+def abt_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the base table."""
+    return quality.null_profile(abt_panel(spark, root))
+
+
+def abt_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Base-table columns with more than 5% missing values."""
+    return quality.sparse_columns(abt_panel(spark, root))
+
+
+def abt_missing_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per combination of missing base-table columns."""
+    return quality.missing_patterns(abt_panel(spark, root))
+
+
+def source_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Blank, unparseable and parsed counts of every parsed source column."""
+    names = list(quality.AUDITED_COLUMNS)
+    return quality.source_parse_audit(dict(zip(names, _src(spark, root, *names))))
+
+
+# Source setup ----------------------------------------------------------------
+
+def raw_table_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the seven sources as tables in one database and probe each."""
+    return setup.raw_table_setup(spark, root)
+
+
+def crime_sampled_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """2% keyed complaint sample written partitioned by category and borough, read back."""
+    crime, = _src(spark, root, "crime")
+    return setup.crime_sampled_partitioned(spark, crime, "crime_sample",
+                                           output_path(spark, "crime_sample"))
+
+
+def crime_partition_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Partitions of the sampled complaint copy with their row counts."""
+    return setup.partition_row_counts(crime_sampled_partitioned(spark, root))
+
+
+def crime_partitioned_full(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint written partitioned by category and borough, read back."""
+    crime, = _src(spark, root, "crime")
+    return setup.write_crime_partitioned(spark, crime, "crime_partitioned",
+                                         output_path(spark, "crime_partitioned"))
+
+
+def crime_probe_ci(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints in the Bronx classed as misdemeanors, matched without regard to case."""
+    return setup.crime_probe_ci(*_src(spark, root, "crime"))
+
+
+def jobs_agency_match(spark: SparkSession, root: str) -> DataFrame:
+    """Job postings whose agency name contains HOUSING."""
+    return setup.jobs_agency_match(*_src(spark, root, "jobs"))
+
+
+def dated_evictions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 100 evictions that carry an execution date."""
+    return setup.dated_evictions(*_src(spark, root, "evictions"))
+
+
+# Encoding, splits and training statistics -----------------------------------
+
+def abt_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """The base table one-hot encoded, written as headed CSV and read back."""
+    encoded = features.one_hot(abt_panel(spark, root))
+    return features.save_encoded_csv(spark, encoded, output_path(spark, "abt_one_hot_csv"))
+
+
+def _key_split_columns(df: DataFrame) -> DataFrame:
+    return df.select(*split.KEY_COLUMNS, "borough", "split")
+
+
+def abt_stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """80/20 split with exact borough quotas, saved partitioned by side and reloaded."""
+    rows = _key_split_columns(split.stratified_split(abt_panel_keyed(spark, root)))
+    path = output_path(spark, "abt_split")
+    split.save_split(rows, path)
+    return split.load_split(spark, path, rows.columns)
+
+
+def abt_grouped_split(spark: SparkSession, root: str) -> DataFrame:
+    """About 80/20 split by tract, so no tract is on both sides."""
+    return _key_split_columns(split.grouped_split(abt_panel_keyed(spark, root)))
+
+
+def abt_cv_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five keyed-hash folds over the training rows of the stratified split."""
+    rows = split.stratified_split(abt_panel_keyed(spark, root))
+    train = rows.where(F.col("split") == "train")
+    return split.assign_folds(train).select(*split.KEY_COLUMNS, "fold")
+
+
+def abt_variance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Population variance of every encoded feature, flagged against 0.025."""
+    encoded = features.one_hot(abt_panel(spark, root))
+    return features.variance_report(encoded, features.feature_columns(encoded.columns))
+
+
+def _prepared(spark: SparkSession, root: str, grouped: bool = False) -> prepare.Prepared:
+    return prepare.prepare(abt_panel_keyed(spark, root), grouped=grouped)
+
+
+def train_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median of each model feature over training rows."""
+    p = _prepared(spark, root)
+    return features.median_report(p.train(), p.features)
+
+
+def train_medians_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate medians of each model feature over training rows."""
+    p = _prepared(spark, root)
+    return features.median_report(p.train(), p.features, approximate=True)
+
+
+def train_scaling_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population std of each median-filled feature over training rows."""
+    p = _prepared(spark, root)
+    return features.scaling_report(p.train(), p.features)
+
+
+def model_input_table(spark: SparkSession, root: str) -> DataFrame:
+    """Key, split, label and the imputed, standardised features fitted on training rows."""
+    p = _prepared(spark, root)
+    return features.model_input(p.rows, p.features, split.KEY_COLUMNS)

@@ -75,7 +75,7 @@ def register_table(spark: SparkSession, db: str, name: str, schema: StructType,
         options = ""
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} {options} LOCATION '{location}'")
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"{db}.{name}")
 
 
 def list_tables(spark: SparkSession, db: str) -> list[str]:
