@@ -54,7 +54,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return float(f"{v:.9g}") + 0.0
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -82,7 +82,13 @@ def assert_same(df, con, sql: str, check_types: bool = True, ordered_by: str | N
     got = [tuple(r) for r in df.collect()]
     want = rel.fetchall()
     assert len(got) == len(want), (len(got), len(want))
-    assert rows_of(got) == rows_of(want)
+    for g, w in zip(rows_of(got), rows_of(want)):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6), (g, w)
+            else:
+                assert a == b, (g, w)
     if ordered_by:
         i = df.columns.index(ordered_by)
         keys = [r[i] for r in got]

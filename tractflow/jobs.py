@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractflow.models import evaluation
 from tractflow.plans import (
-    aggregates, base_table, features, prepare, quality, setup, split, tracts, wide,
+    aggregates, base_table, features, modeling, prepare, quality, setup, split, tracts, wide,
 )
 from tractflow.session import output_path
 from tractflow.sources.tables import read_source
@@ -271,3 +272,45 @@ def model_input_table(spark: SparkSession, root: str) -> DataFrame:
     """Key, split, label and the imputed, standardised features fitted on training rows."""
     p = _prepared(spark, root)
     return features.model_input(p.rows, p.features, split.KEY_COLUMNS)
+
+
+# Regression models ------------------------------------------------------------
+
+def ols_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares predictions of child poverty for every base-table row."""
+    return modeling.linear_predictions(_prepared(spark, root), 0.0)
+
+
+def ols_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """MSE, RMSE and R^2 of the least-squares model on training and test rows."""
+    return evaluation.regression_metrics(ols_predictions(spark, root))
+
+
+def lasso_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Lasso (alpha 0.1) predictions of child poverty for every base-table row."""
+    return modeling.linear_predictions(_prepared(spark, root), modeling.DEFAULT_ALPHA)
+
+
+def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Lasso (alpha 0.1) weight per feature plus the intercept."""
+    return modeling.lasso_coefficients(_prepared(spark, root))
+
+
+def lasso_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold Lasso penalty search; the best is refitted, saved and reloaded."""
+    p = _prepared(spark, root)
+    return modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grid")).results
+
+
+def child_poverty_lasso_model(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables to a tuned, saved and reloaded Lasso; train and test scores."""
+    p = _prepared(spark, root)
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/child_poverty_lasso"))
+    return modeling.split_scores(search.model, p, search.alpha)
+
+
+def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """The tuned Lasso scored on a tract-grouped split (no tract on both sides)."""
+    p = _prepared(spark, root, grouped=True)
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grouped"))
+    return modeling.split_scores(search.model, p, search.alpha)
