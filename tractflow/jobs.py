@@ -8,6 +8,8 @@ or models put them under the session's work folder (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from tractflow.plans import (
     aggregates, base_table, features, modeling, prepare, quality, setup, split, tracts, wide,
 )
 from tractflow.session import output_path
+from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import read_source
+from tractflow.streaming import counts as streaming
 
 
 def _src(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -35,6 +39,11 @@ def complaints_by_borough_year_type(spark: SparkSession, root: str) -> DataFrame
     return aggregates.complaints_by_borough_year_type(*_src(spark, root, "crime"))
 
 
+def complaints_by_borough_year_type_sampled(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint counts per borough, relative year and category estimated from a 2% sample."""
+    return aggregates.complaints_by_borough_year_type_sampled(*_src(spark, root, "crime"))
+
+
 def complaints_by_borough_label(spark: SparkSession, root: str) -> DataFrame:
     """Complaints per borough and year-category label from 2017 on."""
     return aggregates.complaints_by_borough_label(*_src(spark, root, "crime"))
@@ -314,3 +323,41 @@ def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
     p = _prepared(spark, root, grouped=True)
     search = modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grouped"))
     return modeling.split_scores(search.model, p, search.alpha)
+
+
+# Streaming counts -------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str, counts: DataFrame,
+            schema: str) -> DataFrame:
+    # Offsets and state belong to one source folder, so each folder keeps its own.
+    source_id = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    base = output_path(spark, f"streams/{name}-{source_id}")
+    streaming.run_counts(counts, f"{base}/counts", f"{base}/checkpoint")
+    return streaming.current_counts(spark, f"{base}/counts", schema)
+
+
+def _source_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
+    return streaming.read_stream(spark, root, SOURCES[source], file_glob=f"{source}.parquet")
+
+
+def complaints_by_borough_year_type_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint counts per borough, relative year and category, kept current from a stream."""
+    counts = aggregates.complaints_by_borough_year_type(_source_stream(spark, root, "crime"))
+    return _stream(spark, root, "complaints_by_borough_year_type", counts,
+                   "borough string, relative_data_year int, complaint_type string, "
+                   "annual_complaint_counts bigint")
+
+
+def evictions_by_borough_year_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Eviction counts per borough and relative year, kept current from a stream."""
+    counts = aggregates.evictions_by_borough_year(_source_stream(spark, root, "evictions"))
+    return _stream(spark, root, "evictions_by_borough_year", counts,
+                   "borough string, relative_data_year int, annual_evictions_x_borough bigint")
+
+
+def complaints_by_tract_label_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint counts per tract and year-category label, kept current from a stream."""
+    blocks, = _src(spark, root, "census_block")
+    counts = streaming.tract_label_counts(_source_stream(spark, root, "crime"), blocks)
+    return _stream(spark, root, "complaints_by_tract_label", counts,
+                   "census_tract string, year string, annual_complaints_x_census_tract bigint")

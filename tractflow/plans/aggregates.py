@@ -17,6 +17,7 @@ from tractflow.functions.parsing import (
     year_label,
 )
 from tractflow.operators.relational import count_by, drop_sentinels
+from tractflow.operators.sampling import keyed_sample
 from tractflow.sources.schemas import CENSUS_MEASURES
 
 EVICTION_YEARS = (2018, 2022)
@@ -113,3 +114,19 @@ def census_features(census: DataFrame) -> DataFrame:
     return census.where(label.isNotNull() & ~F.isnan(label)).select(
         F.col("censustract").alias("census_tract"), F.lower("borough").alias("borough"),
         *CENSUS_MEASURES)
+
+
+def complaints_by_borough_year_type_sampled(crime: DataFrame, fraction: float = 0.02,
+                                            seed: str = "0") -> DataFrame:
+    """Complaint counts per (borough, relative year, category) estimated from a keyed sample.
+
+    Each complaint number is kept with probability ``fraction`` (a keyed hash,
+    so repeats of a number stay together) and group counts are scaled by
+    ``1 / fraction``. For a group of true size c the estimate's standard
+    error is about ``sqrt(c / fraction)``; groups with no sampled row are
+    absent (estimate 0).
+    """
+    counts = complaints_by_borough_year_type(keyed_sample(crime, "cmplnt_num", fraction, seed))
+    return counts.select("borough", "relative_data_year", "complaint_type",
+                         F.round(F.col("annual_complaint_counts") / F.lit(fraction))
+                         .cast("long").alias("estimated_count"))
