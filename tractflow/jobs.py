@@ -361,3 +361,31 @@ def complaints_by_tract_label_stream(spark: SparkSession, root: str) -> DataFram
     counts = streaming.tract_label_counts(_source_stream(spark, root, "crime"), blocks)
     return _stream(spark, root, "complaints_by_tract_label", counts,
                    "census_tract string, year string, annual_complaints_x_census_tract bigint")
+
+
+# Tree ensembles ---------------------------------------------------------------
+
+def forest_random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest tuned by 10 sampled settings and five-fold R^2."""
+    return modeling.forest_random_search(_prepared(spark, root)).results
+
+
+def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The 35 most important features of the tuned forest."""
+    p = _prepared(spark, root)
+    return modeling.feature_importance(modeling.forest_random_search(p), p.features)
+
+
+def boosting_random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees tuned over depth, rate and loss by 10 settings and three-fold R^2."""
+    return modeling.boosting_random_search(_prepared(spark, root)).results
+
+
+def huber_boosting(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of 100 Huber-loss boosted trees for every base-table row."""
+    return modeling.huber_boosting_predictions(_prepared(spark, root))
+
+
+def boosted_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weight blend of five boosted models, scored on training and test rows."""
+    return modeling.boosted_ensemble(_prepared(spark, root))

@@ -51,19 +51,28 @@ class FoldData:
     rows: int = 0
 
 
+# Rows per partition of cached fold tables. Model inputs are one row per
+# tract, year and category, so they stay small; fewer, fuller partitions cut
+# the per-task overhead of the many short jobs an iterative fit runs.
+ROWS_PER_PARTITION = 50_000
+
+
 def fold_data(rows: DataFrame, features: list[str], label: str, fold_col: str = "fold",
               folds: Sequence[int] | None = None) -> list[FoldData]:
     """Fit the preprocessing on each fold's training part and cache both parts."""
     if folds is None:
         folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
     out = []
     for f in folds:
         fit_rows = rows.where(F.col(fold_col) != f)
         held = rows.where(F.col(fold_col) == f)
         prep = preprocessing_pipeline(features).fit(fit_rows)
         cols = [VECTOR_COL, F.col(label).cast("double").alias("label")]
-        tr = prep.transform(fit_rows).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-        va = prep.transform(held).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        tr = (prep.transform(fit_rows).select(*cols).coalesce(parts)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+        va = (prep.transform(held).select(*cols).coalesce(parts)
+              .persist(StorageLevel.MEMORY_AND_DISK))
         out.append(FoldData(int(f), tr, va, tr.count()))
     return out
 

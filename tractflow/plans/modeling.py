@@ -6,19 +6,22 @@ aggregate over Spark and only parameters and fold scores reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.models import evaluation, tuning
+from tractflow.functions.hashing import row_key
+from tractflow.models import evaluation, trees, tuning
 from tractflow.models.linear import (
-    coefficients, fit_on_arrays, linear_regression, predict_arrays, regression_pipeline,
+    coefficients, fit_on_arrays, linear_regression, predict_arrays, preprocessing_pipeline,
+    regression_pipeline,
 )
 from tractflow.plans.features import LABEL, model_input
 from tractflow.plans.prepare import Prepared
-from tractflow.plans.split import KEY_COLUMNS
+from tractflow.plans.split import FOLD_SEED, KEY_COLUMNS, assign_folds
 
 DEFAULT_ALPHA = 0.1
 
@@ -96,3 +99,108 @@ def split_scores(model: PipelineModel, p: Prepared, alpha: float) -> DataFrame:
     pred = model.transform(p.rows).select("split", F.col(LABEL).alias("label"), "prediction")
     m = evaluation.regression_metrics(pred)
     return m.select("split", "rows", F.lit(float(alpha)).alias("alpha"), "rmse", "r2")
+
+
+# Tree ensembles ---------------------------------------------------------------
+
+FOREST_TRIALS = 10
+BOOSTING_TRIALS = 10
+SEARCH_SEED = 42
+
+
+@dataclass
+class TreeSearch:
+    results: DataFrame
+    best: dict
+    model: PipelineModel
+
+
+def _search(p: Prepared, space: dict, trials: int, folds: int, make, metric: str,
+            parallelism: int = 8) -> tuple[list, list]:
+    train = p.train()
+    if folds != 5:
+        train = assign_folds(train.drop("fold"), folds, row_key(*KEY_COLUMNS), FOLD_SEED)
+    fold_sets = tuning.fold_data(train, p.features, LABEL)
+    try:
+        candidates = tuning.sample_space(space, trials, SEARCH_SEED)
+        results = tuning.evaluate(fold_sets, make, candidates, metric, parallelism)
+    finally:
+        tuning.release(fold_sets)
+    return results, candidates
+
+
+def _param_types(space: dict) -> dict:
+    kinds = {"int": "int", "uniform": "double", "loguniform": "double", "logint": "int",
+             "choice": "string"}
+    return {k: kinds[v[0]] for k, v in space.items()}
+
+
+def _refit(p: Prepared, estimator) -> PipelineModel:
+    return regression_pipeline(p.features, estimator).fit(p.train())
+
+
+def forest_random_search(p: Prepared, trials: int = FOREST_TRIALS, folds: int = 5) -> TreeSearch:
+    """Random search of forest settings by five-fold R^2; the best is refitted on all training rows."""
+    results, _ = _search(p, trees.FOREST_SPACE, trials, folds, trees.forest, "r2")
+    frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
+                                 _param_types(trees.FOREST_SPACE))
+    best = tuning.ranked(results, "r2")[0].params
+    n_train = p.train().count()
+    return TreeSearch(frame, best, _refit(p, trees.forest(best, n_train, label=LABEL)))
+
+
+def feature_importance(search: TreeSearch, names: list[str], top: int = 35) -> DataFrame:
+    """Impurity importance of the refitted forest's features, largest first, top ``top``."""
+    ranked = trees.importances(search.model.stages[-1], names)[:top]
+    rows = [(i + 1, name, value) for i, (name, value) in enumerate(ranked)]
+    return search.results.sparkSession.createDataFrame(
+        rows, "rank int, feature string, importance double")
+
+
+def boosting_random_search(p: Prepared, trials: int = BOOSTING_TRIALS,
+                           folds: int = 3) -> TreeSearch:
+    """Random search of boosted trees (depth, rate, loss) by three-fold R^2, best refitted."""
+    results, _ = _search(p, trees.BOOSTING_SPACE, trials, folds,
+                         lambda prm, _n: trees.boosting(prm), "r2")
+    frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
+                                 _param_types(trees.BOOSTING_SPACE))
+    best = tuning.ranked(results, "r2")[0].params
+    return TreeSearch(frame, best, _refit(p, trees.boosting(best, label=LABEL)))
+
+
+def huber_boosting_predictions(p: Prepared, max_depth: int = 3,
+                               learning_rate: float = 0.1) -> DataFrame:
+    """100 Huber-loss boosted trees fitted on training rows; predictions for every row."""
+    est = trees.boosting({"loss": "huber", "max_depth": max_depth,
+                          "learning_rate": learning_rate}, label=LABEL)
+    model = _refit(p, est)
+    return model.transform(p.rows).select(*KEY_COLUMNS, "split", F.col(LABEL).alias("label"),
+                                          "prediction")
+
+
+def boosted_ensemble(p: Prepared) -> DataFrame:
+    """Five squared-loss boosted models blended with equal weights; scores per split.
+
+    The members share one preprocessing fit (same training rows), are fitted
+    once, concurrently, and the blend scores both splits from the same fits.
+    """
+    train = p.train()
+    prep = preprocessing_pipeline(p.features).fit(train)
+    prepared_train = prep.transform(train).persist()
+
+    def fit(member):
+        depth, rate = member
+        est = trees.boosting({"loss": "squared", "max_depth": depth, "learning_rate": rate},
+                             label=LABEL, prediction=f"_pred{depth}_{int(rate * 1000)}")
+        return est.fit(prepared_train)
+
+    with ThreadPoolExecutor(max_workers=len(trees.ENSEMBLE_MEMBERS)) as pool:
+        members = list(pool.map(fit, trees.ENSEMBLE_MEMBERS))
+    scored = prep.transform(p.rows)
+    for model in members:
+        scored = model.transform(scored)
+    blended = trees.weighted_blend(scored, [m.getPredictionCol() for m in members],
+                                   trees.ENSEMBLE_WEIGHTS)
+    metrics = evaluation.regression_metrics(blended.withColumn("label", F.col(LABEL)))
+    prepared_train.unpersist()
+    return metrics.select("split", "rows", "rmse", "r2")
