@@ -389,3 +389,21 @@ def huber_boosting(spark: SparkSession, root: str) -> DataFrame:
 def boosted_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Equal-weight blend of five boosted models, scored on training and test rows."""
     return modeling.boosted_ensemble(_prepared(spark, root))
+
+
+# Neural networks --------------------------------------------------------------
+
+def mlp_full_batch(spark: SparkSession, root: str) -> DataFrame:
+    """ReLU network (10, 7, 5) trained by 300 full-batch Adam steps; scores per split."""
+    return modeling.mlp_full_batch(_prepared(spark, root))
+
+
+def mlp_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Mini-batch network grid over layers, activation and L2 penalty, five folds, RMSE."""
+    return modeling.mlp_grid_search(_prepared(spark, root))
+
+
+def lasso_bayes_search(spark: SparkSession, root: str) -> DataFrame:
+    """Lasso penalty and iteration cap tuned by 50 model-guided five-fold trials; best saved."""
+    p = _prepared(spark, root)
+    return modeling.lasso_bayes_search(p, output_path(spark, "models/lasso_bayes")).results

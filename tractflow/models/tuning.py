@@ -136,7 +136,7 @@ def sample_space(space: dict[str, tuple], n: int, seed: int) -> list[dict]:
     """Random parameter sets from ``space``.
 
     Each entry is ``('int', lo, hi)`` (``hi`` included), ``('uniform', lo, hi)``,
-    ``('loguniform', lo, hi)`` or ``('choice', [values])``.
+    ``('loguniform', lo, hi)``, ``('logint', lo, hi)`` or ``('choice', [values])``.
     """
     rng = np.random.default_rng(seed)
     out = []
@@ -150,6 +150,8 @@ def sample_space(space: dict[str, tuple], n: int, seed: int) -> list[dict]:
                 p[name] = float(rng.uniform(spec[1], spec[2]))
             elif kind == "loguniform":
                 p[name] = float(math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2]))))
+            elif kind == "logint":
+                p[name] = int(round(math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2])))))
             else:
                 values = spec[1]
                 p[name] = values[int(rng.integers(0, len(values)))]
@@ -164,7 +166,7 @@ def _encode(space: dict[str, tuple], p: dict) -> list[float]:
         kind = spec[0]
         if kind == "choice":
             x.append(spec[1].index(p[name]) / max(1, len(spec[1]) - 1))
-        elif kind == "loguniform":
+        elif kind in ("loguniform", "logint"):
             lo, hi = math.log(spec[1]), math.log(spec[2])
             x.append((math.log(p[name]) - lo) / (hi - lo))
         else:

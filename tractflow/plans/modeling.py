@@ -6,6 +6,7 @@ aggregate over Spark and only parameters and fold scores reach the driver.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractflow.functions.hashing import row_key
-from tractflow.models import evaluation, trees, tuning
+from tractflow.models import evaluation, neural, trees, tuning
 from tractflow.models.linear import (
     coefficients, fit_on_arrays, linear_regression, predict_arrays, preprocessing_pipeline,
     regression_pipeline,
@@ -204,3 +205,83 @@ def boosted_ensemble(p: Prepared) -> DataFrame:
     metrics = evaluation.regression_metrics(blended.withColumn("label", F.col(LABEL)))
     prepared_train.unpersist()
     return metrics.select("split", "rows", "rmse", "r2")
+
+
+# Neural networks --------------------------------------------------------------
+
+# Full-batch network: hidden layers 10, 7, 5 with ReLU, 300 Adam steps at rate 0.01.
+FULL_BATCH_HIDDEN = (10, 7, 5)
+FULL_BATCH_STEPS = 300
+FULL_BATCH_RATE = 0.01
+# Mini-batch grid: layer sizes, hidden activation and L2 penalty.
+MLP_HIDDEN = [(100,), (154,), (50, 50)]
+MLP_ACTIVATIONS = ["logistic", "relu"]
+MLP_ALPHAS = [1e-4, 5e-4, 1e-3]
+
+
+def mlp_full_batch(p: Prepared) -> DataFrame:
+    """ReLU network trained by full-batch Adam on training rows; scores per split."""
+    rows = model_rows(p).persist()
+    net = neural.Net((len(p.features),) + FULL_BATCH_HIDDEN + (1,), "relu")
+    weights = neural.train_full_batch(rows.where(F.col("split") == "train"), net,
+                                      FULL_BATCH_STEPS, FULL_BATCH_RATE)
+    scored = neural.score_rows(rows, net, weights, KEY_COLUMNS + ["split", "label"])
+    return evaluation.regression_metrics(scored)
+
+
+def mlp_grid_search(p: Prepared, folds: int = 5) -> DataFrame:
+    """Five-fold grid search of mini-batch networks; one row per candidate, best ranked 1.
+
+    Also reports, for each candidate, the test RMSE of its network trained on
+    all training rows, so the chosen candidate's held-out score is visible.
+    """
+    rows = model_input(p.rows, p.features, KEY_COLUMNS + ["fold"])
+    train = rows.where(F.col("split") == "train")
+    nets = [neural.Net((len(p.features),) + h + (1,), act, alpha)
+            for h in MLP_HIDDEN for act in MLP_ACTIVATIONS for alpha in MLP_ALPHAS]
+    result = neural.train_grid(train, nets, list(range(folds)))
+    test = rows.where(F.col("split") == "test").persist()
+    out = []
+    for i, net in enumerate(nets):
+        scores = [math.sqrt(result.sse[(i, f)] / result.rows[(i, f)])
+                  for f in range(folds) if result.rows.get((i, f))]
+        scored = neural.score_rows(test, net, result.weights[(i, -1)], ["label"])
+        out.append(tuning.Trial({"hidden": ",".join(str(h) for h in net.sizes[1:-1]),
+                                 "activation": net.activation, "alpha": net.alpha}, scores))
+        out[-1].test_rmse = evaluation.rmse(scored)
+    test.unpersist()
+    frame = tuning.results_frame(p.rows.sparkSession, out, "rmse",
+                                 {"hidden": "string", "activation": "string", "alpha": "double"})
+    tests = p.rows.sparkSession.createDataFrame(
+        [(t.params["hidden"], t.params["activation"], t.params["alpha"], t.test_rmse)
+         for t in out], "hidden string, activation string, alpha double, test_rmse double")
+    return frame.join(tests, ["hidden", "activation", "alpha"]).orderBy("rank")
+
+
+# Model-guided Lasso search ------------------------------------------------------
+
+# Lasso search space: penalty and iteration cap, both on a log scale.
+LASSO_BAYES_SPACE = {"alpha": ("loguniform", 1e-3, 1e3), "max_iter": ("logint", 100, 5000)}
+BAYES_TRIALS = 50
+
+
+def _lasso_capped(params: dict, _rows: int):
+    return linear_regression(params["alpha"], max_iter=int(params["max_iter"]))
+
+
+def lasso_bayes_search(p: Prepared, model_path: str, trials: int = BAYES_TRIALS) -> LassoSearch:
+    """50 sequential trials of five-fold CV, each proposed from the earlier scores; best saved."""
+    train = p.train()
+    folds = tuning.fold_data(train, p.features, LABEL)
+    try:
+        results = tuning.bayes_search(folds, _lasso_capped, LASSO_BAYES_SPACE, trials)
+    finally:
+        tuning.release(folds)
+    frame = tuning.results_frame(p.rows.sparkSession, results, "rmse",
+                                 {"alpha": "double", "max_iter": "int"})
+    best = tuning.ranked(results, "rmse")[0].params
+    pipeline = regression_pipeline(p.features, linear_regression(
+        best["alpha"], label=LABEL, max_iter=int(best["max_iter"])))
+    model = pipeline.fit(train)
+    model.write().overwrite().save(model_path)
+    return LassoSearch(frame, best["alpha"], PipelineModel.load(model_path), model_path)
