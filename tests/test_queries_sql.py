@@ -20,7 +20,8 @@ QUERIES = [
     "source_parse_audit", "raw_table_setup", "crime_sampled_partitioned",
     "crime_partition_listing", "crime_partitioned_full", "crime_probe_ci", "jobs_agency_match",
     "abt_one_hot", "abt_stratified_split", "abt_grouped_split", "abt_cv_folds",
-    "abt_variance_report", "train_medians", "train_scaling_stats",
+    "abt_variance_report", "train_medians", "train_scaling_stats", "abt_by_borough",
+    "abt_by_tract",
 ]
 ORDERED = {"school_outcomes": "census_tract", "tract_eviction_totals": "censustract"}
 

@@ -148,6 +148,17 @@ def abt_panel_keyed(spark: SparkSession, root: str) -> DataFrame:
     return base_table.abt_panel_keyed(*_src(spark, root, *_ABT_SOURCES))
 
 
+def abt_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Base table, borough version: each tract with the wide borough pivots."""
+    return base_table.abt_by_borough(*_src(spark, root, *_ABT_SOURCES))
+
+
+def abt_by_tract(spark: SparkSession, root: str) -> DataFrame:
+    """Base table, tract version: tract pivots by coordinates plus borough graduation pivots."""
+    return base_table.abt_by_tract(*_src(spark, root, "census", "census_block", "evictions",
+                                        "crime", "grad_outcomes", "hs_info"))
+
+
 def abt_panel_sampled(spark: SparkSession, root: str) -> DataFrame:
     """The base table with complaint counts from a 2% keyed sample, not scaled up."""
     return base_table.abt_panel_sampled(*_src(spark, root, *_ABT_SOURCES))

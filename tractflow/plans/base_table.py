@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tractflow.operators.relational import bounded_broadcast, join_all
 from tractflow.operators.sampling import keyed_sample
-from tractflow.plans import aggregates
+from tractflow.plans import aggregates, wide
 from tractflow.sources.schemas import CENSUS_MEASURES
 
 FACT_COLUMNS = ["borough", "relative_data_year", "annual_evictions_x_borough", "complaint_type",
@@ -63,3 +63,37 @@ def abt_panel_sampled(census: DataFrame, evictions: DataFrame, crime: DataFrame,
     facts = borough_year_facts(evictions, sample, grads, schools)
     return panel_from_facts(census, facts).drop("census_tract")
 
+
+
+def abt_by_borough(census: DataFrame, evictions: DataFrame, crime: DataFrame,
+                   grads: DataFrame, schools: DataFrame) -> DataFrame:
+    """Base table, borough version: one row per labelled tract with the wide borough pivots.
+
+    Tracts are inner-joined on borough to the wide eviction (by relative
+    year), complaint (by year-category label) and graduation (by measure and
+    relative year) tables. The pivots have one row per borough, so they are
+    broadcast after a size check.
+    """
+    facts = join_all([wide.evictions_by_borough_year_wide(evictions),
+                      wide.complaints_by_borough_label_wide(crime),
+                      wide.graduation_by_borough_year_wide(grads, schools)], ["borough"])
+    facts, _ = bounded_broadcast(facts)
+    tracts = aggregates.census_features(census)
+    return tracts.join(facts, "borough", "inner")
+
+
+def abt_by_tract(census: DataFrame, blocks: DataFrame, evictions: DataFrame, crime: DataFrame,
+                 grads: DataFrame, schools: DataFrame) -> DataFrame:
+    """Base table, tract version: tract pivots left-joined, borough graduation pivots inner-joined.
+
+    Tracts keep their row when no eviction or complaint point fell in their
+    box: those pivot cells stay NULL, while a tract that is present has 0 in
+    the periods it lacks.
+    """
+    tracts = aggregates.census_features(census)
+    evict = wide.evictions_by_tract_year_wide(blocks, evictions)
+    compl = wide.complaints_by_tract_label_wide(blocks, crime)
+    grad, _ = bounded_broadcast(wide.graduation_by_borough_year_wide(grads, schools))
+    return (tracts.join(evict, "census_tract", "left")
+            .join(compl, "census_tract", "left")
+            .join(grad, "borough", "inner"))

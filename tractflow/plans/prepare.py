@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractflow.functions.hashing import row_key
+from tractflow.session import cut_lineage
 from tractflow.plans.features import OneHotEncoding, feature_columns, learn_categories
 from tractflow.plans.split import (
     FOLD_SEED, KEY_COLUMNS, assign_folds, grouped_split, stratified_split,
@@ -41,7 +42,7 @@ def prepare(keyed: DataFrame, grouped: bool = False, folds: int = 5) -> Prepared
     Row splits take folds from the row key; grouped splits from the tract, so
     all rows of a tract share a fold as well as a side.
     """
-    keyed = keyed.checkpoint()
+    keyed = cut_lineage(keyed)
     encoding = learn_categories(keyed)
     if grouped:
         split = grouped_split(keyed)
@@ -51,6 +52,6 @@ def prepare(keyed: DataFrame, grouped: bool = False, folds: int = 5) -> Prepared
         fold_key = row_key(*KEY_COLUMNS)
     split = assign_folds(split, folds, fold_key, FOLD_SEED)
     rows = encoding.transform(split, keep=KEY_COLUMNS + ["split", "fold"])
-    rows = rows.checkpoint()
+    rows = cut_lineage(rows)
     features = feature_columns(rows.columns, tuple(KEY_COLUMNS))
     return Prepared(rows, features, encoding)

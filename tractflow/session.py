@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,3 +58,17 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Location of a named output table under the work folder."""
     return f"{work_dir(spark)}/tables/{name}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    The frame is persisted first so that the checkpoint write does not
+    recompute it; the in-memory copy is released once the stored one exists.
+    A lost executor then recomputes nothing upstream of this point.
+    """
+    work_dir(df.sparkSession)
+    df = df.persist()
+    stored = df.checkpoint(eager=True)
+    df.unpersist()
+    return stored
