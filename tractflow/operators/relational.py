@@ -27,6 +27,12 @@ def drop_sentinels(df: DataFrame, sentinels: Mapping[str, Sequence[str]]) -> Dat
     return df.where(reduce(lambda a, b: a & b, conds))
 
 
+def filter_years(year: Column | str, first: int, last: int | None = None) -> Column:
+    """Predicate for an inclusive year range, or open-ended from ``first`` when ``last`` is None."""
+    year = F.col(year) if isinstance(year, str) else year
+    return year >= first if last is None else year.between(first, last)
+
+
 def count_by(df: DataFrame, keys: Sequence[Column | str], name: str = "count") -> DataFrame:
     """``COUNT(*)`` per group; NULL keys form their own group.
 
@@ -87,6 +93,20 @@ def join_all(frames: Iterable[DataFrame], on: Sequence[str], how: str = "inner")
     return reduce(lambda a, b: a.join(b, list(on), how), frames)
 
 
+def enrich(spine: DataFrame, parts: Sequence[tuple[DataFrame, str | Sequence[str], str]],
+           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Attach several frames to a spine, each with its own key and join type.
+
+    Each attached frame is broadcast when its row count is within the bound
+    (wide per-borough pivots are a handful of rows) and shuffled otherwise.
+    """
+    out = spine
+    for frame, on, how in parts:
+        side, _ = bounded_broadcast(frame, max_broadcast_rows)
+        out = out.join(side, on if isinstance(on, str) else list(on), how)
+    return out
+
+
 def null_safe_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """Predicate that all ``cols`` are non-NULL, for keys that must never match on NULL."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])

@@ -50,11 +50,10 @@ r AS (
 ),
 h AS (SELECT *, CAST(('0x' || substr(md5('1699:' || k), 1, 8)) AS BIGINT) AS hv FROM r),
 c AS (SELECT borough, count(*) AS n_s FROM h GROUP BY borough),
-tot AS (SELECT sum(n_s) AS n, (sum(n_s) + 4) // 5 AS t FROM c),
+tot AS (SELECT borough, n_s, sum(n_s) OVER () AS n, (sum(n_s) OVER () + 4) // 5 AS t FROM c),
 b AS (
-  SELECT c.borough, c.n_s, tot.n, tot.t, (tot.t * c.n_s) // tot.n AS base,
-         tot.t * c.n_s - ((tot.t * c.n_s) // tot.n) * tot.n AS rem
-  FROM c, tot
+  SELECT borough, n_s, n, t, (t * n_s) // n AS base, t * n_s - ((t * n_s) // n) * n AS rem
+  FROM tot
 ),
 q AS (
   SELECT borough, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, borough ASC)

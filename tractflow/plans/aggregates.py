@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractflow.functions.parsing import (
-    area_key, blank_to_null, parse_integer, parse_number, parse_us_date, relative_year,
-    year_label,
+    area_key, blank_to_null, parse_integer, parse_us_date, relative_year, year_label,
 )
-from tractflow.operators.relational import count_by, drop_sentinels
+from tractflow.operators.relational import count_by, drop_sentinels, filter_years, sum_by
 from tractflow.operators.sampling import keyed_sample
 from tractflow.sources.schemas import CENSUS_MEASURES
 
@@ -37,7 +36,7 @@ def evictions_by_borough_year(evictions: DataFrame, years=EVICTION_YEARS,
     """Evictions per (borough, relative year) for executed dates within ``years``."""
     year = F.year(parse_us_date("executed_date"))
     rows = evictions.select(area_key("borough").alias("borough"), year.alias("year"))
-    rows = rows.where(F.col("year").between(*years))
+    rows = rows.where(filter_years("year", *years))
     return count_by(rows, ["borough", relative_year("year", anchor).alias("relative_data_year")],
                     "annual_evictions_x_borough")
 
@@ -48,7 +47,7 @@ def complaints_by_borough_year_type(crime: DataFrame, years=COMPLAINT_YEARS,
     year = F.year(parse_us_date("cmplnt_fr_dt"))
     rows = crime.select(area_key("borough").alias("borough"), year.alias("year"),
                         blank_to_null("law_cat_cd").alias("complaint_type"))
-    rows = rows.where(F.col("year").between(*years))
+    rows = rows.where(filter_years("year", *years))
     return count_by(rows, ["borough", relative_year("year", anchor).alias("relative_data_year"),
                            "complaint_type"], "annual_complaint_counts")
 
@@ -57,7 +56,7 @@ def complaints_by_borough_label(crime: DataFrame, first_year: int = LABEL_FIRST_
     """Complaints per (borough, ``'<year> - <category>'`` label) from ``first_year`` on."""
     year = F.year(parse_us_date("cmplnt_fr_dt"))
     rows = crime.select(area_key("borough").alias("borough"), year.alias("year"), "law_cat_cd")
-    rows = rows.where(F.col("year") >= first_year)
+    rows = rows.where(filter_years("year", first_year))
     return count_by(rows, ["borough", year_label("year", "law_cat_cd").alias("year_w_complaint")],
                     "annual_complaint_counts")
 
@@ -81,11 +80,10 @@ def graduation_by_borough_year(grads: DataFrame, schools: DataFrame, cohorts=COH
     cohort = parse_integer("cohort")
     rows = rows.where((F.col("cohort") != AUGUST_COHORT)
                       & blank_to_null("school_borough").isNotNull()
-                      & cohort.between(*cohorts))
-    return rows.groupBy(area_key("school_borough").alias("borough"),
-                        relative_year(cohort, anchor).alias("relative_data_year")).agg(
-        F.sum(parse_number("total_grads_n")).alias("annual_grad_n"),
-        F.sum(parse_number("dropped_out_n")).alias("annual_dropped_out_n"))
+                      & filter_years(cohort, *cohorts))
+    return sum_by(rows, [area_key("school_borough").alias("borough"),
+                         relative_year(cohort, anchor).alias("relative_data_year")],
+                  {"annual_grad_n": "total_grads_n", "annual_dropped_out_n": "dropped_out_n"})
 
 
 def graduation_by_tract(grads: DataFrame, schools: DataFrame) -> DataFrame:
@@ -95,9 +93,8 @@ def graduation_by_tract(grads: DataFrame, schools: DataFrame) -> DataFrame:
     fall into one NULL-tract group.
     """
     rows = _outcomes_with_schools(grads, schools)
-    return rows.groupBy(blank_to_null("school_tract").alias("census_tract")).agg(
-        F.sum(parse_number("total_grads_n")).alias("annual_grad_n"),
-        F.sum(parse_number("dropped_out_n")).alias("annual_dropped_out_n"))
+    return sum_by(rows, [blank_to_null("school_tract").alias("census_tract")],
+                  {"annual_grad_n": "total_grads_n", "annual_dropped_out_n": "dropped_out_n"})
 
 
 def school_outcomes(grads: DataFrame, schools: DataFrame) -> DataFrame:

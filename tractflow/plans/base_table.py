@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tractflow.operators.relational import bounded_broadcast, join_all
+from tractflow.operators.relational import bounded_broadcast, enrich, join_all
 from tractflow.operators.sampling import keyed_sample
 from tractflow.plans import aggregates, wide
 from tractflow.sources.schemas import CENSUS_MEASURES
@@ -74,12 +74,10 @@ def abt_by_borough(census: DataFrame, evictions: DataFrame, crime: DataFrame,
     relative year) tables. The pivots have one row per borough, so they are
     broadcast after a size check.
     """
-    facts = join_all([wide.evictions_by_borough_year_wide(evictions),
-                      wide.complaints_by_borough_label_wide(crime),
-                      wide.graduation_by_borough_year_wide(grads, schools)], ["borough"])
-    facts, _ = bounded_broadcast(facts)
-    tracts = aggregates.census_features(census)
-    return tracts.join(facts, "borough", "inner")
+    return enrich(aggregates.census_features(census), [
+        (wide.evictions_by_borough_year_wide(evictions), "borough", "inner"),
+        (wide.complaints_by_borough_label_wide(crime), "borough", "inner"),
+        (wide.graduation_by_borough_year_wide(grads, schools), "borough", "inner")])
 
 
 def abt_by_tract(census: DataFrame, blocks: DataFrame, evictions: DataFrame, crime: DataFrame,
@@ -90,10 +88,7 @@ def abt_by_tract(census: DataFrame, blocks: DataFrame, evictions: DataFrame, cri
     box: those pivot cells stay NULL, while a tract that is present has 0 in
     the periods it lacks.
     """
-    tracts = aggregates.census_features(census)
-    evict = wide.evictions_by_tract_year_wide(blocks, evictions)
-    compl = wide.complaints_by_tract_label_wide(blocks, crime)
-    grad, _ = bounded_broadcast(wide.graduation_by_borough_year_wide(grads, schools))
-    return (tracts.join(evict, "census_tract", "left")
-            .join(compl, "census_tract", "left")
-            .join(grad, "borough", "inner"))
+    return enrich(aggregates.census_features(census), [
+        (wide.evictions_by_tract_year_wide(blocks, evictions), "census_tract", "left"),
+        (wide.complaints_by_tract_label_wide(blocks, crime), "census_tract", "left"),
+        (wide.graduation_by_borough_year_wide(grads, schools), "borough", "inner")])

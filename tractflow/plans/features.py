@@ -75,6 +75,11 @@ def one_hot(df: DataFrame, cols: list[str] = CATEGORICAL) -> DataFrame:
     return learn_categories(df, cols).transform(df)
 
 
+def stratum_key(indicator_cols: list[str]):
+    """Key text from 0/1 indicator columns, e.g. ``'01000'`` for the second of five boroughs."""
+    return F.concat(*[F.col(f"`{c}`").cast("int").cast("string") for c in indicator_cols])
+
+
 def save_encoded_csv(spark: SparkSession, encoded: DataFrame, path: str) -> DataFrame:
     """Write the encoded table as headed CSV (replacing earlier output) and read it back."""
     schema = StructType(encoded.schema.fields)

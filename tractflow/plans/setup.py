@@ -17,7 +17,8 @@ from tractflow.operators.relational import filter_ci, preview
 from tractflow.operators.sampling import keyed_sample
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import (
-    ensure_database, list_tables, recover_partitions, register_table, write_partitioned,
+    ensure_database, list_partitions, list_tables, recover_partitions, register_table,
+    write_partitioned,
 )
 
 PARTITION_COLUMNS = ["law_cat_cd", "borough"]
@@ -76,18 +77,37 @@ def partition_layout(crime: DataFrame) -> DataFrame:
 
 def write_crime_partitioned(spark: SparkSession, crime: DataFrame, table: str,
                             path: str) -> DataFrame:
-    """Write complaints partitioned by category then borough, register partitions, read back."""
+    """Write complaints partitioned by category then borough, register partitions, read back.
+
+    After registering the folders found on storage, the catalog's partition
+    list must cover every partition value written (a metadata check, no
+    data scan).
+    """
     write_partitioned(partition_layout(crime), table, path, PARTITION_COLUMNS)
     recover_partitions(spark, table)
-    return spark.table(table)
+    copy = spark.table(table)
+    listed = list_partitions(spark, table).count()
+    written = copy.select(*PARTITION_COLUMNS).distinct().count()
+    if listed < written:
+        raise RuntimeError(f"{table}: {written} partitions written but {listed} registered")
+    return copy
 
 
 def crime_sampled_partitioned(spark: SparkSession, crime: DataFrame, table: str,
                               path: str, fraction: float = SAMPLE_FRACTION,
                               seed: str = SAMPLE_SEED) -> DataFrame:
-    """Keyed 2% sample of complaint numbers, written partitioned and read back."""
-    return write_crime_partitioned(spark, keyed_sample(crime, "cmplnt_num", fraction, seed),
-                                   table, path)
+    """Keyed 2% sample of complaint numbers, written partitioned and read back.
+
+    The setup probe is then run on the copy, where the category and borough
+    predicates prune to one partition folder, and must agree with the probe
+    on the sampled source rows.
+    """
+    sample = keyed_sample(crime, "cmplnt_num", fraction, seed)
+    copy = write_crime_partitioned(spark, sample, table, path)
+    on_copy, on_source = crime_probe_ci(copy).count(), crime_probe_ci(sample).count()
+    if on_copy != on_source:
+        raise RuntimeError(f"probe on {table} found {on_copy} rows, the source sample {on_source}")
+    return copy
 
 
 def partition_row_counts(partitioned: DataFrame) -> DataFrame:

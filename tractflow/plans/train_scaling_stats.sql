@@ -50,11 +50,10 @@ r AS (
 ),
 h AS (SELECT *, CAST(('0x' || substr(md5('1699:' || k), 1, 8)) AS BIGINT) AS hv FROM r),
 c AS (SELECT borough, count(*) AS n_s FROM h GROUP BY borough),
-tot AS (SELECT sum(n_s) AS n, (sum(n_s) + 4) // 5 AS t FROM c),
+tot AS (SELECT borough, n_s, sum(n_s) OVER () AS n, (sum(n_s) OVER () + 4) // 5 AS t FROM c),
 b AS (
-  SELECT c.borough, c.n_s, tot.n, tot.t, (tot.t * c.n_s) // tot.n AS base,
-         tot.t * c.n_s - ((tot.t * c.n_s) // tot.n) * tot.n AS rem
-  FROM c, tot
+  SELECT borough, n_s, n, t, (t * n_s) // n AS base, t * n_s - ((t * n_s) // n) * n AS rem
+  FROM tot
 ),
 q AS (
   SELECT borough, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, borough ASC)
@@ -90,101 +89,149 @@ train_enc AS (
        AND keyed.complaint_type IS NOT DISTINCT FROM s.complaint_type
   WHERE s.split = 'train'
 ),
-med AS (
-SELECT median(CASE WHEN NOT isnan(CAST(borough_bronx AS DOUBLE)) THEN CAST(borough_bronx AS DOUBLE) END) AS m_borough_bronx, median(CASE WHEN NOT isnan(CAST(borough_brooklyn AS DOUBLE)) THEN CAST(borough_brooklyn AS DOUBLE) END) AS m_borough_brooklyn, median(CASE WHEN NOT isnan(CAST(borough_manhattan AS DOUBLE)) THEN CAST(borough_manhattan AS DOUBLE) END) AS m_borough_manhattan, median(CASE WHEN NOT isnan(CAST(borough_queens AS DOUBLE)) THEN CAST(borough_queens AS DOUBLE) END) AS m_borough_queens, median(CASE WHEN NOT isnan(CAST(borough_staten_island AS DOUBLE)) THEN CAST(borough_staten_island AS DOUBLE) END) AS m_borough_staten_island, median(CASE WHEN NOT isnan(CAST(relative_data_year_m4 AS DOUBLE)) THEN CAST(relative_data_year_m4 AS DOUBLE) END) AS m_relative_data_year_m4, median(CASE WHEN NOT isnan(CAST(relative_data_year_m3 AS DOUBLE)) THEN CAST(relative_data_year_m3 AS DOUBLE) END) AS m_relative_data_year_m3, median(CASE WHEN NOT isnan(CAST(relative_data_year_m2 AS DOUBLE)) THEN CAST(relative_data_year_m2 AS DOUBLE) END) AS m_relative_data_year_m2, median(CASE WHEN NOT isnan(CAST(relative_data_year_m1 AS DOUBLE)) THEN CAST(relative_data_year_m1 AS DOUBLE) END) AS m_relative_data_year_m1, median(CASE WHEN NOT isnan(CAST(relative_data_year_0 AS DOUBLE)) THEN CAST(relative_data_year_0 AS DOUBLE) END) AS m_relative_data_year_0, median(CASE WHEN NOT isnan(CAST(complaint_type_FELONY AS DOUBLE)) THEN CAST(complaint_type_FELONY AS DOUBLE) END) AS m_complaint_type_FELONY, median(CASE WHEN NOT isnan(CAST(complaint_type_MISDEMEANOR AS DOUBLE)) THEN CAST(complaint_type_MISDEMEANOR AS DOUBLE) END) AS m_complaint_type_MISDEMEANOR, median(CASE WHEN NOT isnan(CAST(complaint_type_VIOLATION AS DOUBLE)) THEN CAST(complaint_type_VIOLATION AS DOUBLE) END) AS m_complaint_type_VIOLATION, median(CASE WHEN NOT isnan(CAST(annual_evictions_x_borough AS DOUBLE)) THEN CAST(annual_evictions_x_borough AS DOUBLE) END) AS m_annual_evictions_x_borough, median(CASE WHEN NOT isnan(CAST(annual_complaint_counts AS DOUBLE)) THEN CAST(annual_complaint_counts AS DOUBLE) END) AS m_annual_complaint_counts, median(CASE WHEN NOT isnan(CAST(annual_grad_n AS DOUBLE)) THEN CAST(annual_grad_n AS DOUBLE) END) AS m_annual_grad_n, median(CASE WHEN NOT isnan(CAST(annual_dropped_out_n AS DOUBLE)) THEN CAST(annual_dropped_out_n AS DOUBLE) END) AS m_annual_dropped_out_n, median(CASE WHEN NOT isnan(CAST(totalpop AS DOUBLE)) THEN CAST(totalpop AS DOUBLE) END) AS m_totalpop, median(CASE WHEN NOT isnan(CAST(men AS DOUBLE)) THEN CAST(men AS DOUBLE) END) AS m_men, median(CASE WHEN NOT isnan(CAST(women AS DOUBLE)) THEN CAST(women AS DOUBLE) END) AS m_women, median(CASE WHEN NOT isnan(CAST(hispanic AS DOUBLE)) THEN CAST(hispanic AS DOUBLE) END) AS m_hispanic, median(CASE WHEN NOT isnan(CAST(white AS DOUBLE)) THEN CAST(white AS DOUBLE) END) AS m_white, median(CASE WHEN NOT isnan(CAST(black AS DOUBLE)) THEN CAST(black AS DOUBLE) END) AS m_black, median(CASE WHEN NOT isnan(CAST(native AS DOUBLE)) THEN CAST(native AS DOUBLE) END) AS m_native, median(CASE WHEN NOT isnan(CAST(asian AS DOUBLE)) THEN CAST(asian AS DOUBLE) END) AS m_asian, median(CASE WHEN NOT isnan(CAST(citizen AS DOUBLE)) THEN CAST(citizen AS DOUBLE) END) AS m_citizen, median(CASE WHEN NOT isnan(CAST(income AS DOUBLE)) THEN CAST(income AS DOUBLE) END) AS m_income, median(CASE WHEN NOT isnan(CAST(incomeerr AS DOUBLE)) THEN CAST(incomeerr AS DOUBLE) END) AS m_incomeerr, median(CASE WHEN NOT isnan(CAST(incomepercap AS DOUBLE)) THEN CAST(incomepercap AS DOUBLE) END) AS m_incomepercap, median(CASE WHEN NOT isnan(CAST(incomepercaperr AS DOUBLE)) THEN CAST(incomepercaperr AS DOUBLE) END) AS m_incomepercaperr, median(CASE WHEN NOT isnan(CAST(professional AS DOUBLE)) THEN CAST(professional AS DOUBLE) END) AS m_professional, median(CASE WHEN NOT isnan(CAST(service AS DOUBLE)) THEN CAST(service AS DOUBLE) END) AS m_service, median(CASE WHEN NOT isnan(CAST(office AS DOUBLE)) THEN CAST(office AS DOUBLE) END) AS m_office, median(CASE WHEN NOT isnan(CAST(construction AS DOUBLE)) THEN CAST(construction AS DOUBLE) END) AS m_construction, median(CASE WHEN NOT isnan(CAST(production AS DOUBLE)) THEN CAST(production AS DOUBLE) END) AS m_production, median(CASE WHEN NOT isnan(CAST(drive AS DOUBLE)) THEN CAST(drive AS DOUBLE) END) AS m_drive, median(CASE WHEN NOT isnan(CAST(carpool AS DOUBLE)) THEN CAST(carpool AS DOUBLE) END) AS m_carpool, median(CASE WHEN NOT isnan(CAST(transit AS DOUBLE)) THEN CAST(transit AS DOUBLE) END) AS m_transit, median(CASE WHEN NOT isnan(CAST(walk AS DOUBLE)) THEN CAST(walk AS DOUBLE) END) AS m_walk, median(CASE WHEN NOT isnan(CAST(othertransp AS DOUBLE)) THEN CAST(othertransp AS DOUBLE) END) AS m_othertransp, median(CASE WHEN NOT isnan(CAST(workathome AS DOUBLE)) THEN CAST(workathome AS DOUBLE) END) AS m_workathome, median(CASE WHEN NOT isnan(CAST(meancommute AS DOUBLE)) THEN CAST(meancommute AS DOUBLE) END) AS m_meancommute, median(CASE WHEN NOT isnan(CAST(employed AS DOUBLE)) THEN CAST(employed AS DOUBLE) END) AS m_employed, median(CASE WHEN NOT isnan(CAST(privatework AS DOUBLE)) THEN CAST(privatework AS DOUBLE) END) AS m_privatework, median(CASE WHEN NOT isnan(CAST(publicwork AS DOUBLE)) THEN CAST(publicwork AS DOUBLE) END) AS m_publicwork, median(CASE WHEN NOT isnan(CAST(selfemployed AS DOUBLE)) THEN CAST(selfemployed AS DOUBLE) END) AS m_selfemployed, median(CASE WHEN NOT isnan(CAST(familywork AS DOUBLE)) THEN CAST(familywork AS DOUBLE) END) AS m_familywork, median(CASE WHEN NOT isnan(CAST(unemployment AS DOUBLE)) THEN CAST(unemployment AS DOUBLE) END) AS m_unemployment FROM train_enc
+filled AS (
+SELECT coalesce(CASE WHEN NOT isnan(CAST(borough_bronx AS DOUBLE)) THEN CAST(borough_bronx AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(borough_bronx AS DOUBLE)) THEN CAST(borough_bronx AS DOUBLE) END) OVER ()) AS borough_bronx,
+       coalesce(CASE WHEN NOT isnan(CAST(borough_brooklyn AS DOUBLE)) THEN CAST(borough_brooklyn AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(borough_brooklyn AS DOUBLE)) THEN CAST(borough_brooklyn AS DOUBLE) END) OVER ()) AS borough_brooklyn,
+       coalesce(CASE WHEN NOT isnan(CAST(borough_manhattan AS DOUBLE)) THEN CAST(borough_manhattan AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(borough_manhattan AS DOUBLE)) THEN CAST(borough_manhattan AS DOUBLE) END) OVER ()) AS borough_manhattan,
+       coalesce(CASE WHEN NOT isnan(CAST(borough_queens AS DOUBLE)) THEN CAST(borough_queens AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(borough_queens AS DOUBLE)) THEN CAST(borough_queens AS DOUBLE) END) OVER ()) AS borough_queens,
+       coalesce(CASE WHEN NOT isnan(CAST(borough_staten_island AS DOUBLE)) THEN CAST(borough_staten_island AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(borough_staten_island AS DOUBLE)) THEN CAST(borough_staten_island AS DOUBLE) END) OVER ()) AS borough_staten_island,
+       coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m4 AS DOUBLE)) THEN CAST(relative_data_year_m4 AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(relative_data_year_m4 AS DOUBLE)) THEN CAST(relative_data_year_m4 AS DOUBLE) END) OVER ()) AS relative_data_year_m4,
+       coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m3 AS DOUBLE)) THEN CAST(relative_data_year_m3 AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(relative_data_year_m3 AS DOUBLE)) THEN CAST(relative_data_year_m3 AS DOUBLE) END) OVER ()) AS relative_data_year_m3,
+       coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m2 AS DOUBLE)) THEN CAST(relative_data_year_m2 AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(relative_data_year_m2 AS DOUBLE)) THEN CAST(relative_data_year_m2 AS DOUBLE) END) OVER ()) AS relative_data_year_m2,
+       coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m1 AS DOUBLE)) THEN CAST(relative_data_year_m1 AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(relative_data_year_m1 AS DOUBLE)) THEN CAST(relative_data_year_m1 AS DOUBLE) END) OVER ()) AS relative_data_year_m1,
+       coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_0 AS DOUBLE)) THEN CAST(relative_data_year_0 AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(relative_data_year_0 AS DOUBLE)) THEN CAST(relative_data_year_0 AS DOUBLE) END) OVER ()) AS relative_data_year_0,
+       coalesce(CASE WHEN NOT isnan(CAST(complaint_type_FELONY AS DOUBLE)) THEN CAST(complaint_type_FELONY AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(complaint_type_FELONY AS DOUBLE)) THEN CAST(complaint_type_FELONY AS DOUBLE) END) OVER ()) AS complaint_type_FELONY,
+       coalesce(CASE WHEN NOT isnan(CAST(complaint_type_MISDEMEANOR AS DOUBLE)) THEN CAST(complaint_type_MISDEMEANOR AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(complaint_type_MISDEMEANOR AS DOUBLE)) THEN CAST(complaint_type_MISDEMEANOR AS DOUBLE) END) OVER ()) AS complaint_type_MISDEMEANOR,
+       coalesce(CASE WHEN NOT isnan(CAST(complaint_type_VIOLATION AS DOUBLE)) THEN CAST(complaint_type_VIOLATION AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(complaint_type_VIOLATION AS DOUBLE)) THEN CAST(complaint_type_VIOLATION AS DOUBLE) END) OVER ()) AS complaint_type_VIOLATION,
+       coalesce(CASE WHEN NOT isnan(CAST(annual_evictions_x_borough AS DOUBLE)) THEN CAST(annual_evictions_x_borough AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(annual_evictions_x_borough AS DOUBLE)) THEN CAST(annual_evictions_x_borough AS DOUBLE) END) OVER ()) AS annual_evictions_x_borough,
+       coalesce(CASE WHEN NOT isnan(CAST(annual_complaint_counts AS DOUBLE)) THEN CAST(annual_complaint_counts AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(annual_complaint_counts AS DOUBLE)) THEN CAST(annual_complaint_counts AS DOUBLE) END) OVER ()) AS annual_complaint_counts,
+       coalesce(CASE WHEN NOT isnan(CAST(annual_grad_n AS DOUBLE)) THEN CAST(annual_grad_n AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(annual_grad_n AS DOUBLE)) THEN CAST(annual_grad_n AS DOUBLE) END) OVER ()) AS annual_grad_n,
+       coalesce(CASE WHEN NOT isnan(CAST(annual_dropped_out_n AS DOUBLE)) THEN CAST(annual_dropped_out_n AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(annual_dropped_out_n AS DOUBLE)) THEN CAST(annual_dropped_out_n AS DOUBLE) END) OVER ()) AS annual_dropped_out_n,
+       coalesce(CASE WHEN NOT isnan(CAST(totalpop AS DOUBLE)) THEN CAST(totalpop AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(totalpop AS DOUBLE)) THEN CAST(totalpop AS DOUBLE) END) OVER ()) AS totalpop,
+       coalesce(CASE WHEN NOT isnan(CAST(men AS DOUBLE)) THEN CAST(men AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(men AS DOUBLE)) THEN CAST(men AS DOUBLE) END) OVER ()) AS men,
+       coalesce(CASE WHEN NOT isnan(CAST(women AS DOUBLE)) THEN CAST(women AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(women AS DOUBLE)) THEN CAST(women AS DOUBLE) END) OVER ()) AS women,
+       coalesce(CASE WHEN NOT isnan(CAST(hispanic AS DOUBLE)) THEN CAST(hispanic AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(hispanic AS DOUBLE)) THEN CAST(hispanic AS DOUBLE) END) OVER ()) AS hispanic,
+       coalesce(CASE WHEN NOT isnan(CAST(white AS DOUBLE)) THEN CAST(white AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(white AS DOUBLE)) THEN CAST(white AS DOUBLE) END) OVER ()) AS white,
+       coalesce(CASE WHEN NOT isnan(CAST(black AS DOUBLE)) THEN CAST(black AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(black AS DOUBLE)) THEN CAST(black AS DOUBLE) END) OVER ()) AS black,
+       coalesce(CASE WHEN NOT isnan(CAST(native AS DOUBLE)) THEN CAST(native AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(native AS DOUBLE)) THEN CAST(native AS DOUBLE) END) OVER ()) AS native,
+       coalesce(CASE WHEN NOT isnan(CAST(asian AS DOUBLE)) THEN CAST(asian AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(asian AS DOUBLE)) THEN CAST(asian AS DOUBLE) END) OVER ()) AS asian,
+       coalesce(CASE WHEN NOT isnan(CAST(citizen AS DOUBLE)) THEN CAST(citizen AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(citizen AS DOUBLE)) THEN CAST(citizen AS DOUBLE) END) OVER ()) AS citizen,
+       coalesce(CASE WHEN NOT isnan(CAST(income AS DOUBLE)) THEN CAST(income AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(income AS DOUBLE)) THEN CAST(income AS DOUBLE) END) OVER ()) AS income,
+       coalesce(CASE WHEN NOT isnan(CAST(incomeerr AS DOUBLE)) THEN CAST(incomeerr AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(incomeerr AS DOUBLE)) THEN CAST(incomeerr AS DOUBLE) END) OVER ()) AS incomeerr,
+       coalesce(CASE WHEN NOT isnan(CAST(incomepercap AS DOUBLE)) THEN CAST(incomepercap AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(incomepercap AS DOUBLE)) THEN CAST(incomepercap AS DOUBLE) END) OVER ()) AS incomepercap,
+       coalesce(CASE WHEN NOT isnan(CAST(incomepercaperr AS DOUBLE)) THEN CAST(incomepercaperr AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(incomepercaperr AS DOUBLE)) THEN CAST(incomepercaperr AS DOUBLE) END) OVER ()) AS incomepercaperr,
+       coalesce(CASE WHEN NOT isnan(CAST(professional AS DOUBLE)) THEN CAST(professional AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(professional AS DOUBLE)) THEN CAST(professional AS DOUBLE) END) OVER ()) AS professional,
+       coalesce(CASE WHEN NOT isnan(CAST(service AS DOUBLE)) THEN CAST(service AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(service AS DOUBLE)) THEN CAST(service AS DOUBLE) END) OVER ()) AS service,
+       coalesce(CASE WHEN NOT isnan(CAST(office AS DOUBLE)) THEN CAST(office AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(office AS DOUBLE)) THEN CAST(office AS DOUBLE) END) OVER ()) AS office,
+       coalesce(CASE WHEN NOT isnan(CAST(construction AS DOUBLE)) THEN CAST(construction AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(construction AS DOUBLE)) THEN CAST(construction AS DOUBLE) END) OVER ()) AS construction,
+       coalesce(CASE WHEN NOT isnan(CAST(production AS DOUBLE)) THEN CAST(production AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(production AS DOUBLE)) THEN CAST(production AS DOUBLE) END) OVER ()) AS production,
+       coalesce(CASE WHEN NOT isnan(CAST(drive AS DOUBLE)) THEN CAST(drive AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(drive AS DOUBLE)) THEN CAST(drive AS DOUBLE) END) OVER ()) AS drive,
+       coalesce(CASE WHEN NOT isnan(CAST(carpool AS DOUBLE)) THEN CAST(carpool AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(carpool AS DOUBLE)) THEN CAST(carpool AS DOUBLE) END) OVER ()) AS carpool,
+       coalesce(CASE WHEN NOT isnan(CAST(transit AS DOUBLE)) THEN CAST(transit AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(transit AS DOUBLE)) THEN CAST(transit AS DOUBLE) END) OVER ()) AS transit,
+       coalesce(CASE WHEN NOT isnan(CAST(walk AS DOUBLE)) THEN CAST(walk AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(walk AS DOUBLE)) THEN CAST(walk AS DOUBLE) END) OVER ()) AS walk,
+       coalesce(CASE WHEN NOT isnan(CAST(othertransp AS DOUBLE)) THEN CAST(othertransp AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(othertransp AS DOUBLE)) THEN CAST(othertransp AS DOUBLE) END) OVER ()) AS othertransp,
+       coalesce(CASE WHEN NOT isnan(CAST(workathome AS DOUBLE)) THEN CAST(workathome AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(workathome AS DOUBLE)) THEN CAST(workathome AS DOUBLE) END) OVER ()) AS workathome,
+       coalesce(CASE WHEN NOT isnan(CAST(meancommute AS DOUBLE)) THEN CAST(meancommute AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(meancommute AS DOUBLE)) THEN CAST(meancommute AS DOUBLE) END) OVER ()) AS meancommute,
+       coalesce(CASE WHEN NOT isnan(CAST(employed AS DOUBLE)) THEN CAST(employed AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(employed AS DOUBLE)) THEN CAST(employed AS DOUBLE) END) OVER ()) AS employed,
+       coalesce(CASE WHEN NOT isnan(CAST(privatework AS DOUBLE)) THEN CAST(privatework AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(privatework AS DOUBLE)) THEN CAST(privatework AS DOUBLE) END) OVER ()) AS privatework,
+       coalesce(CASE WHEN NOT isnan(CAST(publicwork AS DOUBLE)) THEN CAST(publicwork AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(publicwork AS DOUBLE)) THEN CAST(publicwork AS DOUBLE) END) OVER ()) AS publicwork,
+       coalesce(CASE WHEN NOT isnan(CAST(selfemployed AS DOUBLE)) THEN CAST(selfemployed AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(selfemployed AS DOUBLE)) THEN CAST(selfemployed AS DOUBLE) END) OVER ()) AS selfemployed,
+       coalesce(CASE WHEN NOT isnan(CAST(familywork AS DOUBLE)) THEN CAST(familywork AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(familywork AS DOUBLE)) THEN CAST(familywork AS DOUBLE) END) OVER ()) AS familywork,
+       coalesce(CASE WHEN NOT isnan(CAST(unemployment AS DOUBLE)) THEN CAST(unemployment AS DOUBLE) END, median(CASE WHEN NOT isnan(CAST(unemployment AS DOUBLE)) THEN CAST(unemployment AS DOUBLE) END) OVER ()) AS unemployment
+FROM train_enc
 )
-SELECT 'borough_bronx' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(borough_bronx AS DOUBLE)) THEN CAST(borough_bronx AS DOUBLE) END, m_borough_bronx)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(borough_bronx AS DOUBLE)) THEN CAST(borough_bronx AS DOUBLE) END, m_borough_bronx)) AS std FROM train_enc, med
+SELECT 'borough_bronx' AS column_name, avg(borough_bronx) AS mean, stddev_pop(borough_bronx) AS std FROM filled
 UNION ALL
-SELECT 'borough_brooklyn' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(borough_brooklyn AS DOUBLE)) THEN CAST(borough_brooklyn AS DOUBLE) END, m_borough_brooklyn)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(borough_brooklyn AS DOUBLE)) THEN CAST(borough_brooklyn AS DOUBLE) END, m_borough_brooklyn)) AS std FROM train_enc, med
+SELECT 'borough_brooklyn' AS column_name, avg(borough_brooklyn) AS mean, stddev_pop(borough_brooklyn) AS std FROM filled
 UNION ALL
-SELECT 'borough_manhattan' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(borough_manhattan AS DOUBLE)) THEN CAST(borough_manhattan AS DOUBLE) END, m_borough_manhattan)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(borough_manhattan AS DOUBLE)) THEN CAST(borough_manhattan AS DOUBLE) END, m_borough_manhattan)) AS std FROM train_enc, med
+SELECT 'borough_manhattan' AS column_name, avg(borough_manhattan) AS mean, stddev_pop(borough_manhattan) AS std FROM filled
 UNION ALL
-SELECT 'borough_queens' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(borough_queens AS DOUBLE)) THEN CAST(borough_queens AS DOUBLE) END, m_borough_queens)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(borough_queens AS DOUBLE)) THEN CAST(borough_queens AS DOUBLE) END, m_borough_queens)) AS std FROM train_enc, med
+SELECT 'borough_queens' AS column_name, avg(borough_queens) AS mean, stddev_pop(borough_queens) AS std FROM filled
 UNION ALL
-SELECT 'borough_staten_island' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(borough_staten_island AS DOUBLE)) THEN CAST(borough_staten_island AS DOUBLE) END, m_borough_staten_island)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(borough_staten_island AS DOUBLE)) THEN CAST(borough_staten_island AS DOUBLE) END, m_borough_staten_island)) AS std FROM train_enc, med
+SELECT 'borough_staten_island' AS column_name, avg(borough_staten_island) AS mean, stddev_pop(borough_staten_island) AS std FROM filled
 UNION ALL
-SELECT 'relative_data_year_m4' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m4 AS DOUBLE)) THEN CAST(relative_data_year_m4 AS DOUBLE) END, m_relative_data_year_m4)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m4 AS DOUBLE)) THEN CAST(relative_data_year_m4 AS DOUBLE) END, m_relative_data_year_m4)) AS std FROM train_enc, med
+SELECT 'relative_data_year_m4' AS column_name, avg(relative_data_year_m4) AS mean, stddev_pop(relative_data_year_m4) AS std FROM filled
 UNION ALL
-SELECT 'relative_data_year_m3' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m3 AS DOUBLE)) THEN CAST(relative_data_year_m3 AS DOUBLE) END, m_relative_data_year_m3)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m3 AS DOUBLE)) THEN CAST(relative_data_year_m3 AS DOUBLE) END, m_relative_data_year_m3)) AS std FROM train_enc, med
+SELECT 'relative_data_year_m3' AS column_name, avg(relative_data_year_m3) AS mean, stddev_pop(relative_data_year_m3) AS std FROM filled
 UNION ALL
-SELECT 'relative_data_year_m2' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m2 AS DOUBLE)) THEN CAST(relative_data_year_m2 AS DOUBLE) END, m_relative_data_year_m2)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m2 AS DOUBLE)) THEN CAST(relative_data_year_m2 AS DOUBLE) END, m_relative_data_year_m2)) AS std FROM train_enc, med
+SELECT 'relative_data_year_m2' AS column_name, avg(relative_data_year_m2) AS mean, stddev_pop(relative_data_year_m2) AS std FROM filled
 UNION ALL
-SELECT 'relative_data_year_m1' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m1 AS DOUBLE)) THEN CAST(relative_data_year_m1 AS DOUBLE) END, m_relative_data_year_m1)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_m1 AS DOUBLE)) THEN CAST(relative_data_year_m1 AS DOUBLE) END, m_relative_data_year_m1)) AS std FROM train_enc, med
+SELECT 'relative_data_year_m1' AS column_name, avg(relative_data_year_m1) AS mean, stddev_pop(relative_data_year_m1) AS std FROM filled
 UNION ALL
-SELECT 'relative_data_year_0' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_0 AS DOUBLE)) THEN CAST(relative_data_year_0 AS DOUBLE) END, m_relative_data_year_0)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(relative_data_year_0 AS DOUBLE)) THEN CAST(relative_data_year_0 AS DOUBLE) END, m_relative_data_year_0)) AS std FROM train_enc, med
+SELECT 'relative_data_year_0' AS column_name, avg(relative_data_year_0) AS mean, stddev_pop(relative_data_year_0) AS std FROM filled
 UNION ALL
-SELECT 'complaint_type_FELONY' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_FELONY AS DOUBLE)) THEN CAST(complaint_type_FELONY AS DOUBLE) END, m_complaint_type_FELONY)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_FELONY AS DOUBLE)) THEN CAST(complaint_type_FELONY AS DOUBLE) END, m_complaint_type_FELONY)) AS std FROM train_enc, med
+SELECT 'complaint_type_FELONY' AS column_name, avg(complaint_type_FELONY) AS mean, stddev_pop(complaint_type_FELONY) AS std FROM filled
 UNION ALL
-SELECT 'complaint_type_MISDEMEANOR' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_MISDEMEANOR AS DOUBLE)) THEN CAST(complaint_type_MISDEMEANOR AS DOUBLE) END, m_complaint_type_MISDEMEANOR)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_MISDEMEANOR AS DOUBLE)) THEN CAST(complaint_type_MISDEMEANOR AS DOUBLE) END, m_complaint_type_MISDEMEANOR)) AS std FROM train_enc, med
+SELECT 'complaint_type_MISDEMEANOR' AS column_name, avg(complaint_type_MISDEMEANOR) AS mean, stddev_pop(complaint_type_MISDEMEANOR) AS std FROM filled
 UNION ALL
-SELECT 'complaint_type_VIOLATION' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_VIOLATION AS DOUBLE)) THEN CAST(complaint_type_VIOLATION AS DOUBLE) END, m_complaint_type_VIOLATION)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(complaint_type_VIOLATION AS DOUBLE)) THEN CAST(complaint_type_VIOLATION AS DOUBLE) END, m_complaint_type_VIOLATION)) AS std FROM train_enc, med
+SELECT 'complaint_type_VIOLATION' AS column_name, avg(complaint_type_VIOLATION) AS mean, stddev_pop(complaint_type_VIOLATION) AS std FROM filled
 UNION ALL
-SELECT 'annual_evictions_x_borough' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(annual_evictions_x_borough AS DOUBLE)) THEN CAST(annual_evictions_x_borough AS DOUBLE) END, m_annual_evictions_x_borough)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(annual_evictions_x_borough AS DOUBLE)) THEN CAST(annual_evictions_x_borough AS DOUBLE) END, m_annual_evictions_x_borough)) AS std FROM train_enc, med
+SELECT 'annual_evictions_x_borough' AS column_name, avg(annual_evictions_x_borough) AS mean, stddev_pop(annual_evictions_x_borough) AS std FROM filled
 UNION ALL
-SELECT 'annual_complaint_counts' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(annual_complaint_counts AS DOUBLE)) THEN CAST(annual_complaint_counts AS DOUBLE) END, m_annual_complaint_counts)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(annual_complaint_counts AS DOUBLE)) THEN CAST(annual_complaint_counts AS DOUBLE) END, m_annual_complaint_counts)) AS std FROM train_enc, med
+SELECT 'annual_complaint_counts' AS column_name, avg(annual_complaint_counts) AS mean, stddev_pop(annual_complaint_counts) AS std FROM filled
 UNION ALL
-SELECT 'annual_grad_n' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(annual_grad_n AS DOUBLE)) THEN CAST(annual_grad_n AS DOUBLE) END, m_annual_grad_n)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(annual_grad_n AS DOUBLE)) THEN CAST(annual_grad_n AS DOUBLE) END, m_annual_grad_n)) AS std FROM train_enc, med
+SELECT 'annual_grad_n' AS column_name, avg(annual_grad_n) AS mean, stddev_pop(annual_grad_n) AS std FROM filled
 UNION ALL
-SELECT 'annual_dropped_out_n' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(annual_dropped_out_n AS DOUBLE)) THEN CAST(annual_dropped_out_n AS DOUBLE) END, m_annual_dropped_out_n)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(annual_dropped_out_n AS DOUBLE)) THEN CAST(annual_dropped_out_n AS DOUBLE) END, m_annual_dropped_out_n)) AS std FROM train_enc, med
+SELECT 'annual_dropped_out_n' AS column_name, avg(annual_dropped_out_n) AS mean, stddev_pop(annual_dropped_out_n) AS std FROM filled
 UNION ALL
-SELECT 'totalpop' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(totalpop AS DOUBLE)) THEN CAST(totalpop AS DOUBLE) END, m_totalpop)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(totalpop AS DOUBLE)) THEN CAST(totalpop AS DOUBLE) END, m_totalpop)) AS std FROM train_enc, med
+SELECT 'totalpop' AS column_name, avg(totalpop) AS mean, stddev_pop(totalpop) AS std FROM filled
 UNION ALL
-SELECT 'men' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(men AS DOUBLE)) THEN CAST(men AS DOUBLE) END, m_men)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(men AS DOUBLE)) THEN CAST(men AS DOUBLE) END, m_men)) AS std FROM train_enc, med
+SELECT 'men' AS column_name, avg(men) AS mean, stddev_pop(men) AS std FROM filled
 UNION ALL
-SELECT 'women' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(women AS DOUBLE)) THEN CAST(women AS DOUBLE) END, m_women)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(women AS DOUBLE)) THEN CAST(women AS DOUBLE) END, m_women)) AS std FROM train_enc, med
+SELECT 'women' AS column_name, avg(women) AS mean, stddev_pop(women) AS std FROM filled
 UNION ALL
-SELECT 'hispanic' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(hispanic AS DOUBLE)) THEN CAST(hispanic AS DOUBLE) END, m_hispanic)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(hispanic AS DOUBLE)) THEN CAST(hispanic AS DOUBLE) END, m_hispanic)) AS std FROM train_enc, med
+SELECT 'hispanic' AS column_name, avg(hispanic) AS mean, stddev_pop(hispanic) AS std FROM filled
 UNION ALL
-SELECT 'white' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(white AS DOUBLE)) THEN CAST(white AS DOUBLE) END, m_white)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(white AS DOUBLE)) THEN CAST(white AS DOUBLE) END, m_white)) AS std FROM train_enc, med
+SELECT 'white' AS column_name, avg(white) AS mean, stddev_pop(white) AS std FROM filled
 UNION ALL
-SELECT 'black' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(black AS DOUBLE)) THEN CAST(black AS DOUBLE) END, m_black)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(black AS DOUBLE)) THEN CAST(black AS DOUBLE) END, m_black)) AS std FROM train_enc, med
+SELECT 'black' AS column_name, avg(black) AS mean, stddev_pop(black) AS std FROM filled
 UNION ALL
-SELECT 'native' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(native AS DOUBLE)) THEN CAST(native AS DOUBLE) END, m_native)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(native AS DOUBLE)) THEN CAST(native AS DOUBLE) END, m_native)) AS std FROM train_enc, med
+SELECT 'native' AS column_name, avg(native) AS mean, stddev_pop(native) AS std FROM filled
 UNION ALL
-SELECT 'asian' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(asian AS DOUBLE)) THEN CAST(asian AS DOUBLE) END, m_asian)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(asian AS DOUBLE)) THEN CAST(asian AS DOUBLE) END, m_asian)) AS std FROM train_enc, med
+SELECT 'asian' AS column_name, avg(asian) AS mean, stddev_pop(asian) AS std FROM filled
 UNION ALL
-SELECT 'citizen' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(citizen AS DOUBLE)) THEN CAST(citizen AS DOUBLE) END, m_citizen)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(citizen AS DOUBLE)) THEN CAST(citizen AS DOUBLE) END, m_citizen)) AS std FROM train_enc, med
+SELECT 'citizen' AS column_name, avg(citizen) AS mean, stddev_pop(citizen) AS std FROM filled
 UNION ALL
-SELECT 'income' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(income AS DOUBLE)) THEN CAST(income AS DOUBLE) END, m_income)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(income AS DOUBLE)) THEN CAST(income AS DOUBLE) END, m_income)) AS std FROM train_enc, med
+SELECT 'income' AS column_name, avg(income) AS mean, stddev_pop(income) AS std FROM filled
 UNION ALL
-SELECT 'incomeerr' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(incomeerr AS DOUBLE)) THEN CAST(incomeerr AS DOUBLE) END, m_incomeerr)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(incomeerr AS DOUBLE)) THEN CAST(incomeerr AS DOUBLE) END, m_incomeerr)) AS std FROM train_enc, med
+SELECT 'incomeerr' AS column_name, avg(incomeerr) AS mean, stddev_pop(incomeerr) AS std FROM filled
 UNION ALL
-SELECT 'incomepercap' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(incomepercap AS DOUBLE)) THEN CAST(incomepercap AS DOUBLE) END, m_incomepercap)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(incomepercap AS DOUBLE)) THEN CAST(incomepercap AS DOUBLE) END, m_incomepercap)) AS std FROM train_enc, med
+SELECT 'incomepercap' AS column_name, avg(incomepercap) AS mean, stddev_pop(incomepercap) AS std FROM filled
 UNION ALL
-SELECT 'incomepercaperr' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(incomepercaperr AS DOUBLE)) THEN CAST(incomepercaperr AS DOUBLE) END, m_incomepercaperr)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(incomepercaperr AS DOUBLE)) THEN CAST(incomepercaperr AS DOUBLE) END, m_incomepercaperr)) AS std FROM train_enc, med
+SELECT 'incomepercaperr' AS column_name, avg(incomepercaperr) AS mean, stddev_pop(incomepercaperr) AS std FROM filled
 UNION ALL
-SELECT 'professional' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(professional AS DOUBLE)) THEN CAST(professional AS DOUBLE) END, m_professional)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(professional AS DOUBLE)) THEN CAST(professional AS DOUBLE) END, m_professional)) AS std FROM train_enc, med
+SELECT 'professional' AS column_name, avg(professional) AS mean, stddev_pop(professional) AS std FROM filled
 UNION ALL
-SELECT 'service' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(service AS DOUBLE)) THEN CAST(service AS DOUBLE) END, m_service)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(service AS DOUBLE)) THEN CAST(service AS DOUBLE) END, m_service)) AS std FROM train_enc, med
+SELECT 'service' AS column_name, avg(service) AS mean, stddev_pop(service) AS std FROM filled
 UNION ALL
-SELECT 'office' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(office AS DOUBLE)) THEN CAST(office AS DOUBLE) END, m_office)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(office AS DOUBLE)) THEN CAST(office AS DOUBLE) END, m_office)) AS std FROM train_enc, med
+SELECT 'office' AS column_name, avg(office) AS mean, stddev_pop(office) AS std FROM filled
 UNION ALL
-SELECT 'construction' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(construction AS DOUBLE)) THEN CAST(construction AS DOUBLE) END, m_construction)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(construction AS DOUBLE)) THEN CAST(construction AS DOUBLE) END, m_construction)) AS std FROM train_enc, med
+SELECT 'construction' AS column_name, avg(construction) AS mean, stddev_pop(construction) AS std FROM filled
 UNION ALL
-SELECT 'production' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(production AS DOUBLE)) THEN CAST(production AS DOUBLE) END, m_production)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(production AS DOUBLE)) THEN CAST(production AS DOUBLE) END, m_production)) AS std FROM train_enc, med
+SELECT 'production' AS column_name, avg(production) AS mean, stddev_pop(production) AS std FROM filled
 UNION ALL
-SELECT 'drive' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(drive AS DOUBLE)) THEN CAST(drive AS DOUBLE) END, m_drive)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(drive AS DOUBLE)) THEN CAST(drive AS DOUBLE) END, m_drive)) AS std FROM train_enc, med
+SELECT 'drive' AS column_name, avg(drive) AS mean, stddev_pop(drive) AS std FROM filled
 UNION ALL
-SELECT 'carpool' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(carpool AS DOUBLE)) THEN CAST(carpool AS DOUBLE) END, m_carpool)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(carpool AS DOUBLE)) THEN CAST(carpool AS DOUBLE) END, m_carpool)) AS std FROM train_enc, med
+SELECT 'carpool' AS column_name, avg(carpool) AS mean, stddev_pop(carpool) AS std FROM filled
 UNION ALL
-SELECT 'transit' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(transit AS DOUBLE)) THEN CAST(transit AS DOUBLE) END, m_transit)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(transit AS DOUBLE)) THEN CAST(transit AS DOUBLE) END, m_transit)) AS std FROM train_enc, med
+SELECT 'transit' AS column_name, avg(transit) AS mean, stddev_pop(transit) AS std FROM filled
 UNION ALL
-SELECT 'walk' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(walk AS DOUBLE)) THEN CAST(walk AS DOUBLE) END, m_walk)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(walk AS DOUBLE)) THEN CAST(walk AS DOUBLE) END, m_walk)) AS std FROM train_enc, med
+SELECT 'walk' AS column_name, avg(walk) AS mean, stddev_pop(walk) AS std FROM filled
 UNION ALL
-SELECT 'othertransp' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(othertransp AS DOUBLE)) THEN CAST(othertransp AS DOUBLE) END, m_othertransp)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(othertransp AS DOUBLE)) THEN CAST(othertransp AS DOUBLE) END, m_othertransp)) AS std FROM train_enc, med
+SELECT 'othertransp' AS column_name, avg(othertransp) AS mean, stddev_pop(othertransp) AS std FROM filled
 UNION ALL
-SELECT 'workathome' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(workathome AS DOUBLE)) THEN CAST(workathome AS DOUBLE) END, m_workathome)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(workathome AS DOUBLE)) THEN CAST(workathome AS DOUBLE) END, m_workathome)) AS std FROM train_enc, med
+SELECT 'workathome' AS column_name, avg(workathome) AS mean, stddev_pop(workathome) AS std FROM filled
 UNION ALL
-SELECT 'meancommute' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(meancommute AS DOUBLE)) THEN CAST(meancommute AS DOUBLE) END, m_meancommute)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(meancommute AS DOUBLE)) THEN CAST(meancommute AS DOUBLE) END, m_meancommute)) AS std FROM train_enc, med
+SELECT 'meancommute' AS column_name, avg(meancommute) AS mean, stddev_pop(meancommute) AS std FROM filled
 UNION ALL
-SELECT 'employed' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(employed AS DOUBLE)) THEN CAST(employed AS DOUBLE) END, m_employed)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(employed AS DOUBLE)) THEN CAST(employed AS DOUBLE) END, m_employed)) AS std FROM train_enc, med
+SELECT 'employed' AS column_name, avg(employed) AS mean, stddev_pop(employed) AS std FROM filled
 UNION ALL
-SELECT 'privatework' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(privatework AS DOUBLE)) THEN CAST(privatework AS DOUBLE) END, m_privatework)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(privatework AS DOUBLE)) THEN CAST(privatework AS DOUBLE) END, m_privatework)) AS std FROM train_enc, med
+SELECT 'privatework' AS column_name, avg(privatework) AS mean, stddev_pop(privatework) AS std FROM filled
 UNION ALL
-SELECT 'publicwork' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(publicwork AS DOUBLE)) THEN CAST(publicwork AS DOUBLE) END, m_publicwork)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(publicwork AS DOUBLE)) THEN CAST(publicwork AS DOUBLE) END, m_publicwork)) AS std FROM train_enc, med
+SELECT 'publicwork' AS column_name, avg(publicwork) AS mean, stddev_pop(publicwork) AS std FROM filled
 UNION ALL
-SELECT 'selfemployed' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(selfemployed AS DOUBLE)) THEN CAST(selfemployed AS DOUBLE) END, m_selfemployed)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(selfemployed AS DOUBLE)) THEN CAST(selfemployed AS DOUBLE) END, m_selfemployed)) AS std FROM train_enc, med
+SELECT 'selfemployed' AS column_name, avg(selfemployed) AS mean, stddev_pop(selfemployed) AS std FROM filled
 UNION ALL
-SELECT 'familywork' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(familywork AS DOUBLE)) THEN CAST(familywork AS DOUBLE) END, m_familywork)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(familywork AS DOUBLE)) THEN CAST(familywork AS DOUBLE) END, m_familywork)) AS std FROM train_enc, med
+SELECT 'familywork' AS column_name, avg(familywork) AS mean, stddev_pop(familywork) AS std FROM filled
 UNION ALL
-SELECT 'unemployment' AS column_name, avg(coalesce(CASE WHEN NOT isnan(CAST(unemployment AS DOUBLE)) THEN CAST(unemployment AS DOUBLE) END, m_unemployment)) AS mean, stddev_pop(coalesce(CASE WHEN NOT isnan(CAST(unemployment AS DOUBLE)) THEN CAST(unemployment AS DOUBLE) END, m_unemployment)) AS std FROM train_enc, med
+SELECT 'unemployment' AS column_name, avg(unemployment) AS mean, stddev_pop(unemployment) AS std FROM filled

@@ -83,24 +83,18 @@ def list_tables(spark: SparkSession, db: str) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables(db))
 
 
-def write_partitioned(df: DataFrame, table: str, path: str, by: list[str],
-                      files_per_partition: int | None = None) -> None:
+def write_partitioned(df: DataFrame, table: str, path: str, by: list[str]) -> None:
     """Write ``df`` as Parquet partitioned by ``by`` and register it as ``table``.
 
-    Rows are shuffled on the partition columns plus a deterministic salt taken
-    from a hash of the whole row, so one very large partition value (a
-    borough holding a third of all rows) is still written by
-    ``files_per_partition`` tasks instead of one. The default spreads each
-    value over a quarter of the session's shuffle partitions, which grows
-    with the cluster. The salt is a function of the row, which keeps retried
-    tasks identical. An existing table at the same name and location is
-    replaced.
+    Rows are rebalanced on the partition columns before the write: adaptive
+    execution splits a very large partition value (a borough holding a third
+    of all rows) over several tasks and merges small ones, so files come out
+    near ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` instead of one
+    huge file per hot value or many tiny files per task. The partitioning is
+    a hash of the row's partition values, so retried tasks write the same
+    rows. An existing table at the same name and location is replaced.
     """
-    if files_per_partition is None:
-        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        files_per_partition = max(1, width // 4)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    (df.repartition(*[F.col(c) for c in by], salt)
+    (df.hint("rebalance", *by)
        .write.mode("overwrite").format("parquet").partitionBy(*by)
        .option("path", path).saveAsTable(table))
 
