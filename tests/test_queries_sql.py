@@ -1,11 +1,11 @@
-"""Each query equals its reference SQL (run on DuckDB) on two data scales and the odd tables."""
+"""Each query equals its SQL statement (run on DuckDB) on two data scales and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from tractflow import jobs
-from tractflow.plans import reference_sql
+from tractflow.plans import expected_sql
 from tests.conftest import assert_same, duck_for
 
 QUERIES = [
@@ -39,7 +39,7 @@ def _con(folder):
 def test_query_matches_sql(spark, name, scale, sf001, odd):
     folder = {"sf0.01": sf001, "odd": odd}[scale]
     df = getattr(jobs, name)(spark, folder)
-    assert_same(df, _con(folder), reference_sql(name), ordered_by=ORDERED.get(name))
+    assert_same(df, _con(folder), expected_sql(name), ordered_by=ORDERED.get(name))
 
 
 def test_tract_boxes_sorted_by_count(spark, sf001):

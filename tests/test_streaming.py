@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tractflow import jobs
-from tractflow.plans import aggregates, reference_sql, tracts
+from tractflow.plans import aggregates, expected_sql, tracts
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import read_source
 from tractflow.streaming import counts as streaming
@@ -17,11 +17,11 @@ from tests.conftest import assert_same, duck_for
 def test_stream_queries_equal_batch_sql(spark, odd):
     con = duck_for(odd)
     assert_same(jobs.complaints_by_borough_year_type_stream(spark, odd), con,
-                reference_sql("complaints_by_borough_year_type"))
+                expected_sql("complaints_by_borough_year_type"))
     assert_same(jobs.evictions_by_borough_year_stream(spark, odd), con,
-                reference_sql("evictions_by_borough_year"))
+                expected_sql("evictions_by_borough_year"))
     assert_same(jobs.complaints_by_tract_label_stream(spark, odd), con,
-                reference_sql("complaints_by_tract_label"))
+                expected_sql("complaints_by_tract_label"))
 
 
 def _rows(df):

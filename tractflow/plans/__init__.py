@@ -4,7 +4,7 @@ features, splits and source setup."""
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """SQL text that states what query ``name`` returns, over views named like the sources.
 
     These statements are kept beside the queries as an independent statement

@@ -62,7 +62,7 @@ def complaints_by_borough_label(crime: DataFrame, first_year: int = LABEL_FIRST_
 
 
 def _outcomes_with_schools(grads: DataFrame, schools: DataFrame) -> DataFrame:
-    # The school directory is a small reference table (one row per school), so
+    # The school directory is a small lookup table (one row per school), so
     # Spark broadcasts it by its file statistics; outcomes never shuffle.
     school_cols = schools.select("dbn", F.col("borough").alias("school_borough"),
                                  F.col("census_tract").alias("school_tract"))
