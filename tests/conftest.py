@@ -67,7 +67,15 @@ def rows_of(values) -> list[tuple]:
 
 
 DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE",
-              "boolean": "BOOLEAN"}
+              "boolean": "BOOLEAN", "array<double>": "DOUBLE[]"}
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql: str, check_types: bool = True, ordered_by: str | None = None):
@@ -85,10 +93,7 @@ def assert_same(df, con, sql: str, check_types: bool = True, ordered_by: str | N
     for g, w in zip(rows_of(got), rows_of(want)):
         assert len(g) == len(w)
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _close(a, b), (g, w)
     if ordered_by:
         i = df.columns.index(ordered_by)
         keys = [r[i] for r in got]
