@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from tractflow.functions.parsing import area_key, parse_number, parse_us_date, year_label
 from tractflow.operators.relational import count_by, pivot_sum

@@ -72,22 +72,27 @@ def census_features(spark: SparkSession, root: str) -> DataFrame:
 # Wide forms ----------------------------------------------------------------
 
 def evictions_by_borough_year_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per borough, one eviction-count column per relative year -4..0."""
     return wide.evictions_by_borough_year_wide(*_src(spark, root, "evictions"))
 
 
 def complaints_by_borough_label_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per borough, one complaint-count column per year-category label 2017-2022."""
     return wide.complaints_by_borough_label_wide(*_src(spark, root, "crime"))
 
 
 def graduation_by_borough_year_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per borough, graduate and dropout sums per relative cohort year."""
     return wide.graduation_by_borough_year_wide(*_src(spark, root, "grad_outcomes", "hs_info"))
 
 
 def evictions_by_tract_year_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tract, one eviction-count column per year 2017-2023."""
     return wide.evictions_by_tract_year_wide(*_src(spark, root, "census_block", "evictions"))
 
 
 def complaints_by_tract_label_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tract, one complaint-count column per year-category label."""
     return wide.complaints_by_tract_label_wide(*_src(spark, root, "census_block", "crime"))
 
 

@@ -89,11 +89,14 @@ def score(model, valid: DataFrame, metric: str) -> float:
 
 
 def evaluate(folds: list[FoldData], make_estimator: Callable[[dict, int], object],
-             candidates: list[dict], metric: str = "rmse", parallelism: int = 4) -> list[Trial]:
+             candidates: list[dict], metric: str = "rmse", parallelism: int = 4,
+             cost: Callable[[dict], float] | None = None) -> list[Trial]:
     """Fold scores of every candidate parameter set.
 
     ``make_estimator(params, n)`` builds the estimator for a fold whose
     training part has ``n`` rows (for settings given as row fractions).
+    With ``cost``, the most expensive fits are submitted first, which
+    shortens the search when fit times differ a lot.
     """
     trials = [Trial(dict(p)) for p in candidates]
 
@@ -103,6 +106,8 @@ def evaluate(folds: list[FoldData], make_estimator: Callable[[dict, int], object
         return i, fd.fold, score(model, fd.valid, metric)
 
     jobs = [(i, fd) for fd in folds for i in range(len(trials))]
+    if cost is not None:
+        jobs.sort(key=lambda job: -cost(trials[job[0]].params))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, jobs))
     for i, _, s in sorted(results, key=lambda r: (r[0], r[1])):

@@ -117,14 +117,14 @@ class TreeSearch:
 
 
 def _search(p: Prepared, space: dict, trials: int, folds: int, make, metric: str,
-            parallelism: int = 8) -> tuple[list, list]:
+            parallelism: int = 8, cost=None) -> tuple[list, list]:
     train = p.train()
     if folds != 5:
         train = assign_folds(train.drop("fold"), folds, row_key(*KEY_COLUMNS), FOLD_SEED)
     fold_sets = tuning.fold_data(train, p.features, LABEL)
     try:
         candidates = tuning.sample_space(space, trials, SEARCH_SEED)
-        results = tuning.evaluate(fold_sets, make, candidates, metric, parallelism)
+        results = tuning.evaluate(fold_sets, make, candidates, metric, parallelism, cost)
     finally:
         tuning.release(fold_sets)
     return results, candidates
@@ -142,7 +142,8 @@ def _refit(p: Prepared, estimator) -> PipelineModel:
 
 def forest_random_search(p: Prepared, trials: int = FOREST_TRIALS, folds: int = 5) -> TreeSearch:
     """Random search of forest settings by five-fold R^2; the best is refitted on all training rows."""
-    results, _ = _search(p, trees.FOREST_SPACE, trials, folds, trees.forest, "r2")
+    results, _ = _search(p, trees.FOREST_SPACE, trials, folds, trees.forest, "r2",
+                         cost=lambda prm: prm["num_trees"] * prm["max_depth"])
     frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
                                  _param_types(trees.FOREST_SPACE))
     best = tuning.ranked(results, "r2")[0].params
@@ -161,8 +162,10 @@ def feature_importance(search: TreeSearch, names: list[str], top: int = 35) -> D
 def boosting_random_search(p: Prepared, trials: int = BOOSTING_TRIALS,
                            folds: int = 3) -> TreeSearch:
     """Random search of boosted trees (depth, rate, loss) by three-fold R^2, best refitted."""
+    # Huber fits are a loop of Spark jobs per tree and take longest; deeper trees cost more.
     results, _ = _search(p, trees.BOOSTING_SPACE, trials, folds,
-                         lambda prm, _n: trees.boosting(prm), "r2")
+                         lambda prm, _n: trees.boosting(prm), "r2", parallelism=12,
+                         cost=lambda prm: (prm["loss"] == "huber") * 100 + prm["max_depth"])
     frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
                                  _param_types(trees.BOOSTING_SPACE))
     best = tuning.ranked(results, "r2")[0].params
