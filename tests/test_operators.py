@@ -85,3 +85,29 @@ def test_grid_join_plans_no_nested_loop(spark):
     plan = point_in_box_join(pdf, bdf)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert "HashJoin" in plan
+
+
+def test_grid_join_without_broadcast_gives_the_same_pairs(spark):
+    rnd = random.Random(3)
+    boxes = [(f"b{i}", lat, lat + rnd.uniform(0, 1), lon, lon + rnd.uniform(0, 1))
+             for i, (lat, lon) in enumerate((rnd.uniform(0, 5), rnd.uniform(0, 5)) for _ in range(30))]
+    points = [(rnd.uniform(0, 6), rnd.uniform(0, 6), f"p{i}") for i in range(300)]
+    pdf = spark.createDataFrame(points, "latitude double, longitude double, pid string")
+    bdf = spark.createDataFrame(boxes, "census_tract string, min_lat double, max_lat double, "
+                                       "min_long double, max_long double")
+    joined = point_in_box_join(pdf, bdf, broadcast_rows=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan
+    got = sorted((r["pid"], r["census_tract"]) for r in joined.collect())
+    assert got == _brute(points, boxes)
+
+
+def test_complaint_counts_combine_before_the_shuffle(spark, sf001):
+    from tractflow.plans.aggregates import complaints_by_borough_year_type
+    from tractflow.sources.tables import read_source
+
+    df = complaints_by_borough_year_type(read_source(spark, sf001, "crime"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    scan = plan[plan.index("ReadSchema"):]
+    assert "ReadSchema: struct<cmplnt_fr_dt:string,law_cat_cd:string,borough:string>" in scan
