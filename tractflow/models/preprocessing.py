@@ -29,18 +29,39 @@ def present(name: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _long(df: DataFrame, exprs: list[Column]) -> DataFrame:
+    """Unpivot expressions to (feature index, value) rows."""
+    return df.select(F.posexplode(F.array(*exprs)).alias("_feature", "_value"))
+
+
+def _per_feature(rows, n: int, *names: str) -> list:
+    got = {r["_feature"]: r for r in rows}
+    out = []
+    for i in range(n):
+        r = got.get(i)
+        vals = [None if r is None or r[k] is None else float(r[k]) for k in names]
+        out.append(vals[0] if len(vals) == 1 else tuple(vals))
+    return out
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> list[float | None]:
-    """Exact interpolated median of each column (NULL/NaN skipped), one aggregate job."""
-    row = df.agg(*[F.median(present(c)).alias(f"_{i}") for i, c in enumerate(cols)]).first()
-    return [None if row[i] is None else float(row[i]) for i in range(len(cols))]
+    """Exact interpolated median of each column (NULL/NaN skipped).
+
+    The columns are unpivoted to (feature, value) rows and grouped by
+    feature, so the aggregate has one function however many columns there
+    are.
+    """
+    rows = _long(df, [present(c) for c in cols]).groupBy("_feature").agg(
+        F.median("_value").alias("m")).collect()
+    return _per_feature(rows, len(cols), "m")
 
 
 def approx_medians(df: DataFrame, cols: list[str],
                    accuracy: int = MEDIAN_ACCURACY) -> list[float | None]:
     """Approximate medians that are data values within ``count / accuracy`` ranks."""
-    row = df.agg(*[F.percentile_approx(present(c), 0.5, accuracy).alias(f"_{i}")
-                   for i, c in enumerate(cols)]).first()
-    return [None if row[i] is None else float(row[i]) for i in range(len(cols))]
+    rows = _long(df, [present(c) for c in cols]).groupBy("_feature").agg(
+        F.percentile_approx("_value", 0.5, accuracy).alias("m")).collect()
+    return _per_feature(rows, len(cols), "m")
 
 
 def fill_expr(name: str, value: float | None) -> Column:
@@ -48,13 +69,36 @@ def fill_expr(name: str, value: float | None) -> Column:
     return filled if value is None else F.coalesce(filled, F.lit(float(value)))
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_double(value: float) -> str:
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _sql_present(name: str) -> str:
+    c = f"CAST({_sql_name(name)} AS DOUBLE)"
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END"
+
+
+def replace_columns(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    """Replace or add columns from SQL expressions in a single projection.
+
+    Wide feature tables get one projection with every expression instead of
+    one plan step per column, which keeps planning time flat in the number
+    of features.
+    """
+    items = [f"{exprs[c]} AS {_sql_name(c)}" if c in exprs else _sql_name(c) for c in df.columns]
+    items += [f"{e} AS {_sql_name(c)}" for c, e in exprs.items() if c not in df.columns]
+    return df.selectExpr(*items)
+
+
 def mean_and_std(df: DataFrame, exprs: list[Column]) -> list[tuple[float | None, float | None]]:
-    """Mean and population standard deviation of each expression, one aggregate job."""
-    aggs = []
-    for i, e in enumerate(exprs):
-        aggs += [F.avg(e).alias(f"_m{i}"), F.stddev_pop(e).alias(f"_s{i}")]
-    row = df.agg(*aggs).first()
-    return [(row[f"_m{i}"], row[f"_s{i}"]) for i in range(len(exprs))]
+    """Mean and population standard deviation of each expression (unpivoted, grouped)."""
+    rows = _long(df, [e.cast("double") for e in exprs]).groupBy("_feature").agg(
+        F.avg("_value").alias("mean"), F.stddev_pop("_value").alias("std")).collect()
+    return _per_feature(rows, len(exprs), "mean", "std")
 
 
 class _HasValues(Params):
@@ -74,10 +118,12 @@ class MedianImputerModel(Model, HasInputCols, HasOutputCols, _HasValues,
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        outs = self.getOutputCols()
-        filled = {o: fill_expr(c, v) for c, o, v in
-                  zip(self.getInputCols(), outs, self.getOrDefault(self.values))}
-        return df.withColumns(filled)
+        exprs = {}
+        for c, o, v in zip(self.getInputCols(), self.getOutputCols(),
+                           self.getOrDefault(self.values)):
+            filled = _sql_present(c)
+            exprs[o] = filled if v is None else f"coalesce({filled}, {_sql_double(v)})"
+        return replace_columns(df, exprs)
 
 
 class MedianImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
@@ -113,9 +159,10 @@ class PopulationScalerModel(Model, HasInputCols, HasOutputCols, _HasValues,
         exprs = {}
         for c, o, m, s in zip(self.getInputCols(), self.getOutputCols(),
                               self.getOrDefault(self.values), self.getOrDefault(self.scales)):
-            centred = F.col(f"`{c}`").cast("double") - F.lit(m if m is not None else 0.0)
-            exprs[o] = centred / F.lit(s) if s else centred
-        return df.withColumns(exprs)
+            centred = (f"(CAST({_sql_name(c)} AS DOUBLE) - "
+                       f"{_sql_double(m if m is not None else 0.0)})")
+            exprs[o] = f"({centred} / {_sql_double(s)})" if s else centred
+        return replace_columns(df, exprs)
 
 
 class PopulationScaler(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,

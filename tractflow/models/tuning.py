@@ -20,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+
 from tractflow.models import evaluation
-from tractflow.models.linear import VECTOR_COL, preprocessing_pipeline
+from tractflow.models.linear import VECTOR_COL
+from tractflow.models.preprocessing import MedianImputerModel, PopulationScalerModel, present
 
 # The default Lasso penalty grid.
 LASSO_GRID = [0.01, 0.05, 0.1, 0.5, 1.0, 2.0]
@@ -57,17 +61,56 @@ class FoldData:
 ROWS_PER_PARTITION = 50_000
 
 
+def fold_preprocessing(rows: DataFrame, features: list[str], fold_col: str,
+                       folds: Sequence[int]) -> dict[int, PipelineModel]:
+    """Imputation and scaling fitted for every fold at once.
+
+    Each row is repeated once for every fold whose training part it belongs
+    to (all folds but its own) and unpivoted to (fold, feature, value); the
+    medians, then the mean and population standard deviation of the filled
+    values, are grouped by (fold, feature). Two small aggregate jobs fit all
+    folds, and the result equals fitting each fold separately.
+    """
+    ids = F.array(*[F.lit(int(f)) for f in folds])
+    long = rows.select(
+        F.explode(F.filter(ids, lambda f: f != F.col(fold_col))).alias("_fit_fold"),
+        F.posexplode(F.array(*[present(c) for c in features])).alias("_feature", "_value"))
+    long = long.persist()
+    medians = long.groupBy("_fit_fold", "_feature").agg(F.median("_value").alias("_median"))
+    filled = long.join(F.broadcast(medians), ["_fit_fold", "_feature"]).select(
+        "_fit_fold", "_feature", "_median",
+        F.coalesce("_value", "_median").alias("_value"))
+    stats = filled.groupBy("_fit_fold", "_feature").agg(
+        F.first("_median").alias("_median"), F.avg("_value").alias("_mean"),
+        F.stddev_pop("_value").alias("_std")).collect()
+    long.unpersist()
+    table = {(r["_fit_fold"], r["_feature"]): r for r in stats}
+    models = {}
+    for f in folds:
+        got = [table.get((int(f), i)) for i in range(len(features))]
+        value = [None if g is None else g[name] for g in got for name in ("_median",)]
+        models[int(f)] = PipelineModel(stages=[
+            MedianImputerModel(inputCols=features, outputCols=features, values=value),
+            PopulationScalerModel(inputCols=features, outputCols=features,
+                                  values=[None if g is None else g["_mean"] for g in got],
+                                  scales=[None if g is None else g["_std"] for g in got]),
+            VectorAssembler(inputCols=features, outputCol=VECTOR_COL, handleInvalid="keep"),
+        ])
+    return models
+
+
 def fold_data(rows: DataFrame, features: list[str], label: str, fold_col: str = "fold",
               folds: Sequence[int] | None = None) -> list[FoldData]:
-    """Fit the preprocessing on each fold's training part and cache both parts."""
+    """Preprocess each fold's training and held-out rows with statistics of its training part."""
     if folds is None:
         folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
     parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    preps = fold_preprocessing(rows, features, fold_col, folds)
     out = []
     for f in folds:
         fit_rows = rows.where(F.col(fold_col) != f)
         held = rows.where(F.col(fold_col) == f)
-        prep = preprocessing_pipeline(features).fit(fit_rows)
+        prep = preps[int(f)]
         cols = [VECTOR_COL, F.col(label).cast("double").alias("label")]
         tr = (prep.transform(fit_rows).select(*cols).coalesce(parts)
               .persist(StorageLevel.MEMORY_AND_DISK))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractflow.models.preprocessing import (
-    approx_medians, exact_medians, fill_expr, mean_and_std, present,
+    MedianImputerModel, PopulationScalerModel, approx_medians, exact_medians, fill_expr,
+    mean_and_std, present,
 )
 from tractflow.operators.relational import value_token
 from tractflow.sources.tables import read_csv, write_csv
@@ -144,11 +145,10 @@ def model_input(rows: DataFrame, features: list[str], key_cols: list[str],
     cond = train_filter if train_filter is not None else F.col("split") == "train"
     train = rows.where(cond)
     medians = exact_medians(train, features)
-    filled = [fill_expr(c, m) for c, m in zip(features, medians)]
-    stats = mean_and_std(train, filled)
-    scaled = []
-    for expr, (mean, std) in zip(filled, stats):
-        centred = expr - F.lit(mean if mean is not None else 0.0)
-        scaled.append(centred / F.lit(std) if std else centred)
-    return rows.select(*key_cols, "split", F.col(LABEL).cast("double").alias("label"),
-                       F.array(*scaled).alias("features"))
+    stats = mean_and_std(train, [fill_expr(c, m) for c, m in zip(features, medians)])
+    imputer = MedianImputerModel(inputCols=features, outputCols=features, values=medians)
+    scaler = PopulationScalerModel(inputCols=features, outputCols=features,
+                                   values=[m for m, _ in stats], scales=[s for _, s in stats])
+    scaled = scaler.transform(imputer.transform(rows))
+    return scaled.select(*key_cols, "split", F.col(LABEL).cast("double").alias("label"),
+                         F.array(*[F.col(f"`{c}`") for c in features]).alias("features"))
