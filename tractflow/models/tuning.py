@@ -132,7 +132,7 @@ def score(model, valid: DataFrame, metric: str) -> float:
 
 
 def evaluate(folds: list[FoldData], make_estimator: Callable[[dict, int], object],
-             candidates: list[dict], metric: str = "rmse", parallelism: int = 4,
+             candidates: list[dict], metric: str = "rmse", parallelism: int = 8,
              cost: Callable[[dict], float] | None = None) -> list[Trial]:
     """Fold scores of every candidate parameter set.
 
