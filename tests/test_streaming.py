@@ -64,3 +64,24 @@ def test_tract_stream_matches_batch_counts(spark, sf001):
     want = tracts.complaints_by_tract_label(read_source(spark, sf001, "census_block"),
                                             read_source(spark, sf001, "crime"))
     assert _rows(got) == _rows(want)
+
+
+def test_tract_stream_resumes_across_arriving_files(spark, odd):
+    work = tempfile.mkdtemp(prefix="tract-stream-")
+    source = f"{work}/source"
+    blocks = read_source(spark, odd, "census_block")
+    crime = read_source(spark, odd, "crime")
+    halves = crime.withColumn("_half", F.pmod(F.xxhash64("cmplnt_num", "rpt_dt"), F.lit(2)))
+
+    def run():
+        stream = streaming.read_stream(spark, source, SOURCES["crime"])
+        counts = streaming.tract_label_counts(stream, blocks)
+        streaming.run_counts(counts, f"{work}/counts", f"{work}/checkpoint")
+        return spark.read.parquet(f"{work}/counts")
+
+    for half in range(2):
+        (halves.where(F.col("_half") == half).drop("_half").coalesce(1)
+         .write.mode("append").parquet(source))
+        got = run()
+    want = tracts.complaints_by_tract_label(blocks, crime)
+    assert _rows(got) == _rows(want)
