@@ -27,7 +27,7 @@ def _arrays(spark, x, y):
 def test_lasso_hand_worked_case(spark):
     m = fit_on_arrays(_arrays(spark, [[-1], [1], [-1], [1]], [1, 5, 3, 7]), 0.5)
     assert m.coefficients[0] == pytest.approx(1.5, abs=1e-9)
-    assert m.intercept == pytest.approx(4.0, abs=1e-9)
+    assert m.fitted_intercept == pytest.approx(4.0, abs=1e-9)
 
 
 def test_ols_matches_least_squares_on_collinear_columns(spark):
@@ -39,8 +39,27 @@ def test_ols_matches_least_squares_on_collinear_columns(spark):
     m = fit_on_arrays(_arrays(spark, x, y), 0.0)
     design = np.c_[np.ones(len(x)), x]
     want = design @ np.linalg.lstsq(design, y, rcond=None)[0]
-    got = x @ m.coefficients.toArray() + m.intercept
+    got = x @ m.coefficients + m.fitted_intercept
     assert np.abs(got - want).max() < 1e-6
+    scored = [r["prediction"] for r in m.transform(_arrays(spark, x, y)).collect()]
+    assert np.abs(np.array(scored) - want).max() < 1e-6
+
+
+def test_ols_on_rank_deficient_design_matches_least_squares(spark):
+    # Few groups with group-constant columns: far fewer distinct rows than columns allow.
+    rng = np.random.default_rng(9)
+    groups = rng.normal(size=(6, 10))
+    rows = []
+    for g in range(6):
+        for k in range(5):
+            onehot = [1.0 if k == j else 0.0 for j in range(5)]
+            rows.append(list(groups[g]) + onehot + [rng.normal()])
+    x = np.array(rows)
+    y = x[:, 0] * 2 + x[:, 10] - x[:, 15] + rng.normal(scale=0.1, size=len(x))
+    m = fit_on_arrays(_arrays(spark, x, y), 0.0)
+    design = np.c_[np.ones(len(x)), x]
+    want = design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    assert np.abs(x @ m.coefficients + m.fitted_intercept - want).max() < 1e-6
 
 
 def test_lasso_meets_optimality_conditions(spark):
@@ -49,7 +68,7 @@ def test_lasso_meets_optimality_conditions(spark):
     y = x @ np.array([3.0, 0.0, -2.0, 0.05, 0.0, 1.0]) + rng.normal(scale=0.5, size=400)
     alpha = 0.2
     m = fit_on_arrays(_arrays(spark, x, y), alpha)
-    w, b = m.coefficients.toArray(), m.intercept
+    w, b = m.coefficients, m.fitted_intercept
     resid = y - b - x @ w
     grad = -(x.T @ resid) / len(y)
     assert abs(resid.mean()) < 1e-6

@@ -1,18 +1,13 @@
-"""Least squares and Lasso regression on MLlib's ``LinearRegression``.
+"""Least squares and Lasso regression pipelines.
 
 The Lasso objective is ``sum((y - b - w.x)^2) / (2n) + alpha * sum|w|`` with
-an unpenalised intercept; MLlib minimises exactly this with
-``regParam=alpha, elasticNetParam=1, standardization=False``.
-
-Both fits use the normal-equation solver: one distributed pass sums the
-Gram matrix and moments of the rows, and the optimisation then runs on that
-small summary (size features^2) on the driver. The number of passes over the
-data no longer depends on the number of iterations, which is what makes
-cross-validated searches over many penalties affordable.
-
-Where weights are not unique (full indicator sets plus an intercept are
-collinear) the Cholesky step fails and the solver falls back to quasi-Newton
-on the same summary; fitted values are unique all the same.
+an unpenalised intercept. Both fits use ``GramLinearRegression``: one
+distributed pass sums the Gram matrix and moments of the rows, and the
+solution is computed exactly from that small summary on the driver
+(``tractflow.models.gram``). The number of passes over the data does not
+depend on the solver's iterations, which keeps cross-validated searches over
+many penalties cheap, and rank-deficient designs (full indicator sets plus
+an intercept) still give their unique fitted values.
 """
 
 from __future__ import annotations
@@ -20,28 +15,28 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractflow.models.gram import GramLinearModel, GramLinearRegression
 from tractflow.models.preprocessing import MedianImputer, PopulationScaler
 
 # Solver settings: the optimisation runs on the Gram summary, so a tight
 # tolerance costs no extra passes over the data.
-MAX_ITER = 10_000
-TOL = 1e-12
+MAX_ITER = 100_000
+TOL = 1e-13
 VECTOR_COL = "_features_vec"
 
 
 def linear_regression(alpha: float = 0.0, label: str = "label", features: str = VECTOR_COL,
                       prediction: str = "prediction", max_iter: int = MAX_ITER,
-                      tol: float = TOL) -> LinearRegression:
-    """OLS when ``alpha`` is 0, else Lasso with penalty ``alpha``."""
-    return LinearRegression(featuresCol=features, labelCol=label, predictionCol=prediction,
-                            regParam=float(alpha), elasticNetParam=1.0 if alpha else 0.0,
-                            standardization=False, fitIntercept=True,
-                            solver="auto" if not alpha else "normal",
-                            maxIter=max_iter, tol=tol)
+                      tol: float = TOL) -> GramLinearRegression:
+    """Least squares when ``alpha`` is 0, else Lasso with penalty ``alpha``.
+
+    ``max_iter`` caps the coordinate-descent sweeps of the Lasso solver.
+    """
+    return GramLinearRegression(featuresCol=features, labelCol=label, predictionCol=prediction,
+                                alpha=float(alpha), maxIter=int(max_iter), tol=float(tol))
 
 
 def with_vector(df: DataFrame, array_col: str = "features", out: str = VECTOR_COL) -> DataFrame:
@@ -49,14 +44,14 @@ def with_vector(df: DataFrame, array_col: str = "features", out: str = VECTOR_CO
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
-def fit_on_arrays(train: DataFrame, alpha: float = 0.0, **kwargs) -> LinearRegressionModel:
+def fit_on_arrays(train: DataFrame, alpha: float = 0.0, **kwargs) -> GramLinearModel:
     """Fit on rows with an ``array<double>`` column ``features`` and a ``label``."""
-    return linear_regression(alpha, **kwargs).fit(with_vector(train))
+    return linear_regression(alpha, features="features", **kwargs).fit(train)
 
 
-def predict_arrays(model: LinearRegressionModel, df: DataFrame) -> DataFrame:
-    """Score rows with a ``features`` array; drops the helper vector column."""
-    return model.transform(with_vector(df)).drop(VECTOR_COL)
+def predict_arrays(model: GramLinearModel, df: DataFrame) -> DataFrame:
+    """Score rows with a ``features`` array."""
+    return model.transform(df)
 
 
 def regression_pipeline(features: list[str], estimator, approximate_medians: bool = False,
@@ -80,10 +75,10 @@ def preprocessing_pipeline(features: list[str], approximate_medians: bool = Fals
                     .getStages()[:-1])
 
 
-def coefficients(model: LinearRegressionModel, names: list[str]) -> list[tuple[str, float]]:
+def coefficients(model: GramLinearModel, names: list[str]) -> list[tuple[str, float]]:
     """(feature, weight) pairs plus an ``intercept`` row."""
-    weights = [float(w) for w in model.coefficients.toArray()]
-    return list(zip(names, weights)) + [("intercept", float(model.intercept))]
+    weights = [float(w) for w in model.coefficients]
+    return list(zip(names, weights)) + [("intercept", model.fitted_intercept)]
 
 
 def final_estimator(model: PipelineModel):
