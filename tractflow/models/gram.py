@@ -100,23 +100,68 @@ def solve_least_squares(cov: np.ndarray, cxy: np.ndarray) -> np.ndarray:
     return vt[keep].T @ ((u[:, keep].T @ cxy) / s[keep])
 
 
+def kkt_violation(w: np.ndarray, grad: np.ndarray, alpha: float) -> float:
+    """Largest violation of the Lasso optimality conditions (``grad`` is ``Cw - c``)."""
+    nonzero = w != 0.0
+    on = np.abs(grad[nonzero] + alpha * np.sign(w[nonzero]))
+    off = np.maximum(np.abs(grad[~nonzero]) - alpha, 0.0)
+    return float(max(on.max(initial=0.0), off.max(initial=0.0)))
+
+
+def _polish(cov: np.ndarray, cxy: np.ndarray, w: np.ndarray, alpha: float) -> np.ndarray | None:
+    """Exact solution for the current support and signs, if it is consistent.
+
+    On the active set ``A`` with signs ``s`` the optimality conditions are
+    linear, ``C_AA w_A = c_A - alpha s_A``; the minimum-norm solution is
+    returned when it keeps the signs (otherwise None).
+    """
+    active = np.flatnonzero(w)
+    if not len(active):
+        return None
+    signs = np.sign(w[active])
+    sol = solve_least_squares(cov[np.ix_(active, active)], cxy[active] - alpha * signs)
+    if np.any(np.sign(sol) != signs):
+        return None
+    out = np.zeros_like(w)
+    out[active] = sol
+    return out
+
+
 def solve_lasso(cov: np.ndarray, cxy: np.ndarray, alpha: float, max_sweeps: int = 100_000,
                 tol: float = 1e-13) -> np.ndarray:
-    """Cyclic coordinate descent for ``w'Cw/2 - c'w + alpha |w|_1``."""
+    """Lasso minimiser of ``w'Cw/2 - c'w + alpha |w|_1``.
+
+    Coordinate descent (gradient ``Cw`` updated incrementally) finds the
+    support and signs; every few sweeps the optimality conditions on that
+    support are solved exactly and the result is accepted once it satisfies
+    the conditions everywhere to within ``tol`` times the scale of ``c``.
+    ``max_sweeps`` caps the coordinate-descent sweeps.
+    """
     d = len(cxy)
     w = np.zeros(d)
+    g = np.zeros(d)
     diag = np.diag(cov).copy()
-    for _ in range(max(1, max_sweeps)):
-        largest = 0.0
-        for j in range(d):
-            if diag[j] <= 0.0:
-                continue
-            rho = cxy[j] - cov[j] @ w + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            largest = max(largest, abs(new - w[j]))
-            w[j] = new
-        if largest < tol:
+    usable = [j for j in range(d) if diag[j] > 0.0]
+    eps = tol * max(float(np.abs(cxy).max(initial=0.0)), alpha, 1.0)
+    polish_every = 10
+
+    def sweep() -> None:
+        for j in usable:
+            rho = cxy[j] - g[j] + diag[j] * w[j]
+            new = (rho - alpha if rho > alpha else rho + alpha if rho < -alpha else 0.0) / diag[j]
+            delta = new - w[j]
+            if delta != 0.0:
+                np.add(g, delta * cov[:, j], out=g)
+                w[j] = new
+
+    for sweeps in range(1, max(1, max_sweeps) + 1):
+        sweep()
+        if kkt_violation(w, g - cxy, alpha) <= eps:
             break
+        if sweeps % polish_every == 0:
+            exact = _polish(cov, cxy, w, alpha)
+            if exact is not None and kkt_violation(exact, cov @ exact - cxy, alpha) <= eps:
+                return exact
     return w
 
 
@@ -168,15 +213,28 @@ class GramLinearRegression(Estimator, _GramParams, DefaultParamsReadable, Defaul
 
     def _fit(self, df: DataFrame) -> GramLinearModel:
         summary = gram_summary(df, self.getFeaturesCol(), self.getLabelCol())
-        cov, cxy, mu, ybar = centred(summary)
         alpha = self.getOrDefault(self.alpha)
-        if alpha > 0:
-            w = solve_lasso(cov, cxy, alpha, self.getOrDefault(self.maxIter),
-                            self.getOrDefault(self.tol))
-        else:
-            w = solve_least_squares(cov, cxy)
+        w, b = fit_summary(summary, alpha, self.getOrDefault(self.maxIter),
+                           self.getOrDefault(self.tol))
         return GramLinearModel(featuresCol=self.getFeaturesCol(), labelCol=self.getLabelCol(),
                                predictionCol=self.getPredictionCol(),
-                               weights=[float(v) for v in w], intercept=float(ybar - mu @ w),
+                               weights=[float(v) for v in w], intercept=b,
                                alpha=float(alpha), maxIter=self.getOrDefault(self.maxIter),
                                tol=self.getOrDefault(self.tol))
+
+
+def fit_summary(summary: dict, alpha: float = 0.0, max_sweeps: int = 100_000,
+                tol: float = 1e-13) -> tuple[np.ndarray, float]:
+    """Weights and intercept from a Gram summary (least squares or Lasso)."""
+    cov, cxy, mu, ybar = centred(summary)
+    w = solve_lasso(cov, cxy, alpha, max_sweeps, tol) if alpha > 0 else \
+        solve_least_squares(cov, cxy)
+    return w, float(ybar - mu @ w)
+
+
+def summary_sse(summary: dict, w: np.ndarray, b: float) -> float:
+    """Sum of squared errors of ``b + w.x`` over the rows a summary describes."""
+    fitted_sq = (summary["n"] * b * b + 2.0 * b * float(w @ summary["sx"])
+                 + float(w @ summary["xtx"] @ w))
+    cross = b * summary["sy"] + float(w @ summary["xty"])
+    return max(summary["syy"] - 2.0 * cross + fitted_sq, 0.0)

@@ -23,7 +23,7 @@ from pyspark.storagelevel import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from tractflow.models import evaluation
+from tractflow.models import evaluation, gram
 from tractflow.models.linear import VECTOR_COL
 from tractflow.models.preprocessing import MedianImputerModel, PopulationScalerModel, present
 
@@ -158,6 +158,34 @@ def evaluate(folds: list[FoldData], make_estimator: Callable[[dict, int], object
     return trials
 
 
+def linear_cv(folds: list[FoldData]) -> Callable[[dict], list[float]]:
+    """Fold-RMSE scorer for linear candidates (``alpha``, optional ``max_iter``).
+
+    Each fold's training and held-out rows are summarised once (Gram matrix
+    and moments, one Spark pass each); a candidate is then a local solve on
+    the training summary and an exact SSE from the held-out summary, so the
+    number of passes over the data does not grow with the candidates.
+    """
+    summaries = [(gram.gram_summary(fd.train, VECTOR_COL, "label"),
+                  gram.gram_summary(fd.valid, VECTOR_COL, "label")) for fd in folds]
+
+    def score_candidate(params: dict) -> list[float]:
+        scores = []
+        for fit_part, held in summaries:
+            w, b = gram.fit_summary(fit_part, float(params["alpha"]),
+                                    int(params.get("max_iter", 100_000)))
+            scores.append(math.sqrt(gram.summary_sse(held, w, b) / held["n"]))
+        return scores
+
+    return score_candidate
+
+
+def evaluate_with(score_candidate: Callable[[dict], list[float]],
+                  candidates: list[dict]) -> list[Trial]:
+    """Trials from a scorer that returns the fold scores of one candidate."""
+    return [Trial(dict(p), score_candidate(p)) for p in candidates]
+
+
 def ranked(trials: list[Trial], metric: str = "rmse",
            tie_key: Callable[[dict], object] = lambda p: tuple(sorted(p.items()))) -> list[Trial]:
     """Best first: lowest RMSE or highest R^2; ties broken by ``tie_key``."""
@@ -247,7 +275,7 @@ def _gp_expected_improvement(x_seen: np.ndarray, y_seen: np.ndarray, x_new: np.n
     return (best - mean) * cdf + sd * pdf
 
 
-def bayes_search(folds: list[FoldData], make_estimator: Callable[[dict, int], object],
+def bayes_search(score_candidate: Callable[[dict], list[float]],
                  space: dict[str, tuple], n_iter: int = 50, n_initial: int = 10,
                  metric: str = "rmse", seed: int = 1699, n_candidates: int = 2000) -> list[Trial]:
     """Sequential model-guided search: each trial is a full distributed cross-validation.
@@ -269,5 +297,5 @@ def bayes_search(folds: list[FoldData], make_estimator: Callable[[dict, int], ob
             seen = np.array([_encode(space, t.params) for t in trials])
             ys = np.array([sign * t.mean for t in trials])
             params = pool[int(np.argmax(_gp_expected_improvement(seen, ys, xs)))]
-        trials.extend(evaluate(folds, make_estimator, [params], metric, parallelism=len(folds)))
+        trials.append(Trial(dict(params), score_candidate(params)))
     return trials

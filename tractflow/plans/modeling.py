@@ -57,10 +57,6 @@ class LassoSearch:
     path: str
 
 
-def _lasso(params: dict, _rows: int):
-    return linear_regression(params["alpha"])
-
-
 def lasso_grid_search(p: Prepared, model_path: str, grid=tuple(tuning.LASSO_GRID)) -> LassoSearch:
     """Five-fold search over the penalty grid, refit of the best on all training rows, save.
 
@@ -70,7 +66,8 @@ def lasso_grid_search(p: Prepared, model_path: str, grid=tuple(tuning.LASSO_GRID
     train = p.train()
     folds = tuning.fold_data(train, p.features, LABEL)
     try:
-        trials = tuning.evaluate(folds, _lasso, [{"alpha": float(a)} for a in grid])
+        trials = tuning.evaluate_with(tuning.linear_cv(folds),
+                                      [{"alpha": float(a)} for a in grid])
     finally:
         tuning.release(folds)
     results = tuning.results_frame(train.sparkSession, trials, "rmse",
@@ -268,16 +265,12 @@ LASSO_BAYES_SPACE = {"alpha": ("loguniform", 1e-3, 1e3), "max_iter": ("logint",
 BAYES_TRIALS = 50
 
 
-def _lasso_capped(params: dict, _rows: int):
-    return linear_regression(params["alpha"], max_iter=int(params["max_iter"]))
-
-
 def lasso_bayes_search(p: Prepared, model_path: str, trials: int = BAYES_TRIALS) -> LassoSearch:
     """50 sequential trials of five-fold CV, each proposed from the earlier scores; best saved."""
     train = p.train()
     folds = tuning.fold_data(train, p.features, LABEL)
     try:
-        results = tuning.bayes_search(folds, _lasso_capped, LASSO_BAYES_SPACE, trials)
+        results = tuning.bayes_search(tuning.linear_cv(folds), LASSO_BAYES_SPACE, trials)
     finally:
         tuning.release(folds)
     frame = tuning.results_frame(p.rows.sparkSession, results, "rmse",
