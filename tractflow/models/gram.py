@@ -140,18 +140,20 @@ def solve_lasso(cov: np.ndarray, cxy: np.ndarray, alpha: float, max_sweeps: int
     d = len(cxy)
     w = np.zeros(d)
     g = np.zeros(d)
-    diag = np.diag(cov).copy()
+    diag = [float(v) for v in np.diag(cov)]
+    target = [float(v) for v in cxy]
+    columns = [np.ascontiguousarray(cov[:, j]) for j in range(d)]
     usable = [j for j in range(d) if diag[j] > 0.0]
     eps = tol * max(float(np.abs(cxy).max(initial=0.0)), alpha, 1.0)
     polish_every = 10
 
     def sweep() -> None:
         for j in usable:
-            rho = cxy[j] - g[j] + diag[j] * w[j]
+            wj = w.item(j)
+            rho = target[j] - g.item(j) + diag[j] * wj
             new = (rho - alpha if rho > alpha else rho + alpha if rho < -alpha else 0.0) / diag[j]
-            delta = new - w[j]
-            if delta != 0.0:
-                np.add(g, delta * cov[:, j], out=g)
+            if new != wj:
+                np.add(g, (new - wj) * columns[j], out=g)
                 w[j] = new
 
     for sweeps in range(1, max(1, max_sweeps) + 1):
