@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
+# Rows per partition for mini-batch training: below this, one partition trains plain
+# mini-batch Adam; above it, partitions train locally and are averaged at each sync.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,21 @@ def adam_step(w, g, m, v, t, lr):
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
-    return np.vstack(series.to_numpy()) if len(series) else np.zeros((0, 0))
+    if not len(series):
+        return np.zeros((0, 0))
+    return np.array([np.asarray(v, dtype=float) for v in series], dtype=float)
+
+
+Scaler = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def apply_scaler(x: np.ndarray, scaler: Scaler | None) -> np.ndarray:
+    """Fill missing values (NaN) with medians, then centre and divide by non-zero stds."""
+    if scaler is None:
+        return x
+    medians, means, stds = scaler
+    filled = np.where(np.isnan(x), medians, x)
+    return (filled - means) / np.where(stds > 0, stds, 1.0)
 
 
 def train_full_batch(rows: DataFrame, net: Net, steps: int = 300, lr: float = 0.01,
@@ -139,13 +156,14 @@ def train_full_batch(rows: DataFrame, net: Net, steps: int = 300, lr: float = 0.
     return w
 
 
-def score_rows(rows: DataFrame, net: Net, w: np.ndarray, keep: Sequence[str]) -> DataFrame:
+def score_rows(rows: DataFrame, net: Net, w: np.ndarray, keep: Sequence[str],
+               scaler: Scaler | None = None) -> DataFrame:
     """Add ``prediction`` to each row from its ``features`` array (Arrow batches)."""
     def run(batches):
         for pdf in batches:
             out = pdf[list(keep)].copy()
-            out["prediction"] = (predict(net, w, _matrix(pdf["features"])) if len(pdf)
-                                 else np.zeros(0))
+            out["prediction"] = (predict(net, w, apply_scaler(_matrix(pdf["features"]), scaler))
+                                 if len(pdf) else np.zeros(0))
             yield out
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in rows.select(*keep).schema.fields) + ", prediction double"
@@ -165,17 +183,23 @@ class GridResult:
 
 def train_grid(rows: DataFrame, nets: list[Net], folds: list[int], epochs: int = 200,
                lr: float = 0.001, batch_size: int = 200, epochs_per_sync: int = 10,
-               seed: int = 1699) -> GridResult:
+               seed: int = 1699, scalers: dict[int, Scaler] | None = None) -> GridResult:
     """Mini-batch Adam for every (network, fold) plus each network on all rows (fold -1).
 
     ``rows`` needs ``fold``, ``features`` and ``label``. Loss per batch is
     half the mean squared error plus ``alpha / (2 * batch)`` times the squared
     weights. Validation SSE of network (i, f) is taken on the rows of fold f.
+    With ``scalers``, the raw features of network (i, f) are filled and
+    standardised with the statistics of fold f's training part (``-1``: all
+    rows), so no held-out row influences its own preprocessing.
     """
+    scalers = scalers or {}
     keys = [(i, f) for i in range(len(nets)) for f in list(folds) + [-1]]
     state = {k: (init_weights(nets[k[0]], seed + k[0]), None, None, 0) for k in keys}
     state = {k: (w, np.zeros_like(w), np.zeros_like(w), 0) for k, (w, _, _, _) in state.items()}
-    data = rows.select("fold", "features", "label").persist()
+    data = rows.select("fold", "features", "label")
+    parts = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
+    data = data.coalesce(parts).persist()
     for start in range(0, epochs, epochs_per_sync):
         n_ep = min(epochs_per_sync, epochs - start)
         snapshot = state
@@ -189,7 +213,7 @@ def train_grid(rows: DataFrame, nets: list[Net], folds: list[int], epochs: int =
                 part_seed = TaskContext.get().partitionId()
                 for (i, f), (w, m, v, t) in snapshot.items():
                     mask = fold_all != f
-                    x, y = x_all[mask], y_all[mask]
+                    x, y = apply_scaler(x_all[mask], scalers.get(f)), y_all[mask]
                     if not len(y):
                         continue
                     net = nets[i]
@@ -237,7 +261,7 @@ def train_grid(rows: DataFrame, nets: list[Net], folds: list[int], epochs: int =
                     continue
                 mask = fold == f
                 if mask.any():
-                    err = predict(nets[i], w, x[mask]) - y[mask]
+                    err = predict(nets[i], w, apply_scaler(x[mask], scalers.get(f))) - y[mask]
                     sse[(i, f)] = sse.get((i, f), 0.0) + float(err @ err)
                     cnt[(i, f)] = cnt.get((i, f), 0) + int(mask.sum())
         yield pd.DataFrame({"key": [f"{i}:{f}" for i, f in sse],

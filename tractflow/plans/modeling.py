@@ -10,6 +10,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tractflow.models.linear import (
     coefficients, fit_on_arrays, linear_regression, predict_arrays, preprocessing_pipeline,
     regression_pipeline,
 )
+from tractflow.models.preprocessing import exact_medians, fill_expr, mean_and_std, present
 from tractflow.plans.features import LABEL, model_input
 from tractflow.plans.prepare import Prepared
 from tractflow.plans.split import FOLD_SEED, KEY_COLUMNS, assign_folds
@@ -229,23 +231,43 @@ def mlp_full_batch(p: Prepared) -> DataFrame:
     return evaluation.regression_metrics(scored)
 
 
+def _fold_scalers(train: DataFrame, features: list[str], folds: list[int]) -> dict:
+    """Median, mean and std per feature for each fold's training part and for all rows (-1)."""
+    scalers = {}
+    for f, model in tuning.fold_preprocessing(train, features, "fold", folds).items():
+        imputer, scaler = model.stages[0], model.stages[1]
+        scalers[f] = tuple(np.array([np.nan if v is None else v for v in vals], dtype=float)
+                           for vals in (imputer.getOrDefault(imputer.values),
+                                        scaler.getOrDefault(scaler.values),
+                                        scaler.getOrDefault(scaler.scales)))
+    medians = exact_medians(train, features)
+    stats = mean_and_std(train, [fill_expr(c, m) for c, m in zip(features, medians)])
+    scalers[-1] = tuple(np.array([np.nan if v is None else v for v in vals], dtype=float)
+                        for vals in (medians, [m for m, _ in stats], [s for _, s in stats]))
+    return scalers
+
+
 def mlp_grid_search(p: Prepared, folds: int = 5) -> DataFrame:
     """Five-fold grid search of mini-batch networks; one row per candidate, best ranked 1.
 
-    Also reports, for each candidate, the test RMSE of its network trained on
-    all training rows, so the chosen candidate's held-out score is visible.
+    Imputation and scaling are refitted for every fold (and on all training
+    rows for the refit networks). Also reports, for each candidate, the test
+    RMSE of its network trained on all training rows.
     """
-    rows = model_input(p.rows, p.features, KEY_COLUMNS + ["fold"])
-    train = rows.where(F.col("split") == "train")
+    raw = p.rows.select(*KEY_COLUMNS, "split", "fold", F.col(LABEL).cast("double").alias("label"),
+                        F.array(*[present(c) for c in p.features]).alias("features"))
+    train = raw.where(F.col("split") == "train")
+    fold_ids = list(range(folds))
+    scalers = _fold_scalers(p.train(), p.features, fold_ids)
     nets = [neural.Net((len(p.features),) + h + (1,), act, alpha)
             for h in MLP_HIDDEN for act in MLP_ACTIVATIONS for alpha in MLP_ALPHAS]
-    result = neural.train_grid(train, nets, list(range(folds)))
-    test = rows.where(F.col("split") == "test").persist()
+    result = neural.train_grid(train, nets, fold_ids, scalers=scalers)
+    test = raw.where(F.col("split") == "test").persist()
     out = []
     for i, net in enumerate(nets):
         scores = [math.sqrt(result.sse[(i, f)] / result.rows[(i, f)])
-                  for f in range(folds) if result.rows.get((i, f))]
-        scored = neural.score_rows(test, net, result.weights[(i, -1)], ["label"])
+                  for f in fold_ids if result.rows.get((i, f))]
+        scored = neural.score_rows(test, net, result.weights[(i, -1)], ["label"], scalers[-1])
         out.append(tuning.Trial({"hidden": ",".join(str(h) for h in net.sizes[1:-1]),
                                  "activation": net.activation, "alpha": net.alpha}, scores))
         out[-1].test_rmse = evaluation.rmse(scored)
