@@ -40,8 +40,10 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and written intermediate tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or the
-    SparkContext's checkpoint directory). Only when none is set, as in local
-    runs and tests, a fresh temporary folder is created and registered.
+    SparkContext's checkpoint directory). Only when none is set and the
+    session runs in local mode, as in tests, a fresh temporary folder is
+    created and registered; on a cluster a machine-local folder would not be
+    visible to the executors, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tractflow-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
