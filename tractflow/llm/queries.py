@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractflow.llm import packing, sharding, token_counts, token_files, word_table
+from tractflow.llm import packing, quality, sharding, token_counts, token_files, toxicity, word_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -16,6 +16,10 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/labels.parquet")
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -25,6 +29,16 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_documents(_documents(spark, root), sharding.even_tree(16))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_documents(spark, root), _labels(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    return quality.score_documents(_documents(spark, root), _labels(spark, root))
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """All documents written as compressed token blocks and read back."""
     path = token_files.new_folder(spark)
