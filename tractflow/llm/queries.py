@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractflow.llm import packing, quality, sharding, token_counts, token_files, toxicity, word_table
+from tractflow.llm import ngram_join, packing, quality, sharding, token_counts, token_files, toxicity, word_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -24,6 +24,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose three-word shingles overlap by 90 percent or more."""
+    return ngram_join.link_documents(_documents(spark, root), width=3, percent=90)
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 shards of two regions with two racks each."""
     return sharding.shard_documents(_documents(spark, root), sharding.even_tree(16))
