@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         state = now
+
+
+def spread_labels(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix the first row that it is connected with."""
+    first = np.arange(len(links))
+    while True:  # each row takes the smallest label around it, then that label's own
+        new = np.array([min(k, first[x].min()) if x.any() else k for k, x in zip(first.tolist(), links)], np.int64)
+        new = new[new] if len(new) else new
+        if (new == first).all():
+            return first
+        first = new

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.llm.components import connected_components
+from tractflow.llm.components import connected_components, spread_labels
 from tractflow.llm.shingles import mixed, shingle_sets
 from tractflow.llm.storage import stored
 
@@ -103,14 +103,7 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         rest = rest - np.bincount(row[a:b], minlength=len(sets))
         alive = np.flatnonzero((overlap + (tile.sum(axis=1) + rest)[:, None] >= needed).sum(axis=1) > 1)
         overlap[np.ix_(alive, alive)] += tile[alive] @ tile[alive].T
-    links = overlap >= needed
-    first = np.arange(len(sets))
-    while True:  # each row takes the smallest label around it
-        new = np.array([first[x].min() if x.any() else first[k] for k, x in enumerate(links)])
-        new = np.minimum(new, first)[np.minimum(new, first)]
-        if (new == first).all():
-            return first
-        first = new
+    return spread_labels(overlap >= needed)
 
 
 def _tiles(rows: DataFrame, percent: int) -> DataFrame:
@@ -131,14 +124,8 @@ def _tiles(rows: DataFrame, percent: int) -> DataFrame:
             .select("group", "doc_id", "text_key", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (smallest
-    ``doc_id`` reachable by links) for every row. Null, empty and blank texts have an
-    empty set and are linked with nothing. Rows that repeat an id are
-    documents of their own. Other columns are ignored.
-    """
+def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``set`` of every row; linked rows share a ``set``, null if they have no words."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +176,34 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .groupBy("group", "left", "right").applyInArrow(multiply, "a long, b long"))
     merged = connected_components(links)
 
-    rows = signed.select("doc_id", "n_shingles", "node").join(merged, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("set"))
+    return signed.drop("keys").join(merged, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("set"))
+
+
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (smallest
+    ``doc_id`` reachable by links) for every row. Null, empty and blank texts have an
+    empty set and are linked with nothing. Rows that repeat an id are
+    documents of their own. Other columns are ignored.
+    """
+    rows = _linked(docs, width, percent)
     lowest = rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("lowest"))
     return rows.join(lowest, "set", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, without those linked to a row with a smaller ``doc_id``.
+
+    A row without an id stays only if its group has no other. Texts without words all stay, but of
+    rows with the same id and text only one does.
+    """
+    rows = stored(_linked(docs, width, percent), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = (rows.where("set is not null").groupBy("set").agg(first).select("first.doc_id", "first.text_key")
+            .unionByName(rows.where("set is null").select("doc_id", "text_key").distinct())
+            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+    return (docs.withColumn("_text", F.xxhash64("text"))
+            .join(kept, (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))

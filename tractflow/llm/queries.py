@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractflow.llm import ngram_join, packing, quality, sharding, token_counts, token_files, toxicity, word_table
+from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, sharding, token_counts,
+                           token_files, toxicity, word_table)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -16,6 +17,10 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/embeddings.parquet")
+
+
 def _labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/labels.parquet")
 
@@ -44,6 +49,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_documents(_documents(spark, root), _labels(spark, root))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every row whose id is divisible by 20."""
+    return pivot_search.nearest(_embeddings(spark, root), every=20, k=20)
+
+
+def near_equal_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more."""
+    return projection_trees.near_duplicates(_embeddings(spark, root), threshold=0.98)
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """All documents written as compressed token blocks and read back."""
     path = token_files.new_folder(spark)
