@@ -1,15 +1,14 @@
 """Documents whose word n-gram sets are nearly equal, by a blocked sparse matrix product.
 
 Overlaps of n-gram sets are the product of the document by n-gram incidence
-matrix with its transpose. Sizes alone rule out most of it:
+matrix with its transpose. Set sizes alone rule out most of it:
 
-* Sets of sizes a and b that reach a Jaccard similarity t differ in at most
-  (1 - t) / (1 + t) * (a + b) n-grams. With the columns dealt into one block
-  more than that, such documents agree in a whole block. Only rows that share a
-  block's content enter the product.
-* Rows connected in this way are multiplied together, column block by column
-  block. Pairs whose count so far plus what is left can't reach the overlap
-  that their sizes require are discarded.
+* Two sets that reach the similarity share an n-gram among the first few of
+  each, in any common order; how few follows from the size. The order puts rare
+  n-grams first, so passages that many documents share seldom count.
+* Rows connected in this way are multiplied, a block of columns at a time.
+  Pairs whose count so far plus what is left can't reach the overlap that their
+  sizes require are discarded.
 
 Equal sets are one row of the matrix. Large connected groups are cut into
 tiles of rows, and only tiles of similar set sizes meet. A tile returns each
@@ -30,53 +29,45 @@ from tractflow.llm.components import connected_components, spread_labels
 from tractflow.llm.shingles import mixed, shingle_sets
 from tractflow.llm.storage import stored
 
-#: Ratio between the largest set sizes of neighbouring size levels.
-LEVEL_RATIO = 1.25
+#: Counters that n-grams share by hash. They only order n-grams, so sharing costs speed, not links.
+COUNTERS = 1 << 22
+_PARTS = 64
 TILE_ROWS = 1024
 TILE_NGRAMS = 2_000_000
 COLUMNS_AT_ONCE = 4096
 
 
-def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Largest set size of each level, and its number of column blocks."""
-    tops = [1]
-    while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * LEVEL_RATIO)))
-    tops = np.array(tops, np.int64)
-    return tops, 2 * tops * (100 - percent) // (100 + percent) + 1
+def count_ngrams(docs: DataFrame, width: int) -> np.ndarray:
+    """How common the n-grams of each counter are over all documents, as steps of a doubling by fourths."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, sets in shingle_sets(batch.column("text"), width):
+                counts += np.bincount(np.concatenate(sets).view(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
+        if counts.any():
+            parts = [x.tobytes() for x in np.split(np.minimum(counts, 65535).astype("<u2"), _PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-def block_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """For each set, a key for its content in each column block.
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in part.column("counts"))
+        steps = np.minimum(255, 4 * np.log2(1 + total)).astype(np.uint8)
+        return pa.table({"part": part.column("part")[:1], "counts": pa.array([steps.tobytes()], pa.binary())})
 
-    Sets that reach ``percent`` of similarity share a key. A set signs at the level
-    of its size, and at the next if a similar set could stand there.
-    """
-    sizes = np.array([len(s) for s in sets], np.int64)
-    keys: list[list[np.ndarray]] = [[] for _ in sets]
-    tops, blocks = size_levels(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
-    level = np.searchsorted(tops, sizes)
-    for up in (0, 1):
-        there = np.minimum(level + up, len(tops) - 1)
-        signs = np.flatnonzero((sizes > 0) & ((up == 0) | (sizes * 100 // percent > tops[level])))
-        if not len(signs):
-            continue
-        flat, of = np.concatenate([sets[k] for k in signs]), np.repeat(np.arange(len(signs)), sizes[signs])
-        count = blocks[there[signs]]
-        block = ((flat >> np.uint64(32)) * count[of].astype(np.uint64)) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (block[1:] != block[:-1])])
-        content = np.add.reduceat(mixed(flat), starts)
-        tag = block[starts] * np.uint64(0x9E3779B97F4A7C15) + there[signs][of[starts]].astype(np.uint64)
-        found, ends = mixed(content ^ mixed(tag)), np.searchsorted(of[starts], np.arange(len(signs) + 1))
-        # Blocks in which similar sets surely agree; if all of these might be empty, empty blocks sign too.
-        least = count - (sizes[signs] + sizes[signs] * 100 // percent) * (100 - percent) // (100 + percent)
-        empty = count - np.diff(ends)
-        for n, k in enumerate(signs.tolist()):
-            keys[k].append(found[ends[n] : ends[n + 1]])
-            if empty[n] >= max(1, least[n]):
-                missing = np.setdiff1d(np.arange(count[n], dtype=np.uint64), block[starts[ends[n] : ends[n + 1]]])
-                keys[k].append(mixed(mixed(missing * np.uint64(0x9E3779B97F4A7C15) + np.uint64(there[k]))))
-    return [np.concatenate(k) if k else np.zeros(0, np.uint64) for k in keys]
+    kind, steps = "part int, counts binary", np.zeros((_PARTS, COUNTERS // _PARTS), np.uint8)
+    for part, found in docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
+        steps[part] = np.frombuffer(found, np.uint8)
+    return steps.ravel()
+
+
+def first_ngrams(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, one of which it shares with every set of ``percent`` similarity."""
+    if not len(ngrams):
+        return ngrams
+    step = common[ngrams.view(np.int64) & (COUNTERS - 1)].astype(np.uint64)
+    ordered = (step << np.uint64(56)) | (ngrams >> np.uint64(8))
+    count = len(ngrams) - -(-len(ngrams) * percent // 100) + 1
+    return np.partition(ordered, count - 1)[:count]
 
 
 def set_rows(sets: list[np.ndarray]) -> list[int | None]:
@@ -86,24 +77,35 @@ def set_rows(sets: list[np.ndarray]) -> list[int | None]:
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the place of the first set that it is linked with, directly or through others."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    columns, column, used = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), sizes), used > 1  # other columns never overlap
-    place = np.cumsum(shared) - 1
-    row, column = row[shared[column]], place[column[shared[column]]]
+    sizes, first = np.array([len(s) for s in sets], np.int64), np.arange(len(sets))
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    row, alive = np.repeat(first, sizes), first
+    needed = -(-(sizes[:, None] + sizes) * percent // (100 + percent))
+    np.fill_diagonal(needed, np.iinfo(np.int64).max)
+    while True:  # columns of a single row never count; rows that can't reach any bound go
+        shared = np.bincount(column)[column] > 1
+        row, column = row[shared], column[shared]
+        rest = np.bincount(row, minlength=len(sets))[alive]
+        able = (np.minimum(rest[:, None], rest) >= needed[np.ix_(alive, alive)]).any(axis=1)
+        if able.all():
+            break
+        alive = alive[able]
+        stays = np.isin(row, alive)
+        row, column = row[stays], column[stays]
+    if not len(alive):
+        return first
     order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = sizes[:, None] + sizes[None, :]
-    needed = -(-total * percent // (100 + percent))
-    overlap, rest = np.zeros(total.shape, np.float32), np.bincount(row, minlength=len(sets))
-    for start in range(0, int(shared.sum()), COLUMNS_AT_ONCE):
+    row, column = np.searchsorted(alive, row[order]), np.cumsum(np.diff(column[order], prepend=column[order[0]]) > 0)
+    needed, overlap = needed[np.ix_(alive, alive)], np.zeros((len(alive), len(alive)), np.float32)
+    for start in range(0, int(column[-1]) + 1, COLUMNS_AT_ONCE):
         a, b = np.searchsorted(column, (start, start + COLUMNS_AT_ONCE))
-        tile = np.zeros((len(sets), COLUMNS_AT_ONCE if b - a > COLUMNS_AT_ONCE else int(column[b - 1]) - start + 1), np.float32)
-        tile[row[a:b], column[a:b] - start] = 1
-        rest = rest - np.bincount(row[a:b], minlength=len(sets))
-        alive = np.flatnonzero((overlap + (tile.sum(axis=1) + rest)[:, None] >= needed).sum(axis=1) > 1)
-        overlap[np.ix_(alive, alive)] += tile[alive] @ tile[alive].T
-    return spread_labels(overlap >= needed)
+        open_rows = np.flatnonzero((overlap + np.minimum(rest[:, None], rest) >= needed).any(axis=1))
+        block = np.zeros((len(alive), int(column[b - 1]) - start + 1), np.float32)
+        block[row[a:b], column[a:b] - start] = 1
+        overlap[np.ix_(open_rows, open_rows)] += block[open_rows] @ block[open_rows].T
+        rest = rest - np.bincount(row[a:b], minlength=len(alive))
+    first[alive] = alive[spread_labels(overlap >= needed)]
+    return first
 
 
 def _tiles(rows: DataFrame, percent: int) -> DataFrame:
@@ -127,11 +129,12 @@ def _tiles(rows: DataFrame, percent: int) -> DataFrame:
 def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``set`` of every row; linked rows share a ``set``, null if they have no words."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    common = count_ngrams(docs, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), width):
-                keys = [k.view(np.int64) for k in block_keys(sets, percent)]
+                keys = [first_ngrams(s, common, percent).view(np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(first, len(sets)) for c in ("doc_id", "text_key")),
@@ -141,7 +144,7 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     signed = stored(docs.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, node long, keys array<long>"), "ngrams")
 
-    # Rows that share a block's content, each tied to the smallest of them.
+    # Rows that share one of their first n-grams, each tied to the smallest of them.
     keyed = signed.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     ties = keyed.join(shared.select("key", "low"), "key").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))

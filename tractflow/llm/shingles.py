@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from tractflow.llm.encoding import slices, split_words
 
+#: Bytes of text whose sets are held at once; the sets take several times as much.
+SLICE_BYTES = 6 << 20
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                  0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -29,7 +31,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.nda
     fewer words has its whole sequence as the one shingle; without words, or
     null, it has none.
     """
-    for first, some in slices(texts):
+    for first, some in slices(texts, SLICE_BYTES):
         words, offsets = split_words(pc.ascii_lower(some))
         distinct = words.dictionary.to_pylist()
         hashes = pd.util.hash_array(np.array(distinct, object), categorize=False) if distinct else np.zeros(0, np.uint64)
