@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tractflow import jobs
@@ -14,6 +15,18 @@ from tractflow.streaming import counts as streaming
 from tests.conftest import assert_same, duck_for
 
 
+BOROUGH_COUNTS = ("borough string, relative_data_year int, complaint_type string, "
+                  "annual_complaint_counts long")
+
+
+def test_stream_reads_a_folder_of_part_files_and_fails_without_files(spark, odd, tmp_path):
+    read_source(spark, odd, "evictions").repartition(3).write.parquet(f"{tmp_path}/evictions.parquet")
+    got = jobs.evictions_by_borough_year_stream(spark, str(tmp_path))
+    assert _rows(got) == _rows(aggregates.evictions_by_borough_year(read_source(spark, odd, "evictions")))
+    with pytest.raises(Exception):
+        jobs.complaints_by_borough_year_type_stream(spark, str(tmp_path))
+
+
 def test_stream_queries_equal_batch_sql(spark, odd):
     con = duck_for(odd)
     assert_same(jobs.complaints_by_borough_year_type_stream(spark, odd), con,
@@ -45,7 +58,7 @@ def test_stopped_stream_resumes_without_loss_or_double_counting(spark, odd):
         stream = streaming.read_stream(spark, source, SOURCES["crime"], files_per_batch=1)
         counts = aggregates.complaints_by_borough_year_type(stream)
         streaming.run_counts(counts, f"{work}/counts", f"{work}/checkpoint")
-        return spark.read.parquet(f"{work}/counts")
+        return streaming.current_counts(spark, f"{work}/counts", BOROUGH_COUNTS)
 
     arrive(0)
     first = run()
@@ -77,7 +90,8 @@ def test_tract_stream_resumes_across_arriving_files(spark, odd):
         stream = streaming.read_stream(spark, source, SOURCES["crime"])
         counts = streaming.tract_label_counts(stream, blocks)
         streaming.run_counts(counts, f"{work}/counts", f"{work}/checkpoint")
-        return spark.read.parquet(f"{work}/counts")
+        return streaming.current_counts(
+            spark, f"{work}/counts", "census_tract string, year string, annual_complaints_x_census_tract long")
 
     for half in range(2):
         (halves.where(F.col("_half") == half).drop("_half").coalesce(1)

@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text decimal number: optional sign, digits with an optional fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Whole-text integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # US dates: one- or two-digit month and day, four-digit year.
 US_DATE_FORMAT = "M/d/yyyy"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:
@@ -44,7 +45,8 @@ def parse_integer(c) -> Column:
 
 def parse_us_date(c) -> Column:
     """Date from month/day/four-digit-year text; impossible dates become NULL."""
-    return F.try_to_date(_col(c), US_DATE_FORMAT)
+    c = _col(c)
+    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, US_DATE_FORMAT))
 
 
 def area_key(c) -> Column:

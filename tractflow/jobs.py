@@ -8,8 +8,6 @@ or models put them under the session's work folder (see
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tractflow.models import evaluation
 from tractflow.plans import (
     aggregates, base_table, features, modeling, prepare, quality, setup, split, tracts, wide,
 )
-from tractflow.session import output_path
+from tractflow.session import output_path, source_id
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import read_source
 from tractflow.streaming import counts as streaming
@@ -202,8 +200,8 @@ def raw_table_setup(spark: SparkSession, root: str) -> DataFrame:
 def crime_sampled_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """2% keyed complaint sample written partitioned by category and borough, read back."""
     crime, = _src(spark, root, "crime")
-    return setup.crime_sampled_partitioned(spark, crime, "crime_sample",
-                                           output_path(spark, "crime_sample"))
+    return setup.crime_sampled_partitioned(spark, crime, f"crime_sample_{source_id(root)}",
+                                           output_path(spark, "crime_sample", root))
 
 
 def crime_partition_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -214,8 +212,8 @@ def crime_partition_listing(spark: SparkSession, root: str) -> DataFrame:
 def crime_partitioned_full(spark: SparkSession, root: str) -> DataFrame:
     """Every complaint written partitioned by category and borough, read back."""
     crime, = _src(spark, root, "crime")
-    return setup.write_crime_partitioned(spark, crime, "crime_partitioned",
-                                         output_path(spark, "crime_partitioned"))
+    return setup.write_crime_partitioned(spark, crime, f"crime_partitioned_{source_id(root)}",
+                                         output_path(spark, "crime_partitioned", root))
 
 
 def crime_probe_ci(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +236,7 @@ def dated_evictions(spark: SparkSession, root: str) -> DataFrame:
 def abt_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """The base table one-hot encoded, written as headed CSV and read back."""
     encoded = features.one_hot(abt_panel(spark, root))
-    return features.save_encoded_csv(spark, encoded, output_path(spark, "abt_one_hot_csv"))
+    return features.save_encoded_csv(spark, encoded, output_path(spark, "abt_one_hot_csv", root))
 
 
 def _key_split_columns(df: DataFrame) -> DataFrame:
@@ -248,7 +246,7 @@ def _key_split_columns(df: DataFrame) -> DataFrame:
 def abt_stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """80/20 split with exact borough quotas, saved partitioned by side and reloaded."""
     rows = _key_split_columns(split.stratified_split(abt_panel_keyed(spark, root)))
-    path = output_path(spark, "abt_split")
+    path = output_path(spark, "abt_split", root)
     split.save_split(rows, path)
     return split.load_split(spark, path, rows.columns)
 
@@ -322,22 +320,27 @@ def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lasso_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold Lasso penalty search; the best is refitted, saved and reloaded."""
+    """Five-fold Lasso penalty search; the best is refitted, and saved beside its train and test scores."""
     p = _prepared(spark, root)
-    return modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grid")).results
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grid", root))
+    scores = modeling.split_scores(search.model, p, search.alpha)
+    scores.write.mode("overwrite").parquet(output_path(spark, "models/lasso_grid_scores", root))
+    return search.results
 
 
 def child_poverty_lasso_model(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables to a tuned, saved and reloaded Lasso; train and test scores."""
     p = _prepared(spark, root)
-    search = modeling.lasso_grid_search(p, output_path(spark, "models/child_poverty_lasso"))
+    split.save_split(p.rows.select(*split.KEY_COLUMNS, "split"),
+                     output_path(spark, "models/child_poverty_lasso_split", root))
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/child_poverty_lasso", root))
     return modeling.split_scores(search.model, p, search.alpha)
 
 
 def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The tuned Lasso scored on a tract-grouped split (no tract on both sides)."""
     p = _prepared(spark, root, grouped=True)
-    search = modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grouped"))
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/lasso_grouped", root))
     return modeling.split_scores(search.model, p, search.alpha)
 
 
@@ -345,15 +348,14 @@ def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream(spark: SparkSession, root: str, name: str, counts: DataFrame,
             schema: str) -> DataFrame:
-    # Offsets and state belong to one source folder, so each folder keeps its own.
-    source_id = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    base = output_path(spark, f"streams/{name}-{source_id}")
+    base = output_path(spark, f"streams/{name}", root)
     streaming.run_counts(counts, f"{base}/counts", f"{base}/checkpoint")
     return streaming.current_counts(spark, f"{base}/counts", schema)
 
 
 def _source_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
-    return streaming.read_stream(spark, root, SOURCES[source], file_glob=f"{source}.parquet")
+    # A pattern may match a single file as well as a folder of part files.
+    return streaming.read_stream(spark, f"{root}/[{source[0]}]{source[1:]}.parquet", SOURCES[source])
 
 
 def complaints_by_borough_year_type_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -422,4 +424,4 @@ def mlp_grid_search(spark: SparkSession, root: str) -> DataFrame:
 def lasso_bayes_search(spark: SparkSession, root: str) -> DataFrame:
     """Lasso penalty and iteration cap tuned by 50 model-guided five-fold trials; best saved."""
     p = _prepared(spark, root)
-    return modeling.lasso_bayes_search(p, output_path(spark, "models/lasso_bayes")).results
+    return modeling.lasso_bayes_search(p, output_path(spark, "models/lasso_bayes", root)).results

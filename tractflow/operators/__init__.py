@@ -2,7 +2,6 @@
 
 from tractflow.operators.relational import (
     bounded_broadcast, count_by, drop_sentinels, enrich, filter_ci, filter_years, join_all,
-    null_safe_key,
     pivot_sum, preview, sum_by, top_k,
 )
 from tractflow.operators.sampling import keyed_sample
@@ -12,6 +11,6 @@ from tractflow.operators.spatial import (
 
 __all__ = [
     "bounded_broadcast", "bounding_boxes", "count_by", "count_in_boxes", "count_points",
-    "drop_sentinels", "enrich", "filter_ci", "filter_years", "join_all", "keyed_sample", "null_safe_key",
+    "drop_sentinels", "enrich", "filter_ci", "filter_years", "join_all", "keyed_sample",
     "pivot_sum", "point_in_box_join", "preview", "sum_by", "top_k",
 ]

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractflow.functions.parsing import parse_number
+from tractflow.session import cut_lineage
 
 # Default row bound for broadcasting a derived table; above it joins shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
+# Room counted for a text value.
+TEXT_BYTES = 40
 
 
 def filter_ci(df: DataFrame, **equals: str) -> DataFrame:
@@ -107,18 +111,15 @@ def enrich(spine: DataFrame, parts: Sequence[tuple[DataFrame, str | Sequence[str
     return out
 
 
-def null_safe_key(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Predicate that all ``cols`` are non-NULL, for keys that must never match on NULL."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """Mark ``df`` for broadcast only after checking its row count.
+    """Mark ``df`` for broadcast only after checking its size; also returns its row count.
 
-    The frame is persisted and counted (it is expected to be a small derived
-    table, so the count is cheap and the later join reuses the cached rows).
-    Above ``max_rows`` it is returned unmarked and the join shuffles instead.
+    The frame is expected to be a small derived table. It is written to the
+    shared checkpoint folder once, then counted and joined from there, so nothing stays
+    cached and each call sees the sources as they are. Above ``max_rows`` rows or
+    ``BROADCAST_MAX_BYTES`` it is returned unmarked and the join shuffles.
     """
-    df = df.persist()
+    df = cut_lineage(df)
     n = df.count()
-    return (F.broadcast(df) if n <= max_rows else df), n
+    width = sum(TEXT_BYTES if f.dataType.simpleString() == "string" else 8 for f in df.schema.fields)
+    return (F.broadcast(df) if n <= max_rows and n * width <= BROADCAST_MAX_BYTES else df), n

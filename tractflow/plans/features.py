@@ -46,6 +46,7 @@ class OneHotEncoding:
 
         With ``strict``, a non-NULL value that was not seen when learning the
         categories fails the job instead of silently encoding as all zeros.
+        A missing value has 0.0 in every indicator.
         """
         indicators = []
         for c, vals in self.categories.items():
@@ -55,7 +56,7 @@ class OneHotEncoding:
                 col = F.when(unseen, F.raise_error(F.concat(
                     F.lit(f"unseen category in {c}: "), F.col(c).cast("string")))).otherwise(col)
             for v in vals:
-                indicators.append((col == F.lit(v)).cast("double")
+                indicators.append(F.coalesce((col == F.lit(v)).cast("double"), F.lit(0.0))
                                   .alias(f"{c}_{value_token(v)}"))
         rest = [F.col(f"`{c}`") for c in df.columns
                 if c not in self.categories and c not in keep]

@@ -99,14 +99,16 @@ def grouped_split(df: DataFrame, group: str = "census_tract",
     group text) are 'test'. The group table is one row per tract, so it is
     broadcast back to the rows after a size check.
     """
-    groups = df.select(group).distinct().withColumn("_all", F.lit(1))
+    # Rows without a group are one group and share a side.
+    key = F.coalesce(F.col(group).cast("string"), F.lit("\u0000"))
+    groups = df.select(key.alias("_group")).distinct().withColumn("_all", F.lit(1))
     counts = groups.groupBy("_all").agg(F.count(F.lit(1)).alias("n_s"))
     quotas = stratum_quotas(counts, "_all", test_fraction)
-    flagged = first_by_hash(groups, "_all", F.col(group).cast("string"), seed, quotas)
-    sides = flagged.select(group, F.when(F.col("_selected"), "test").otherwise("train")
+    flagged = first_by_hash(groups, "_all", F.col("_group"), seed, quotas)
+    sides = flagged.select("_group", F.when(F.col("_selected"), "test").otherwise("train")
                            .alias("split"))
     sides, _ = bounded_broadcast(sides)
-    return df.join(sides, group, "left")
+    return df.join(sides, key == F.col("_group"), "left").drop("_group")
 
 
 def assign_folds(df: DataFrame, k: int = 5, key: Column | None = None,

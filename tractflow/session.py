@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,9 +60,19 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the work folder."""
-    return f"{work_dir(spark)}/tables/{name}"
+def source_id(root: str) -> str:
+    """Short name of a source folder, for what is kept separately for each."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, name: str, root: str) -> str:
+    """Location of an output made from the sources in ``root``.
+
+    It lies in the configured checkpoint folder itself, not in the session's own part of
+    it, so that a later session finds saved models and stream state again.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or work_dir(spark)).rstrip('/')}/tables/{source_id(root)}/{name}"
 
 
 def cut_lineage(df):

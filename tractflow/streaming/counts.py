@@ -7,7 +7,8 @@ is bounded by boroughs x years x categories, or tracts x labels, however
 many records arrive). No watermark is set, so no late record is ever
 dropped: a complaint reported years after it happened still counts.
 
-Each micro-batch rewrites the current counts to a Parquet table. The sink
+Each micro-batch writes the current counts to a folder of its own, so readers
+always find a complete table. The sink
 is idempotent per batch, and source offsets and state are checkpointed, so
 a stopped job resumes where it left off without losing or double counting
 records.
@@ -37,14 +38,14 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType,
 
 def run_counts(counts: DataFrame, table_path: str, checkpoint: str,
                until_caught_up: bool = True):
-    """Run a streaming aggregate, rewriting the full current counts to ``table_path``.
+    """Run a streaming aggregate, writing the full current counts under ``table_path``.
 
     With ``until_caught_up`` the query processes everything available and
     stops (``availableNow``); otherwise it keeps running and the handle is
     returned.
     """
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -56,13 +57,10 @@ def run_counts(counts: DataFrame, table_path: str, checkpoint: str,
 
 
 def current_counts(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The counts table as last published (empty before the first batch)."""
-    try:
-        return spark.read.parquet(table_path)
-    except Exception as missing:  # nothing published yet
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return spark.createDataFrame([], schema)
-        raise
+    """The counts of the last published batch; fails if no record file was ever found."""
+    batches = spark.read.schema(f"{schema}, batch long").parquet(table_path)
+    last = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def complaint_label_rows(crime: DataFrame, first_year: int = LABEL_FIRST_YEAR) -> DataFrame:
