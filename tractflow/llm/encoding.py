@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 #: Distinct words that a worker remembers (about 200 bytes each).
 REMEMBERED = 600_000
 #: Bytes of text that are split at once.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 #: A run of Latin letters, then ASCII signs: two words for the tokenizer, whatever the letters' case.
 _LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 

@@ -32,6 +32,8 @@ from tractflow.llm.storage import stored
 #: Counters that n-grams share by hash. They only order n-grams, so sharing costs speed, not links.
 COUNTERS = 1 << 22
 _PARTS = 64
+#: Between the sizes of neighbouring levels, or more if similar sets may differ more.
+LEVEL_RATIO = 1.5
 TILE_ROWS = 1024
 TILE_NGRAMS = 2_000_000
 COLUMNS_AT_ONCE = 4096
@@ -61,13 +63,21 @@ def count_ngrams(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def first_ngrams(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest n-grams of a set, one of which it shares with every set of ``percent`` similarity."""
-    if not len(ngrams):
+    """Keys of the rarest n-grams of a set, one of which it shares with every set of ``percent`` similarity.
+
+    A key also holds a level of sizes, so that sets of very different sizes share
+    none. A set that could have a partner on the next level signs there too.
+    """
+    size = len(ngrams)
+    if not size:
         return ngrams
     step = common[ngrams.view(np.int64) & (COUNTERS - 1)].astype(np.uint64)
     ordered = (step << np.uint64(56)) | (ngrams >> np.uint64(8))
-    count = len(ngrams) - -(-len(ngrams) * percent // 100) + 1
-    return np.partition(ordered, count - 1)[:count]
+    count = size - -(-size * percent // 100) + 1
+    rarest = np.partition(ordered, count - 1)[:count]
+    ratio = max(LEVEL_RATIO, 101 / percent)
+    levels = {int(math.log(x) / math.log(ratio)) for x in (size, size * 100 // percent)}
+    return np.concatenate([mixed(rarest + mixed(np.array([x], np.uint64))) for x in levels])
 
 
 def set_rows(sets: list[np.ndarray]) -> list[int | None]:

@@ -73,7 +73,9 @@ def _encode_shelf(tokenizer: str, table: pa.Table) -> pa.Table:
     """Encode the distinct words of a shelf once and answer every block that asked."""
     asked = [bytes(x.as_buffer()).decode().split("\n") for x in table.column("data")]
     distinct = list({w: None for words in asked for w in words})
-    known = dict(zip(distinct, encoder(tokenizer).words(distinct)))
+    tool = encoder(tokenizer)
+    known = dict(zip(distinct, tool.words(distinct)))
+    tool.known = {"": b""}  # no other shelf has these words
     found = [[known[w] for w in words] for words in asked]
     return pa.table([table.column("block"), table.column("shelf"), table.column("doc_id"),
                      pa.array([b"".join(x) for x in found], pa.binary()),
