@@ -160,7 +160,7 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ties = keyed.join(shared.select("key", "low"), "key").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(ties).select("node", F.col("component").alias("group"))
 
-    # One document stands for each set; its n-grams go to the tiles of its group.
+    # One document stands for each set; its text goes to the tiles of its group.
     chosen = (signed.where("node is not null").groupBy("node", "n_shingles")
               .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).join(groups, "node")
               .select("node", "n_shingles", "group", "row.*"))
@@ -170,22 +170,14 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = (docs.join(wanted, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
              .select("text", "tiles"))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, sets in shingle_sets(batch.column("text"), width):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("tiles").slice(first, len(sets)), pa.array(set_rows(sets), pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["tiles", "node", "ngrams"])
-
     def multiply(tile: pa.Table) -> pa.Table:
-        nodes, place = np.unique(tile.column("node").to_numpy(), return_index=True)
-        found = tile.column("ngrams")
-        linked = linked_rows([np.frombuffer(found[k].as_py(), np.uint64) for k in place.tolist()], percent)
+        sets = [x for texts in tile.column("text").chunks for _, some in shingle_sets(texts, width) for x in some]
+        nodes, place = np.unique(np.array(set_rows(sets), np.int64), return_index=True)
+        linked = linked_rows([sets[k] for k in place.tolist()], percent)
         return pa.table({"a": nodes, "b": nodes[linked]})
 
-    kind = "array<struct<group:long,left:long,right:long>>"
-    links = (texts.mapInArrow(sets_of, f"tiles {kind}, node long, ngrams binary")
-             .select(F.explode("tiles").alias("tile"), "node", "ngrams").select("tile.*", "node", "ngrams")
+    # Texts travel instead of n-grams: they take a fraction of the space.
+    links = (texts.select("text", F.explode("tiles").alias("tile")).select("tile.*", "text")
              .groupBy("group", "left", "right").applyInArrow(multiply, "a long, b long"))
     merged = connected_components(links)
 
