@@ -7,8 +7,10 @@ aggregate over Spark and only parameters and fold scores reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -110,9 +112,15 @@ SEARCH_SEED = 42
 
 @dataclass
 class TreeSearch:
+    """Scores of all settings, the best of them, and its model on all training rows, fitted when first used."""
+
     results: DataFrame
     best: dict
-    model: PipelineModel
+    refit: Callable[[], PipelineModel]
+
+    @cached_property
+    def model(self) -> PipelineModel:
+        return self.refit()
 
 
 def _search(p: Prepared, space: dict, trials: int, folds: int, make, metric: str,
@@ -140,14 +148,14 @@ def _refit(p: Prepared, estimator) -> PipelineModel:
 
 
 def forest_random_search(p: Prepared, trials: int = FOREST_TRIALS, folds: int = 5) -> TreeSearch:
-    """Random search of forest settings by five-fold R^2; the best is refitted on all training rows."""
+    """Random search of forest settings by five-fold R^2."""
     results, _ = _search(p, trees.FOREST_SPACE, trials, folds, trees.forest, "r2",
                          cost=lambda prm: prm["num_trees"] * prm["max_depth"])
     frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
                                  _param_types(trees.FOREST_SPACE))
     best = tuning.ranked(results, "r2")[0].params
-    n_train = p.train().count()
-    return TreeSearch(frame, best, _refit(p, trees.forest(best, n_train, label=LABEL)))
+    return TreeSearch(frame, best,
+                      lambda: _refit(p, trees.forest(best, p.train().count(), label=LABEL)))
 
 
 def feature_importance(search: TreeSearch, names: list[str], top: int = 35) -> DataFrame:
@@ -160,7 +168,7 @@ def feature_importance(search: TreeSearch, names: list[str], top: int = 35) -> D
 
 def boosting_random_search(p: Prepared, trials: int = BOOSTING_TRIALS,
                            folds: int = 3) -> TreeSearch:
-    """Random search of boosted trees (depth, rate, loss) by three-fold R^2, best refitted."""
+    """Random search of boosted trees (depth, rate, loss) by three-fold R^2."""
     # Huber fits are a loop of Spark jobs per tree and take longest; deeper trees cost more.
     results, _ = _search(p, trees.BOOSTING_SPACE, trials, folds,
                          lambda prm, _n: trees.boosting(prm), "r2", parallelism=12,
@@ -168,7 +176,7 @@ def boosting_random_search(p: Prepared, trials: int = BOOSTING_TRIALS,
     frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
                                  _param_types(trees.BOOSTING_SPACE))
     best = tuning.ranked(results, "r2")[0].params
-    return TreeSearch(frame, best, _refit(p, trees.boosting(best, label=LABEL)))
+    return TreeSearch(frame, best, lambda: _refit(p, trees.boosting(best, label=LABEL)))
 
 
 def huber_boosting_predictions(p: Prepared, max_depth: int = 3,
