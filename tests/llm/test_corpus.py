@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, sharding, token_counts,
-                           token_files, toxicity, word_table)
+from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, queries, sharding,
+                           token_counts, token_files, toxicity, word_table)
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -44,14 +44,29 @@ def _sorted(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-def test_word_table_encodes_and_decodes_like_the_library(docs, encoded):
+@pytest.fixture(scope="module")
+def folder(docs, tmp_path_factory):
+    """A folder with the odd texts as its documents."""
+    path = str(tmp_path_factory.mktemp("corpus"))
+    docs.write.parquet(f"{path}/documents.parquet")
+    return path
+
+
+def test_word_table_encodes_and_decodes_like_the_library(docs, encoded, monkeypatch):
+    monkeypatch.setattr(word_table, "RUN_BYTES", 60)  # several runs in a block here too
     tool, ids = encoded
-    digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
-    want = [(d, len(x), digest(" ".join(map(str, x))), digest(tool.decode(x, skip_special_tokens=False))) for d, x in ids]
+    want = [(d, x, tool.decode(x, skip_special_tokens=False)) for d, x in ids]
     assert _sorted(word_table.round_trip(docs, WORDS).collect()) == _sorted(want)
     assert word_table.round_trip(docs.limit(0), WORDS).count() == 0
 
 
+def test_round_trip_digests(spark, folder, encoded):
+    tool, ids = encoded
+    digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    want = [(d, len(x), digest(" ".join(map(str, x))), digest(tool.decode(x, skip_special_tokens=False))) for d, x in ids]
+    assert _sorted(queries.document_round_trip(spark, folder).collect()) == _sorted(want)
+
+
 def test_token_blocks_round_trip(spark, docs, encoded):
     path = token_files.new_folder(spark)
     token_files.write_token_blocks(docs, path, WORDS, end_id=2, block_bytes=200)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, sharding, token_counts,
                            token_files, toxicity, word_table)
@@ -72,8 +73,11 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Every document encoded and decoded through the table of distinct words."""
-    return word_table.round_trip(_documents(spark, root), _tokenizer(WORD_TOKENIZER))
+    """Every document encoded and decoded through the table of distinct words: token count and digests of both."""
+    texts = word_table.round_trip(_documents(spark, root), _tokenizer(WORD_TOKENIZER))
+    decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ words make no large group.
 from __future__ import annotations
 
 import functools
-import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -27,9 +26,13 @@ from pyspark.sql import DataFrame
 from tractflow.llm.encoding import encoder, joined, slices, split_words
 
 BLOCK_BYTES = 48 << 20
+#: Bytes of compressed word numbers whose documents are joined at once.
+RUN_BYTES = 2 << 20
 _ROWS = "block long, shelf int, doc_id long, data binary, counts binary"
 _ARROW = pa.schema([("block", pa.int64()), ("shelf", pa.int32()), ("doc_id", pa.int64()), ("data", pa.binary()),
                     ("counts", pa.binary())])
+_TEXTS = "doc_id long, ids array<int>, decoded string"
+_TEXTS_ARROW = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
 def _shelved(words: list[str], shelves: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,45 +95,46 @@ def piece_table(tokenizer: str) -> pa.Array:
     return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_string())
 
 
-def _digest_block(tokenizer: str, table: pa.Table) -> pa.Table:
-    """Join ids and pieces to the documents of a block by word position, and digest both."""
+def _join_block(tokenizer: str, run_bytes: int, table: pa.Table) -> pa.Table:
+    """Join ids and pieces to the documents of a block by word position."""
     answers = table.filter(pc.is_valid(table.column("shelf"))).sort_by("shelf")
     docs = table.filter(pc.is_null(table.column("shelf")))
     ids = np.frombuffer(b"".join(x.as_py() for x in answers.column("data")), "<u4")
-    ends = np.r_[0, np.cumsum(np.frombuffer(b"".join(x.as_py() for x in answers.column("counts")), "<u4") // 4)]
-    unpack = zstandard.ZstdDecompressor()
-    numbers = [np.frombuffer(unpack.decompress(x.as_py()), "<i4") for x in docs.column("data")]
-    offsets = np.r_[0, np.cumsum([len(x) for x in numbers])].astype(np.int64)
-    every = pa.array(np.concatenate(numbers) if numbers else np.zeros(0, np.int32))
-    n_tokens = np.diff(np.r_[0, np.cumsum(np.diff(ends)[every.to_numpy()])][offsets])
+    ends = np.r_[0, np.cumsum(np.frombuffer(b"".join(x.as_py() for x in answers.column("counts")), "<u4") // 4)].astype(np.int64)
+    coded = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends * 4), pa.py_buffer(ids)])
     space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    digests = []
-    for parts in (pc.cast(pa.array(ids), pa.large_string()), piece_table(tokenizer).take(pa.array(ids))):
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), parts), space)
-        closed = pc.binary_join_element_wise(texts, pc.if_else(pa.array(np.diff(ends) > 0), space, none), none)
-        data, at = joined(closed, every, offsets)
-        digests.append([hashlib.sha256(data[a : max(a, b - 1)]).hexdigest() for a, b in zip(at.tolist(), at[1:].tolist())])
-    return pa.table([docs.column("doc_id"), pa.array(n_tokens, pa.int64()), *map(pa.array, digests)],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    spelled = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), piece_table(tokenizer).take(pa.array(ids))), space)
+    spelled = pc.binary_join_element_wise(spelled, pc.if_else(pa.array(np.diff(ends) > 0), space, none), none)
+    unpack, batches = zstandard.ZstdDecompressor(), []
+    for first, packed in slices(docs.column("data"), run_bytes):
+        numbers = [np.frombuffer(unpack.decompress(x.as_py()), "<i4") for x in packed]
+        offsets = np.r_[0, np.cumsum([len(x) for x in numbers])].astype(np.int64)
+        every = pa.array(np.concatenate(numbers))
+        data, at = joined(coded, every, offsets)
+        found = pa.ListArray.from_arrays(pa.array((at // 4).astype(np.int32)), pa.array(np.frombuffer(data, "<i4", at[-1] // 4)))
+        data, at = joined(spelled, every, offsets)
+        texts = [str(data[a : max(a, b - 1)], "utf-8") for a, b in zip(at.tolist(), at[1:].tolist())]
+        doc_ids = docs.column("doc_id").slice(first, len(packed)).combine_chunks()
+        batches.append(pa.RecordBatch.from_arrays([doc_ids, found, pa.array(texts, pa.string())], schema=_TEXTS_ARROW))
+    return pa.Table.from_batches(batches, _TEXTS_ARROW)
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode and decode every whole text; returns the digests of both.
+    """Encode every whole text and decode it again.
 
-    Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by a
-    space) and ``decoded_sha256`` (of the decoded text). ``tokenizer`` is the
-    tokenizer's file. A null text counts as empty; repeated rows are returned
-    each; other columns are ignored. ``docs`` is read twice and must give the same
-    rows in the same partitions, as a stored table does.
+    Columns: ``doc_id``, ``ids`` (the text's token ids in order) and ``decoded`` (the text
+    that these ids decode to). ``tokenizer`` is the tokenizer's file. A null text
+    counts as empty; repeated rows are returned each; other columns are ignored.
+    ``docs`` is read twice and must give the same rows in the same partitions, as a
+    stored table does.
     """
-    shelves = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelves, run_bytes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), RUN_BYTES
 
     def encode(shelf: pa.Table) -> pa.Table:
         return _encode_shelf(tokenizer, shelf)
 
-    def digest(block: pa.Table) -> pa.Table:
-        return _digest_block(tokenizer, block)
+    def join(block: pa.Table) -> pa.Table:
+        return _join_block(tokenizer, run_bytes, block)
 
     answers = _split(docs, shelves, numbers=False).groupBy("shelf").applyInArrow(encode, _ROWS)
-    return (_split(docs, shelves, numbers=True).unionByName(answers).groupBy("block")
-            .applyInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    return _split(docs, shelves, numbers=True).unionByName(answers).groupBy("block").applyInArrow(join, _TEXTS)
