@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, queries, sharding,
                            token_counts, token_files, toxicity, word_table)
+from tractflow.llm.storage import numbered
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -81,8 +82,8 @@ def test_token_blocks_round_trip(spark, docs, encoded):
 def test_packing_places_every_token_once(docs, encoded):
     rows = packing.pack_documents(docs, WORDS, capacity=256, end_id=1).collect()
     whole = [(d, [*x, 1]) for d, x in encoded[1]]
-    assert _sorted(r[:5] for r in rows) == _sorted(
-        (d, k, k * 256, len(p := x[k * 256 : k * 256 + 256]), _crc(p)) for d, x in whole for k in range(-(-len(x) // 256)))
+    assert _sorted((*r[:4], np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == _sorted(
+        (d, k, k * 256, len(p := x[k * 256 : k * 256 + 256]), p) for d, x in whole for k in range(-(-len(x) // 256)))
     places = defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.length))
@@ -92,6 +93,21 @@ def test_packing_places_every_token_once(docs, encoded):
     assert packing.pack_documents(docs.limit(0), WORDS).count() == 0
 
 
+def test_packed_documents_have_checksums(spark, folder, encoded):
+    rows = queries.packed_documents(spark, folder).collect()
+    whole = [(d, [*x, 1]) for d, x in encoded[1]]
+    assert _sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == _sorted(
+        (d, k, k * 4096, len(p := x[k * 4096 : k * 4096 + 4096]), _crc(p)) for d, x in whole for k in range(-(-len(x) // 4096)))
+
+
+def test_numbers_have_no_gaps_and_null_is_a_key(spark):
+    rows = spark.range(600).selectExpr("id", "nullif(id % 3, 0) key")
+    found = defaultdict(list)
+    for r in numbered(rows, "key", ["id"], "n", buckets=7).collect():
+        found[r.key].append(r.n)
+    assert {k: sorted(n) for k, n in found.items()} == {k: list(range(200)) for k in (None, 1, 2)}
+
+
 def test_packing_plan_comes_close_to_full_sequences():
     draw = np.random.default_rng(1)
     histogram = np.bincount(np.minimum(4096, draw.lognormal(6.5, 1, 20_000).astype(int) + 1), minlength=4097)

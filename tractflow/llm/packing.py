@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from tractflow.llm.encoding import encoder
 from tractflow.llm.storage import numbered, stored
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_CUT = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
+_CUT_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                        ("ids", pa.binary()), ("ids_crc32", pa.int64())])
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -36,19 +39,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
-            doc_ids, rows = batch.column("doc_id").to_pylist(), []
+            doc_ids = batch.column("doc_id").to_pylist()
             for first, ids, offsets in encoder(tokenizer).encode(batch.column("text")):
-                data, at = memoryview(ids).cast("B"), (offsets * 4).tolist()
+                data, at, rows = memoryview(ids).cast("B"), (offsets * 4).tolist(), []
                 for k in range(len(at) - 1):
                     whole = bytes(data[at[k] : at[k + 1]]) + end
-                    rows += [(doc_ids[first + k], n, start // 4, len(x := whole[start : start + step]) // 4, zlib.crc32(x))
+                    rows += [(doc_ids[first + k], n, start // 4, len(x := whole[start : start + step]) // 4, x, zlib.crc32(x))
                              for n, start in enumerate(range(0, len(whole), step))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                    (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _CUT_ARROW)], schema=_CUT_ARROW)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(cut, _CUT)
 
 
 def patterns(histogram: np.ndarray, capacity: int, thirds: int = 24) -> np.ndarray:
@@ -165,9 +165,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
 
     ``tokenizer`` is the tokenizer's file. Only documents longer than a
     sequence are cut. Returns each piece's ``doc_id``, ``piece``, ``start`` in its
-    document, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` there. A null or
-    empty text is its end id alone; repeated rows are packed each for itself;
-    other columns are ignored; an empty table gives no rows.
+    document, ``length``, ``ids`` (little-endian unsigned 32-bit integers),
+    ``sequence_id`` and ``offset`` there: a sequence is the ``ids`` of its pieces, laid end
+    to end by ``offset``. A null or empty text is its end id alone; repeated rows are
+    packed each for itself; other columns are ignored; an empty table gives no rows.
     """
     pieces = stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
@@ -175,13 +176,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
         histogram[row["length"]] = row["count"]
     plan = make_plan(histogram, capacity)
 
-    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = plan.places(batch.column("length").to_numpy(), batch.column("_number").to_numpy())
-            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
-
-    number = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_number")
-    return number.withColumn("_number", F.col("_number").cast("long")).mapInArrow(
-        lay, f"{PIECES}, sequence_id long, offset long")
+    @F.pandas_udf("sequence_id long, offset long")  # only lengths and numbers go to Python, not the ids
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        sequence, offset = plan.places(length.to_numpy(), number.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    return (numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_number")
+            .withColumn("_place", place("length", F.col("_number").cast("long")))
+            .select("doc_id", "piece", "start", "length", "ids", "_place.sequence_id", "_place.offset"))

@@ -81,5 +81,6 @@ def document_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return packing.pack_documents(_documents(spark, root), _tokenizer(WORD_TOKENIZER))
+    """All documents packed into sequences of 4096 tokens: each piece's place and a checksum of its ids."""
+    pieces = packing.pack_documents(_documents(spark, root), _tokenizer(WORD_TOKENIZER))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

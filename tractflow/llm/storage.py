@@ -27,15 +27,16 @@ def numbered(df: DataFrame, key: str, spread: list[str], into: str, buckets: int
     Rows of a key are dealt into hash buckets of ``spread``. Only a bucket's
     rows are sorted together, and each bucket starts where the buckets before
     it end, so a key that holds a third of all rows is still shared out.
+    The rows are shuffled once, so they may carry whole documents.
     ``df`` is read twice and must give the same rows both times.
     """
-    rows = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
+    # A struct is never null, so null keys meet in a plain join, which keeps the window's partitions.
+    rows = df.withColumn("_key", F.struct(key)).withColumn("_bucket", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
     before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(F.col(key).alias("_key"), F.col("_bucket")).count()
-              .select("_key", F.col("_bucket").alias("_b"),
-                      F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(key, "_bucket").orderBy(*spread)
+    starts = (rows.groupBy("_key", "_bucket").count()
+              .select("_key", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("_key", "_bucket").orderBy(*spread)
     return (rows.withColumn("_row", F.row_number().over(within) - 1)
-            .join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")))
+            .join(starts, ["_key", "_bucket"])
             .withColumn(into, F.col("_start") + F.col("_row"))
-            .drop("_bucket", "_row", "_key", "_b", "_start"))
+            .drop("_key", "_bucket", "_row", "_start"))
