@@ -131,6 +131,12 @@ def test_growth_moves_documents_only_into_the_new_shard(spark, docs):
     for r in rows:
         slots[r.shard].append(r.slot)
     assert len(slots) == 16 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    whole = [(r.doc_id, r.text, r.text_key, r.node) for r in rows]
+    assert _sorted(x for x in whole if x[0] is None or x[0] < 20) == _sorted(docs.collect())
+
+
+def test_sharded_documents_have_sizes_and_checksums(spark, folder):
+    rows = queries.document_shards(spark, folder).collect()
     odd = {r.doc_id: (r["size"], r.text_crc32) for r in rows}
     assert odd[0] == (1, 0) and odd[9] == (len(TEXTS[9].encode()) + 1, zlib.crc32(TEXTS[9].encode()))
 

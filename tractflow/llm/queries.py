@@ -36,8 +36,15 @@ def near_equal_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 16 shards of two regions with two racks each."""
-    return sharding.shard_documents(_documents(spark, root), sharding.even_tree(16))
+    """All documents in 16 shards of two regions with two racks each: places, text sizes and checksums.
+
+    ``size`` is the text's UTF-8 bytes plus 1; a null text counts as empty. ``law``
+    'key' says that only ``doc_id`` and the tree decide on the shard.
+    """
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return sharding.shard_documents(_documents(spark, root), sharding.even_tree(16)).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -67,18 +67,13 @@ def place(key: Column, tree: list[Leaf]) -> Column:
 
 
 def shard_documents(docs: DataFrame, tree: list[Leaf]) -> DataFrame:
-    """Each document's shard, its slot there, and its shard once another shard has joined.
+    """The whole documents with their shard, their slot there, and their shard once another shard has joined.
 
-    Columns: ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1; a null text has
-    none), ``text_crc32`` (0 for a null text), ``law`` ('key': only ``doc_id`` and the
-    tree decide), ``shard``, ``slot`` (from 0 without gaps in each shard) and
-    ``grown_shard``. Rows that repeat a ``doc_id`` share its shard in slots of their own.
-    Other columns are ignored; an empty table gives no rows.
+    Adds to the columns of ``docs``: ``shard``, ``slot`` (from 0 without gaps in each
+    shard) and ``grown_shard``; columns that already have these names are replaced.
+    Only ``doc_id`` and the tree decide on the shard. Rows that repeat a ``doc_id``
+    share its shard in slots of their own. An empty table gives no rows.
     """
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = stored(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                              F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
-                              place(F.col("doc_id"), tree).alias("shard"),
-                              place(F.col("doc_id"), grown(tree)).alias("grown_shard")), "shards")
-    return (numbered(rows, "shard", ["doc_id", "text_crc32", "size"], "slot")
-            .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard"))
+    rows = stored(docs.withColumns({"shard": place(F.col("doc_id"), tree),
+                                    "grown_shard": place(F.col("doc_id"), grown(tree))}), "shards")
+    return numbered(rows, "shard", ["doc_id", "text"], "slot").withColumn("slot", F.col("slot").cast("long"))
