@@ -11,5 +11,8 @@
 ``ngram_join``    documents with nearly equal word n-grams
 ``pivot_search``  nearest vectors through pivot permutations
 ``projection_trees``  near-duplicate vectors through random-projection trees
+``line_rules``    lines that aren't prose removed, then documents that lose too much
+``spelling``      rare spellings of frequent words
+``hard_negatives``  rows of other labels that score just below a positive
 ``queries``       the jobs over a folder of tables
 """

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractflow.llm import (ngram_join, packing, pivot_search, projection_trees, quality, sharding, token_counts,
-                           token_files, toxicity, word_table)
+from tractflow.llm import (line_rules, ngram_join, packing, pivot_search, projection_trees, quality, sharding,
+                           token_counts, token_files, toxicity, word_table)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -91,3 +91,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens: each piece's place and a checksum of its ids."""
     pieces = packing.pack_documents(_documents(spark, root), _tokenizer(WORD_TOKENIZER))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_line_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether it is kept once its bad lines are gone."""
+    return line_rules.clean_lines(_documents(spark, root)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
