@@ -17,7 +17,7 @@ QUERIES = [
     "complaint_box_pairs", "complaint_points", "tract_eviction_totals",
     "evictions_by_tract_year", "complaints_by_tract_label", "abt_panel", "abt_panel_keyed",
     "abt_panel_sampled", "abt_null_profile", "abt_sparse_columns", "abt_missing_patterns",
-    "source_parse_audit", "raw_table_setup", "crime_sampled_partitioned",
+    "source_parse_audit", "raw_table_setup", "raw_text_load", "crime_sampled_partitioned",
     "crime_partition_listing", "crime_partitioned_full", "crime_probe_ci", "jobs_agency_match",
     "abt_one_hot", "abt_stratified_split", "abt_grouped_split", "abt_cv_folds",
     "abt_variance_report", "train_medians", "train_scaling_stats", "abt_by_borough",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tractflow.plans import setup
 from tractflow.plans.features import save_encoded_csv
-from tractflow.sources.tables import read_delimited, register_table
+from tractflow.sources.tables import read_delimited, register_table, write_delimited
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 SCHEMA = StructType([StructField("name", StringType()), StructField("n", IntegerType()),
@@ -31,6 +31,20 @@ def test_delimited_edge_cases(spark):
                     "e": (5, '"quoted'), "f": (6, "z")}
 
 
+def test_quoted_text_keeps_every_value(spark):
+    # Made-up values with everything that delimited text could trip over.
+    odd = ['a,b', 'a\tb', '"', '""', 'say "x", "y"', "line\nbreak", "mac\rbreak", "dos\r\nbreak", "  outer  ", "\t", "\n", "back\\slash",
+           '\\"', "'", "#no comment", "日本 \U0001f600 é", "\u2028\u0085\xa0", "NaN", "null", "name", "", None, "\x01\x1f", "x" * 70_000]
+    rows = [(v, n, odd[-1 - n]) for n, v in enumerate(odd)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    for sep, packed in ((",", "none"), ("\t", "gzip")):
+        folder = tempfile.mkdtemp(prefix="quoted-") + "/files"
+        write_delimited(df, folder, sep, packed)
+        register_table(spark, "default", "quoted_source", SCHEMA, folder, sep=sep, quoted=True)
+        back = sorted(((r.n, r.name or "", r.note or "") for r in spark.table("default.quoted_source").collect()))
+        assert back == sorted((n, v or "", w or "") for v, n, w in rows)
+
+
 def test_register_table_twice_replaces(spark):
     folder = tempfile.mkdtemp(prefix="tbl-")
     with open(os.path.join(folder, "p.tsv"), "w") as f:

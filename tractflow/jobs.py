@@ -197,6 +197,12 @@ def raw_table_setup(spark: SparkSession, root: str) -> DataFrame:
     return setup.raw_table_setup(spark, root)
 
 
+def raw_text_load(spark: SparkSession, root: str) -> DataFrame:
+    """All sources written as delimited text, declared as tables over the files, and checked as loaded."""
+    sources = dict(zip(SOURCES, _src(spark, root, *SOURCES)))
+    return setup.raw_text_load(spark, sources, output_path(spark, "raw_text", root))
+
+
 def crime_sampled_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """2% keyed complaint sample written partitioned by category and borough, read back."""
     crime, = _src(spark, root, "crime")

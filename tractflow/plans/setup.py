@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tractflow.functions.parsing import blank_to_null
 from tractflow.operators.relational import filter_ci, preview
 from tractflow.operators.sampling import keyed_sample
+from tractflow.session import cut_lineage
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import (
     ensure_database, list_partitions, list_tables, recover_partitions, register_table,
-    write_partitioned,
+    write_delimited, write_partitioned,
 )
 
 PARTITION_COLUMNS = ["law_cat_cd", "borough"]
@@ -26,7 +28,6 @@ SAMPLE_FRACTION = 0.02
 SAMPLE_SEED = "0"
 
 
-
 def setup_probes() -> dict:
     """One predicate per source that a correctly loaded table must be able to match."""
     return {
@@ -40,12 +41,14 @@ def setup_probes() -> dict:
     }
 
 
-def check_tables(tables: dict[str, DataFrame], probes: dict) -> DataFrame:
-    """Per table: row count, column count and the number of rows matching its probe."""
+def check_tables(tables: dict[str, DataFrame], probes: dict, lengths: dict[str, Column] | None = None) -> DataFrame:
+    """Per table: row count, column count, rows matching its probe and, if asked for, its text length."""
+    more = lambda name: [lengths[name].alias("text_length")] if lengths else []
+    names = ["text_length"] if lengths else []
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"),
-                    F.count_if(F.coalesce(probes[name], F.lit(False))).alias("probe_count"))
+                    F.count_if(F.coalesce(probes[name], F.lit(False))).alias("probe_count"), *more(name))
              .select(F.lit(name).alias("table_name"), "row_count",
-                     F.lit(len(df.columns)).alias("column_count"), "probe_count")
+                     F.lit(len(df.columns)).alias("column_count"), "probe_count", *names)
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -69,6 +72,45 @@ def raw_table_setup(spark: SparkSession, root: str, db: str = "city_raw",
     return check_tables({n: spark.table(f"{db}.{n}") for n in SOURCES}, setup_probes())
 
 
+# How each source comes as text: the census sources separated by commas, the others by tabs.
+COMMA_SEPARATED = {"census", "census_block"}
+COMPRESSED = {"crime"}
+
+
+def text_length(schema: StructType) -> Column:
+    """Characters in all text columns over all rows; missing values count as 0."""
+    texts = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) for f in schema.fields if isinstance(f.dataType, StringType)]
+    return F.coalesce(F.sum(reduce(Column.__add__, texts, F.lit(0).cast("long"))), F.lit(0).cast("long"))
+
+
+def raw_text_load(spark: SparkSession, sources: dict[str, DataFrame], path: str, db: str = "city_raw_text") -> DataFrame:
+    """Write the sources as delimited text, declare the files as tables in ``db``, and confirm what arrives.
+
+    Rows and characters are counted while the files are written and again when the tables are read; a
+    difference stops the job. One row per table: rows, columns, probe matches and text length.
+    Running it again replaces files and tables.
+    """
+    if not ensure_database(spark, db):
+        raise RuntimeError(f"database {db} was not created")
+    written = {}
+    for name, df in sources.items():
+        sep, seen = "," if name in COMMA_SEPARATED else "\t", Observation(f"written_{name}")
+        watched = df.observe(seen, F.count(F.lit(1)).alias("row_count"), text_length(df.schema).alias("text_length"))
+        write_delimited(watched, f"{path}/{name}", sep, "gzip" if name in COMPRESSED else "none")
+        register_table(spark, db, name, df.schema, f"{path}/{name}", sep=sep, quoted=True)
+        written[name] = (seen.get["row_count"], seen.get["text_length"])
+    missing = set(sources) - set(list_tables(spark, db))
+    if missing:
+        raise RuntimeError(f"tables not listed after setup: {sorted(missing)}")
+    tables = {name: spark.table(f"{db}.{name}") for name in sources}
+    lengths = {name: text_length(df.schema) for name, df in tables.items()}
+    loaded = cut_lineage(check_tables(tables, setup_probes(), lengths))
+    arrived = {r["table_name"]: (r["row_count"], r["text_length"]) for r in loaded.collect()}
+    if arrived != written:
+        raise RuntimeError(f"rows and characters written: {written}; loaded: {arrived}")
+    return loaded
+
+
 def partition_layout(crime: DataFrame) -> DataFrame:
     """Complaint columns with the partition columns last and blank partition values as NULL."""
     others = [c for c in crime.columns if c not in PARTITION_COLUMNS]

@@ -47,10 +47,32 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return reader.csv(path)
 
 
+# Quoted delimited text: each value is enclosed in quotes, quotes inside are doubled, and line breaks
+# and outer spaces belong to the value.
+QUOTED_TEXT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file with line breaks inside values is read by one task, so files are kept short.
+ROWS_PER_TEXT_FILE = 500_000
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
+    """Write ``df`` as quoted delimited text with header lines, replacing earlier output.
+
+    Any text survives: separators, quotes, line breaks, outer spaces, all of Unicode.
+    Missing and blank values are written alike.
+    """
+    (df.write.mode("overwrite").options(**QUOTED_TEXT, sep=sep, compression=compression, quoteAll="true",
+                                        emptyValue="", maxRecordsPerFile=ROWS_PER_TEXT_FILE).csv(path))
+
+
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\t", "\\t") + "'"
+
+
 def ensure_database(spark: SparkSession, db: str) -> bool:
     """Create database ``db`` if absent and confirm that it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
@@ -58,16 +80,22 @@ def ensure_database(spark: SparkSession, db: str) -> bool:
 
 
 def register_table(spark: SparkSession, db: str, name: str, schema: StructType, path: str,
-                   fmt: str = "csv", sep: str = ",", header: bool = True) -> bool:
+                   fmt: str = "csv", sep: str = ",", header: bool = True,
+                   quoted: bool = False) -> bool:
     """Drop and recreate external table ``db.name`` over ``path``; confirm it is listed.
 
     ``fmt`` is ``csv`` for delimited text (``sep`` picks the delimiter; the
-    header line is skipped and quoting is off) or ``parquet``. No data is read.
+    header line is skipped; quoting is off unless the files come from ``write_delimited``,
+    which ``quoted`` says) or ``parquet``. No data is read.
     """
     table = f"{_quote(db)}.{_quote(name)}"
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    if fmt == "csv":
+    if fmt == "csv" and quoted:
+        given = QUOTED_TEXT | {"sep": sep, "mode": "FAILFAST"}
+        text = ", ".join(f"'{k}' = {_literal(v)}" for k, v in given.items())
+        options = f"OPTIONS ({text})"
+    elif fmt == "csv":
         options = (f"OPTIONS (sep '{sep}', header '{str(header).lower()}', quote '', "
                    "mode 'PERMISSIVE')")
     else:
