@@ -164,6 +164,31 @@ def test_huber_boosting_beats_the_mean(spark):
     assert evaluation.rmse(pred) < math.sqrt(base)
 
 
+def test_saved_huber_model_predicts_the_same(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(a), float(b), float(a + b * b)) for a, b in rng.normal(size=(90, 2))]
+    df = spark.createDataFrame(rows, "a double, b double, label double")
+    fitted = regression_pipeline(["a", "b"], HuberBoostingRegressor(maxIter=4, maxDepth=3, stepSize=0.5)).fit(df)
+    path = tempfile.mkdtemp(prefix="model-") + "/huber"
+    for _ in range(2):
+        fitted.write().overwrite().save(path)
+    again = PipelineModel.load(path)
+    predicted = [[r["prediction"] for r in m.transform(df).collect()] for m in (fitted, again)]
+    assert predicted[0] == predicted[1] and len(set(predicted[0])) > 10
+    assert again.stages[-1].getOrDefault("stepSize") == 0.5
+
+
+def test_minibatch_network_learns_and_repeats():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(500, 3))
+    y = 2 * x[:, 0] - x[:, 1]
+    for activation in ("relu", "logistic"):
+        net = neural.Net((3, 20, 1), activation, 1e-4)
+        w = neural.train_minibatch(net, x, y, lr=0.01)
+        assert np.sqrt(np.mean((neural.predict(net, w, x) - y) ** 2)) < 0.15 * y.std()
+        assert (w == neural.train_minibatch(net, x, y, lr=0.01)).all()
+
+
 def test_pipeline_save_and_load_predict_the_same(spark):
     rng = np.random.default_rng(8)
     rows = [(float(a) if i % 7 else None, float(b), float(a + 2 * b))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractflow.models import evaluation
+from tractflow.models import evaluation, trees
 from tractflow.plans import (
     aggregates, base_table, features, modeling, prepare, quality, setup, split, tracts, wide,
 )
@@ -389,20 +389,39 @@ def complaints_by_tract_label_stream(spark: SparkSession, root: str) -> DataFram
 
 # Tree ensembles ---------------------------------------------------------------
 
+def _forests(spark: SparkSession, root: str, p: prepare.Prepared) -> DataFrame:
+    return modeling.forest_random_search(p, output_path(spark, "searches/forest", root))
+
+
+def _boostings(spark: SparkSession, root: str, p: prepare.Prepared) -> DataFrame:
+    return modeling.boosting_random_search(p, output_path(spark, "searches/boosting", root))
+
+
 def forest_random_search(spark: SparkSession, root: str) -> DataFrame:
-    """Random forest tuned by 10 sampled settings and five-fold R^2."""
-    return modeling.forest_random_search(_prepared(spark, root)).results
+    """Random forest tuned by 10 sampled settings and five-fold R^2; the best one's scores on both splits."""
+    p = _prepared(spark, root)
+    found = _forests(spark, root, p)
+    return modeling.with_best_scores(found, modeling.forest_scores(p, found))
 
 
 def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The 35 most important features of the tuned forest."""
     p = _prepared(spark, root)
-    return modeling.feature_importance(modeling.forest_random_search(p), p.features)
+    return modeling.feature_importance(modeling.tuned_forest(p, _forests(spark, root, p)), p.features)
 
 
 def boosting_random_search(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees tuned over depth, rate and loss by 10 settings and three-fold R^2."""
-    return modeling.boosting_random_search(_prepared(spark, root)).results
+    """Boosted trees tuned over depth, rate and loss by 10 settings and three-fold R^2; the best one's scores."""
+    p = _prepared(spark, root)
+    found = _boostings(spark, root, p)
+    best = modeling.best_settings(found, trees.BOOSTING_SPACE)
+    return modeling.with_best_scores(found, modeling.boosting_scores(p, {"best": best}))
+
+
+def tree_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The tuned forest, plain boosted trees and tuned boosted trees scored on training and test rows."""
+    p = _prepared(spark, root)
+    return modeling.tree_model_scores(p, _forests(spark, root, p), _boostings(spark, root, p))
 
 
 def huber_boosting(spark: SparkSession, root: str) -> DataFrame:
@@ -427,6 +446,12 @@ def mlp_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return modeling.mlp_grid_search(_prepared(spark, root))
 
 
+def child_poverty_network_model(spark: SparkSession, root: str) -> DataFrame:
+    """The best network of the grid refitted, saved and reloaded; its settings and scores per split."""
+    return modeling.child_poverty_network_model(
+        _prepared(spark, root), output_path(spark, "models/network", root), output_path(spark, "models/network_folds", root))
+
+
 def lasso_bayes_search(spark: SparkSession, root: str) -> DataFrame:
     """Lasso penalty and iteration cap tuned by 50 model-guided five-fold trials; best saved."""
     p = _prepared(spark, root)

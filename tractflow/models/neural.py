@@ -6,11 +6,9 @@ the rows' ``features`` arrays; only weights and gradient sums travel.
 * ``train_full_batch``: each Adam step is one job; every partition returns
   the sum of its gradients and the driver adds them, so the update equals a
   single-machine full-batch step exactly.
-* ``train_grid``: mini-batch Adam for many networks at once (every candidate
-  x every cross-validation fold, plus a refit on all rows). Each job trains
-  all networks for a few epochs on each partition's rows; the driver then
-  averages weights and Adam moments by row count (model averaging). With one
-  partition this is plain mini-batch training.
+* ``train_minibatch``: mini-batch Adam for one network, run inside a task; a grid search gives each
+  network and fold a task of its own (``tractflow.models.grouped``).
+* ``NetworkModel``: a trained network as a pipeline stage that is saved and loaded.
 """
 
 from __future__ import annotations
@@ -21,15 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import keyword_only
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractflow.models.linear import VECTOR_COL
+
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
-# Rows per partition for mini-batch training: below this, one partition trains plain
-# mini-batch Adam; above it, partitions train locally and are averaged at each sync.
-ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -118,18 +120,6 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.array([np.asarray(v, dtype=float) for v in series], dtype=float)
 
 
-Scaler = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def apply_scaler(x: np.ndarray, scaler: Scaler | None) -> np.ndarray:
-    """Fill missing values (NaN) with medians, then centre and divide by non-zero stds."""
-    if scaler is None:
-        return x
-    medians, means, stds = scaler
-    filled = np.where(np.isnan(x), medians, x)
-    return (filled - means) / np.where(stds > 0, stds, 1.0)
-
-
 def train_full_batch(rows: DataFrame, net: Net, steps: int = 300, lr: float = 0.01,
                      seed: int = 1) -> np.ndarray:
     """Full-batch Adam on mean squared error; each step is one Spark job."""
@@ -156,125 +146,36 @@ def train_full_batch(rows: DataFrame, net: Net, steps: int = 300, lr: float = 0.
     return w
 
 
-def score_rows(rows: DataFrame, net: Net, w: np.ndarray, keep: Sequence[str],
-               scaler: Scaler | None = None) -> DataFrame:
+def score_rows(rows: DataFrame, net: Net, w: np.ndarray, keep: Sequence[str]) -> DataFrame:
     """Add ``prediction`` to each row from its ``features`` array (Arrow batches)."""
     def run(batches):
         for pdf in batches:
             out = pdf[list(keep)].copy()
-            out["prediction"] = (predict(net, w, apply_scaler(_matrix(pdf["features"]), scaler))
-                                 if len(pdf) else np.zeros(0))
+            out["prediction"] = predict(net, w, _matrix(pdf["features"])) if len(pdf) else np.zeros(0)
             yield out
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in rows.select(*keep).schema.fields) + ", prediction double"
     return rows.mapInPandas(run, schema)
 
 
-@dataclass
-class GridResult:
-    """Per (network, fold) validation SSE and row counts, and final weights of every network."""
+def train_minibatch(net: Net, x: np.ndarray, y: np.ndarray, epochs: int = 200, lr: float = 0.001,
+                    batch_size: int = 200, seed: int = 1699) -> np.ndarray:
+    """Weights after ``epochs`` of mini-batch Adam on standardised rows.
 
-    nets: list[Net]
-    folds: list[int]
-    weights: dict[tuple[int, int], np.ndarray]
-    sse: dict[tuple[int, int], float]
-    rows: dict[tuple[int, int], int]
-
-
-def train_grid(rows: DataFrame, nets: list[Net], folds: list[int], epochs: int = 200,
-               lr: float = 0.001, batch_size: int = 200, epochs_per_sync: int = 10,
-               seed: int = 1699, scalers: dict[int, Scaler] | None = None) -> GridResult:
-    """Mini-batch Adam for every (network, fold) plus each network on all rows (fold -1).
-
-    ``rows`` needs ``fold``, ``features`` and ``label``. Loss per batch is
-    half the mean squared error plus ``alpha / (2 * batch)`` times the squared
-    weights. Validation SSE of network (i, f) is taken on the rows of fold f.
-    With ``scalers``, the raw features of network (i, f) are filled and
-    standardised with the statistics of fold f's training part (``-1``: all
-    rows), so no held-out row influences its own preprocessing.
+    The loss of a batch is half the mean squared error plus ``alpha / (2 * batch)`` times the squared
+    weights. Start and batches depend on the seed and the rows' order only.
     """
-    scalers = scalers or {}
-    keys = [(i, f) for i in range(len(nets)) for f in list(folds) + [-1]]
-    state = {k: (init_weights(nets[k[0]], seed + k[0]), None, None, 0) for k in keys}
-    state = {k: (w, np.zeros_like(w), np.zeros_like(w), 0) for k, (w, _, _, _) in state.items()}
-    data = rows.select("fold", "features", "label")
-    parts = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
-    data = data.coalesce(parts).persist()
-    for start in range(0, epochs, epochs_per_sync):
-        n_ep = min(epochs_per_sync, epochs - start)
-        snapshot = state
-
-        def local(batches, snapshot=snapshot, start=start, n_ep=n_ep):
-            pdf = pd.concat(list(batches), ignore_index=True)
-            out_keys, out_w, out_m, out_v, out_t, out_n = [], [], [], [], [], []
-            if len(pdf):
-                x_all, y_all = _matrix(pdf["features"]), pdf["label"].to_numpy(dtype=float)
-                fold_all = pdf["fold"].to_numpy()
-                part_seed = TaskContext.get().partitionId()
-                for (i, f), (w, m, v, t) in snapshot.items():
-                    mask = fold_all != f
-                    x, y = apply_scaler(x_all[mask], scalers.get(f)), y_all[mask]
-                    if not len(y):
-                        continue
-                    net = nets[i]
-                    rng = np.random.default_rng([part_seed, start, i, f + 1])
-                    for _ in range(n_ep):
-                        order = rng.permutation(len(y))
-                        for b0 in range(0, len(y), batch_size):
-                            idx = order[b0:b0 + batch_size]
-                            _, g = gradient(net, w, x[idx], y[idx])
-                            g = g / (2.0 * len(idx))
-                            if net.alpha:
-                                g = g + net.alpha * _weight_mask(net) * w / len(idx)
-                            t += 1
-                            w, m, v = adam_step(w, g, m, v, t, lr)
-                    out_keys.append(f"{i}:{f}")
-                    out_w.append(w.tolist()); out_m.append(m.tolist()); out_v.append(v.tolist())
-                    out_t.append(t); out_n.append(len(y))
-            yield pd.DataFrame({"key": out_keys, "w": out_w, "m": out_m, "v": out_v,
-                                "t": out_t, "n": out_n})
-
-        parts = data.mapInPandas(local, "key string, w array<double>, m array<double>, "
-                                        "v array<double>, t long, n long").collect()
-        merged = {}
-        for p in parts:
-            i, f = (int(s) for s in p["key"].split(":"))
-            acc = merged.setdefault((i, f), [0.0, 0.0, 0.0, 0, 0])
-            n = p["n"]
-            acc[0] = acc[0] + n * np.asarray(p["w"])
-            acc[1] = acc[1] + n * np.asarray(p["m"])
-            acc[2] = acc[2] + n * np.asarray(p["v"])
-            acc[3] = max(acc[3], p["t"])
-            acc[4] += n
-        state = {k: (a[0] / a[4], a[1] / a[4], a[2] / a[4], a[3]) for k, a in merged.items()}
-    final = {k: s[0] for k, s in state.items()}
-
-    def validate(batches):
-        sse, cnt = {}, {}
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            x, y, fold = _matrix(pdf["features"]), pdf["label"].to_numpy(dtype=float), \
-                pdf["fold"].to_numpy()
-            for (i, f), w in final.items():
-                if f < 0:
-                    continue
-                mask = fold == f
-                if mask.any():
-                    err = predict(nets[i], w, apply_scaler(x[mask], scalers.get(f))) - y[mask]
-                    sse[(i, f)] = sse.get((i, f), 0.0) + float(err @ err)
-                    cnt[(i, f)] = cnt.get((i, f), 0) + int(mask.sum())
-        yield pd.DataFrame({"key": [f"{i}:{f}" for i, f in sse],
-                            "sse": list(sse.values()), "n": [cnt[k] for k in sse]})
-
-    sse_rows = data.mapInPandas(validate, "key string, sse double, n long") \
-        .groupBy("key").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n")).collect()
-    data.unpersist()
-    sse, counts = {}, {}
-    for r in sse_rows:
-        i, f = (int(s) for s in r["key"].split(":"))
-        sse[(i, f)], counts[(i, f)] = r["sse"], r["n"]
-    return GridResult(nets, list(folds), final, sse, counts)
+    draw, mask = np.random.default_rng(seed), _weight_mask(net)
+    w = init_weights(net, seed)
+    m, v, t = np.zeros_like(w), np.zeros_like(w), 0
+    for _ in range(epochs):
+        order = draw.permutation(len(y))
+        for start in range(0, len(y), batch_size):
+            batch = order[start:start + batch_size]
+            _, g = gradient(net, w, x[batch], y[batch])
+            t += 1
+            w, m, v = adam_step(w, g / (2.0 * len(batch)) + net.alpha * mask * w / len(batch), m, v, t, lr)
+    return w
 
 
 def _weight_mask(net: Net) -> np.ndarray:
@@ -283,3 +184,28 @@ def _weight_mask(net: Net) -> np.ndarray:
     for a, b in zip(net.sizes[:-1], net.sizes[1:]):
         parts += [np.ones(a * b), np.zeros(b)]
     return np.concatenate(parts)
+
+
+class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A trained network that adds a prediction to rows with a feature vector."""
+
+    sizes = Param(Params._dummy(), "sizes", "layer sizes, input to output", typeConverter=TypeConverters.toListInt)
+    activation = Param(Params._dummy(), "activation", "hidden activation", typeConverter=TypeConverters.toString)
+    weights = Param(Params._dummy(), "weights", "weights and biases, layer by layer",
+                    typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, featuresCol=VECTOR_COL, predictionCol="prediction", sizes=None, activation=None, weights=None):
+        super().__init__()
+        self._setDefault(featuresCol=VECTOR_COL, predictionCol="prediction")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        net = Net(tuple(self.getOrDefault(self.sizes)), self.getOrDefault(self.activation))
+        w = np.array(self.getOrDefault(self.weights))
+
+        @F.pandas_udf("double")
+        def score(features: pd.Series) -> pd.Series:
+            return pd.Series(predict(net, w, _matrix(features)) if len(features) else np.zeros(0))
+
+        return df.withColumn(self.getPredictionCol(), score(vector_to_array(F.col(self.getFeaturesCol()))))

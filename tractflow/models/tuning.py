@@ -10,12 +10,14 @@ driver.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -23,7 +25,7 @@ from pyspark.storagelevel import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from tractflow.models import evaluation, gram
+from tractflow.models import evaluation, gram, grouped
 from tractflow.models.linear import VECTOR_COL
 from tractflow.models.preprocessing import MedianImputerModel, PopulationScalerModel, present
 
@@ -208,6 +210,36 @@ def results_frame(spark: SparkSession, trials: list[Trial], metric: str = "rmse"
     return spark.createDataFrame(rows, schema)
 
 
+def fold_scores(spark: SparkSession, trials: list[Trial], param_types: dict[str, str], metric: str = "rmse") -> DataFrame:
+    """One row per candidate and fold with its score."""
+    rows = [(*(t.params[k] for k in param_types), f, s) for t in trials for f, s in enumerate(t.fold_scores)]
+    return spark.createDataFrame(rows, ", ".join(f"{k} {v}" for k, v in param_types.items()) + f", fold int, {metric} double")
+
+
+def cross_validated(rows: DataFrame, candidates: list[dict], folds: Sequence[int], train: Callable,
+                    metric: str = "rmse", settings: Callable[[dict], object] = dict) -> list[Trial]:
+    """Fold scores of every candidate, each of its folds fitted in a task of its own (``grouped.predictions``)."""
+    fits = [grouped.Fit(settings(c), int(f)) for c in candidates for f in folds]
+    found = evaluation.regression_metrics(grouped.predictions(rows, fits, train), by="fit").collect()
+    scores = {r["fit"]: float(r[metric]) for r in found if r[metric] is not None}
+    return [Trial(dict(c), [scores[k] for k in range(i * len(folds), (i + 1) * len(folds)) if k in scores])
+            for i, c in enumerate(candidates)]
+
+
+def stored_results(path: str, rows: DataFrame, asked: object, search: Callable[[], DataFrame]) -> DataFrame:
+    """Results of ``search``, or those that an earlier search for the same rows and question left under ``path``.
+
+    ``asked`` names the question: the settings searched, folds and seed.
+    """
+    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    place = f"{path}/{hashlib.sha1(repr((tuple(content), asked)).encode()).hexdigest()[:16]}"
+    try:
+        return rows.sparkSession.read.parquet(place).distinct()
+    except AnalysisException:  # nothing stored yet
+        search().write.mode("append").parquet(place)
+        return rows.sparkSession.read.parquet(place).distinct()
+
+
 def sample_space(space: dict[str, tuple], n: int, seed: int) -> list[dict]:
     """Random parameter sets from ``space``.
 

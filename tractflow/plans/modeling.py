@@ -6,24 +6,25 @@ aggregate over Spark and only parameters and fold scores reach the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractflow.functions.hashing import row_key
-from tractflow.models import evaluation, neural, trees, tuning
+from tractflow.models import evaluation, grouped, neural, trees, tuning
+from tractflow.models.boosting import fit_boosted
 from tractflow.models.linear import (
-    coefficients, fit_on_arrays, linear_regression, predict_arrays, preprocessing_pipeline,
+    VECTOR_COL, coefficients, fit_on_arrays, linear_regression, predict_arrays, preprocessing_pipeline,
     regression_pipeline,
 )
-from tractflow.models.preprocessing import exact_medians, fill_expr, mean_and_std, present
+from tractflow.models.preprocessing import MedianImputerModel, PopulationScalerModel, present
 from tractflow.plans.features import LABEL, model_input
 from tractflow.plans.prepare import Prepared
 from tractflow.plans.split import FOLD_SEED, KEY_COLUMNS, assign_folds
@@ -84,7 +85,11 @@ def lasso_grid_search(p: Prepared, model_path: str, grid=tuple(tuning.LASSO_GRID
 def refit_and_save(p: Prepared, alpha: float, path: str) -> PipelineModel:
     """Fit impute-scale-Lasso on all training rows, save it, reload it and verify predictions."""
     pipeline = regression_pipeline(p.features, linear_regression(alpha, label=LABEL))
-    fitted = pipeline.fit(p.train())
+    return save_and_reload(p, pipeline.fit(p.train()), path)
+
+
+def save_and_reload(p: Prepared, fitted: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and return the reloaded one, which must predict the same for every row."""
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     before = fitted.transform(p.rows).select(*KEY_COLUMNS, F.col("prediction").alias("_a"))
@@ -110,31 +115,8 @@ BOOSTING_TRIALS = 10
 SEARCH_SEED = 42
 
 
-@dataclass
-class TreeSearch:
-    """Scores of all settings, the best of them, and its model on all training rows, fitted when first used."""
-
-    results: DataFrame
-    best: dict
-    refit: Callable[[], PipelineModel]
-
-    @cached_property
-    def model(self) -> PipelineModel:
-        return self.refit()
-
-
-def _search(p: Prepared, space: dict, trials: int, folds: int, make, metric: str,
-            parallelism: int = 8, cost=None) -> tuple[list, list]:
-    train = p.train()
-    if folds != 5:
-        train = assign_folds(train.drop("fold"), folds, row_key(*KEY_COLUMNS), FOLD_SEED)
-    fold_sets = tuning.fold_data(train, p.features, LABEL)
-    try:
-        candidates = tuning.sample_space(space, trials, SEARCH_SEED)
-        results = tuning.evaluate(fold_sets, make, candidates, metric, parallelism, cost)
-    finally:
-        tuning.release(fold_sets)
-    return results, candidates
+# Boosted trees with set values: depth 5, learning rate 0.1, squared loss.
+PLAIN_BOOSTING = {"max_depth": 5, "learning_rate": 0.1, "loss": "squared"}
 
 
 def _param_types(space: dict) -> dict:
@@ -147,36 +129,84 @@ def _refit(p: Prepared, estimator) -> PipelineModel:
     return regression_pipeline(p.features, estimator).fit(p.train())
 
 
-def forest_random_search(p: Prepared, trials: int = FOREST_TRIALS, folds: int = 5) -> TreeSearch:
-    """Random search of forest settings by five-fold R^2."""
-    results, _ = _search(p, trees.FOREST_SPACE, trials, folds, trees.forest, "r2",
-                         cost=lambda prm: prm["num_trees"] * prm["max_depth"])
-    frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
-                                 _param_types(trees.FOREST_SPACE))
-    best = tuning.ranked(results, "r2")[0].params
-    return TreeSearch(frame, best,
-                      lambda: _refit(p, trees.forest(best, p.train().count(), label=LABEL)))
+def grouped_rows(p: Prepared, folds: int = 5) -> DataFrame:
+    """Key, split, fold, label and raw features, as ``grouped.predictions`` takes them."""
+    rows = p.rows if folds == 5 else assign_folds(p.rows.drop("fold"), folds, row_key(*KEY_COLUMNS), FOLD_SEED)
+    return rows.select(row_key(*KEY_COLUMNS).alias("key"), "split", "fold", F.col(LABEL).cast("double").alias("label"),
+                       F.array(*[present(c) for c in p.features]).alias("features"))
 
 
-def feature_importance(search: TreeSearch, names: list[str], top: int = 35) -> DataFrame:
-    """Impurity importance of the refitted forest's features, largest first, top ``top``."""
-    ranked = trees.importances(search.model.stages[-1], names)[:top]
-    rows = [(i + 1, name, value) for i, (name, value) in enumerate(ranked)]
-    return search.results.sparkSession.createDataFrame(
-        rows, "rank int, feature string, importance double")
+def forest_random_search(p: Prepared, path: str, trials: int = FOREST_TRIALS, folds: int = 5) -> DataFrame:
+    """Random search of forest settings by five-fold R^2; results are stored under ``path`` and found again."""
+    def search() -> DataFrame:
+        fold_sets = tuning.fold_data(p.train(), p.features, LABEL)
+        try:
+            candidates = tuning.sample_space(trees.FOREST_SPACE, trials, SEARCH_SEED)
+            found = tuning.evaluate(fold_sets, trees.forest, candidates, "r2",
+                                    cost=lambda prm: prm["num_trees"] * prm["max_depth"])
+        finally:
+            tuning.release(fold_sets)
+        return tuning.results_frame(p.rows.sparkSession, found, "r2", _param_types(trees.FOREST_SPACE))
+
+    return tuning.stored_results(path, p.rows, (trees.FOREST_SPACE, trials, folds, SEARCH_SEED), search)
+
+
+def boosting_random_search(p: Prepared, path: str, trials: int = BOOSTING_TRIALS, folds: int = 3) -> DataFrame:
+    """Random search of boosted trees (depth, rate, loss) by three-fold R^2; stored under ``path`` and found again."""
+    def search() -> DataFrame:
+        candidates = tuning.sample_space(trees.BOOSTING_SPACE, trials, SEARCH_SEED)
+        found = tuning.cross_validated(grouped_rows(p, folds), candidates, range(folds), fit_boosted, "r2")
+        return tuning.results_frame(p.rows.sparkSession, found, "r2", _param_types(trees.BOOSTING_SPACE))
+
+    return tuning.stored_results(path, p.rows, (trees.BOOSTING_SPACE, trials, folds, SEARCH_SEED), search)
+
+
+def best_settings(results: DataFrame, space: dict) -> dict:
+    """The settings ranked first."""
+    return results.where("best").select(*space).first().asDict()
+
+
+def tuned_forest(p: Prepared, results: DataFrame) -> PipelineModel:
+    """The best forest of a search, fitted on all training rows."""
+    best = best_settings(results, trees.FOREST_SPACE)
+    return _refit(p, trees.forest(best, p.train().count(), label=LABEL))
+
 
+def forest_scores(p: Prepared, results: DataFrame) -> DataFrame:
+    """Scores per split of the best forest of a search."""
+    found = tuned_forest(p, results).transform(p.rows)
+    return evaluation.regression_metrics(found.select("split", F.col(LABEL).alias("label"), "prediction"))
 
-def boosting_random_search(p: Prepared, trials: int = BOOSTING_TRIALS,
-                           folds: int = 3) -> TreeSearch:
-    """Random search of boosted trees (depth, rate, loss) by three-fold R^2."""
-    # Huber fits are a loop of Spark jobs per tree and take longest; deeper trees cost more.
-    results, _ = _search(p, trees.BOOSTING_SPACE, trials, folds,
-                         lambda prm, _n: trees.boosting(prm), "r2", parallelism=12,
-                         cost=lambda prm: (prm["loss"] == "huber") * 100 + prm["max_depth"])
-    frame = tuning.results_frame(p.rows.sparkSession, results, "r2",
-                                 _param_types(trees.BOOSTING_SPACE))
-    best = tuning.ranked(results, "r2")[0].params
-    return TreeSearch(frame, best, lambda: _refit(p, trees.boosting(best, label=LABEL)))
+
+def boosting_scores(p: Prepared, settings: dict[str, dict]) -> DataFrame:
+    """Scores per ``model`` and split of boosted trees fitted on all training rows, one task for each model."""
+    names = F.array(*[F.lit(name) for name in settings])
+    found = grouped.predictions(grouped_rows(p), [grouped.Fit(s) for s in settings.values()], fit_boosted)
+    named = found.withColumn("model", names[F.col("fit")]).withColumn("_both", F.struct("model", "split"))
+    return evaluation.regression_metrics(named, by="_both").select("_both.*", "rows", "mse", "rmse", "r2")
+
+
+def with_best_scores(results: DataFrame, scores: DataFrame) -> DataFrame:
+    """Search results with the R^2 of the refitted best setting on both splits in its row."""
+    reached = {r["split"]: r["r2"] for r in scores.collect()}
+    columns = [F.when(F.col("best"), F.lit(reached.get(s)).cast("double")).alias(f"{s}_r2") for s in ("train", "test")]
+    return results.select("*", *columns).orderBy("rank")
+
+
+def tree_model_scores(p: Prepared, forests: DataFrame, boostings: DataFrame) -> DataFrame:
+    """Scores on both splits of the tuned forest, the plain and the tuned boosted trees.
+
+    ``forests`` and ``boostings`` are results of the two random searches.
+    """
+    boosted = boosting_scores(p, {"boosted": PLAIN_BOOSTING, "boosted_tuned": best_settings(boostings, trees.BOOSTING_SPACE)})
+    return forest_scores(p, forests).select(F.lit("forest_tuned").alias("model"), "*").unionByName(boosted)
+
+
+def feature_importance(forest: PipelineModel, names: list[str], top: int = 35) -> DataFrame:
+    """Impurity importance of a fitted forest's features, largest first, top ``top``."""
+    ranked = trees.importances(forest.stages[-1], names)[:top]
+    rows = [(i + 1, name, value) for i, (name, value) in enumerate(ranked)]
+    return SparkSession.active().createDataFrame(rows, "rank int, feature string, importance double")
 
 
 def huber_boosting_predictions(p: Prepared, max_depth: int = 3,
@@ -239,53 +269,61 @@ def mlp_full_batch(p: Prepared) -> DataFrame:
     return evaluation.regression_metrics(scored)
 
 
-def _fold_scalers(train: DataFrame, features: list[str], folds: list[int]) -> dict:
-    """Median, mean and std per feature for each fold's training part and for all rows (-1)."""
-    scalers = {}
-    for f, model in tuning.fold_preprocessing(train, features, "fold", folds).items():
-        imputer, scaler = model.stages[0], model.stages[1]
-        scalers[f] = tuple(np.array([np.nan if v is None else v for v in vals], dtype=float)
-                           for vals in (imputer.getOrDefault(imputer.values),
-                                        scaler.getOrDefault(scaler.values),
-                                        scaler.getOrDefault(scaler.scales)))
-    medians = exact_medians(train, features)
-    stats = mean_and_std(train, [fill_expr(c, m) for c, m in zip(features, medians)])
-    scalers[-1] = tuple(np.array([np.nan if v is None else v for v in vals], dtype=float)
-                        for vals in (medians, [m for m, _ in stats], [s for _, s in stats]))
-    return scalers
+def _network(p: Prepared, settings: dict) -> neural.Net:
+    hidden = tuple(int(n) for n in settings["hidden"].split(","))
+    return neural.Net((len(p.features), *hidden, 1), settings["activation"], settings["alpha"])
+
+
+def _train_network(net: neural.Net, x: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    return partial(neural.predict, net, neural.train_minibatch(net, x, y))
+
+
+def network_trials(p: Prepared, folds: int = 5) -> list[tuning.Trial]:
+    """Fold RMSE of every network of the grid; imputation and scaling are learned outside the fold."""
+    grid = [{"hidden": ",".join(map(str, h)), "activation": act, "alpha": alpha}
+            for h in MLP_HIDDEN for act in MLP_ACTIVATIONS for alpha in MLP_ALPHAS]
+    return tuning.cross_validated(grouped_rows(p, folds), grid, range(folds), _train_network, settings=partial(_network, p))
 
 
 def mlp_grid_search(p: Prepared, folds: int = 5) -> DataFrame:
     """Five-fold grid search of mini-batch networks; one row per candidate, best ranked 1.
 
-    Imputation and scaling are refitted for every fold (and on all training
-    rows for the refit networks). Also reports, for each candidate, the test
-    RMSE of its network trained on all training rows.
+    Also reports, for each candidate, the test RMSE of its network trained on all training rows.
     """
-    raw = p.rows.select(*KEY_COLUMNS, "split", "fold", F.col(LABEL).cast("double").alias("label"),
-                        F.array(*[present(c) for c in p.features]).alias("features"))
-    train = raw.where(F.col("split") == "train")
-    fold_ids = list(range(folds))
-    scalers = _fold_scalers(p.train(), p.features, fold_ids)
-    nets = [neural.Net((len(p.features),) + h + (1,), act, alpha)
-            for h in MLP_HIDDEN for act in MLP_ACTIVATIONS for alpha in MLP_ALPHAS]
-    result = neural.train_grid(train, nets, fold_ids, scalers=scalers)
-    test = raw.where(F.col("split") == "test").persist()
-    out = []
-    for i, net in enumerate(nets):
-        scores = [math.sqrt(result.sse[(i, f)] / result.rows[(i, f)])
-                  for f in fold_ids if result.rows.get((i, f))]
-        scored = neural.score_rows(test, net, result.weights[(i, -1)], ["label"], scalers[-1])
-        out.append(tuning.Trial({"hidden": ",".join(str(h) for h in net.sizes[1:-1]),
-                                 "activation": net.activation, "alpha": net.alpha}, scores))
-        out[-1].test_rmse = evaluation.rmse(scored)
-    test.unpersist()
-    frame = tuning.results_frame(p.rows.sparkSession, out, "rmse",
-                                 {"hidden": "string", "activation": "string", "alpha": "double"})
+    trials = network_trials(p, folds)
+    types = {"hidden": "string", "activation": "string", "alpha": "double"}
+    frame = tuning.results_frame(p.rows.sparkSession, trials, "rmse", types)
+    whole = grouped.predictions(grouped_rows(p), [grouped.Fit(_network(p, t.params)) for t in trials], _train_network)
+    reached = {r["fit"]: r["rmse"] for r in
+               evaluation.regression_metrics(whole.where(F.col("split") == "test"), by="fit").collect()}
     tests = p.rows.sparkSession.createDataFrame(
-        [(t.params["hidden"], t.params["activation"], t.params["alpha"], t.test_rmse)
-         for t in out], "hidden string, activation string, alpha double, test_rmse double")
-    return frame.join(tests, ["hidden", "activation", "alpha"]).orderBy("rank")
+        [(*(t.params[k] for k in types), reached.get(i)) for i, t in enumerate(trials)],
+        ", ".join(f"{k} {v}" for k, v in types.items()) + ", test_rmse double")
+    return frame.join(tests, list(types)).orderBy("rank")
+
+
+def child_poverty_network_model(p: Prepared, model_path: str, scores_path: str) -> DataFrame:
+    """Tune, refit, save and reload a network; its settings and scores per split.
+
+    The score of every setting and fold is kept as a table at ``scores_path``. The saved pipeline holds
+    imputation, scaling and network; the reloaded one must predict as before.
+    """
+    spark, trials = p.rows.sparkSession, network_trials(p)
+    tuning.fold_scores(spark, trials, {"hidden": "string", "activation": "string", "alpha": "double"}).write.mode(
+        "overwrite").parquet(scores_path)
+    best = tuning.ranked(trials)[0].params
+    net = _network(p, best)
+    weights, scaling = grouped.fitted(grouped_rows(p), net, neural.train_minibatch)
+    same = {"inputCols": p.features, "outputCols": p.features}
+    fitted = PipelineModel([
+        MedianImputerModel(**same, values=scaling.medians.tolist()),
+        PopulationScalerModel(**same, values=scaling.means.tolist(), scales=scaling.stds.tolist()),
+        VectorAssembler(inputCols=p.features, outputCol=VECTOR_COL, handleInvalid="keep"),
+        neural.NetworkModel(sizes=list(net.sizes), activation=net.activation, weights=weights.tolist())])
+    model = save_and_reload(p, fitted, model_path)
+    scores = evaluation.regression_metrics(model.transform(p.rows).select("split", F.col(LABEL).alias("label"), "prediction"))
+    return scores.select("split", "rows", F.array(*map(F.lit, net.sizes[1:-1])).alias("hidden_layers"),
+                         F.lit(net.activation).alias("activation"), F.lit(net.alpha).alias("alpha"), "rmse", "r2")
 
 
 # Model-guided Lasso search ------------------------------------------------------
