@@ -67,7 +67,7 @@ def rows_of(values) -> list[tuple]:
 
 
 DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE",
-              "boolean": "BOOLEAN", "array<double>": "DOUBLE[]"}
+              "boolean": "BOOLEAN", "date": "DATE", "array<double>": "DOUBLE[]"}
 
 
 def _close(a, b) -> bool:

@@ -21,7 +21,8 @@ QUERIES = [
     "crime_partition_listing", "crime_partitioned_full", "crime_probe_ci", "jobs_agency_match",
     "abt_one_hot", "abt_stratified_split", "abt_grouped_split", "abt_cv_folds",
     "abt_variance_report", "train_medians", "train_scaling_stats", "abt_by_borough",
-    "abt_by_tract", "model_input_table",
+    "abt_by_tract", "model_input_table", "tract_match_audit", "tract_complaint_rates",
+    "tract_indicator_correlations", "borough_overview", "complaints_current",
 ]
 ORDERED = {"school_outcomes": "census_tract", "tract_eviction_totals": "censustract"}
 

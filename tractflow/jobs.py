@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tractflow.models import evaluation, trees
 from tractflow.plans import (
-    aggregates, base_table, features, modeling, prepare, quality, setup, split, tracts, wide,
+    aggregates, base_table, current, features, modeling, prepare, quality, ranking, reports, setup, split,
+    tracts, wide,
 )
-from tractflow.session import output_path, source_id
+from tractflow.session import cut_lineage, output_path, source_id
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import read_source
 from tractflow.streaming import counts as streaming
@@ -167,6 +168,36 @@ def abt_panel_sampled(spark: SparkSession, root: str) -> DataFrame:
     return base_table.abt_panel_sampled(*_src(spark, root, *_ABT_SOURCES))
 
 
+# Reports -----------------------------------------------------------------------
+
+def tract_complaint_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints per 1,000 residents for each census tract and year-category label."""
+    return reports.tract_complaint_rates(*_src(spark, root, "census", "census_block", "crime"))
+
+
+def tract_indicator_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each census measure with the complaint and eviction rates of tracts."""
+    rates = reports.tract_rates(*_src(spark, root, "census", "census_block", "crime", "evictions"))
+    return reports.tract_indicator_correlations(rates)
+
+
+def borough_overview(spark: SparkSession, root: str) -> DataFrame:
+    """People, child poverty, complaints, evictions, graduation and advertised city jobs of each borough."""
+    return reports.borough_overview(*_src(spark, root, "census", "crime", "evictions", "grad_outcomes", "hs_info", "jobs"))
+
+
+def tract_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Evictions per borough by whether the tract boxes agree with the recorded tract."""
+    return reports.tract_match_audit(*_src(spark, root, "census_block", "evictions"))
+
+
+def complaints_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every complaint, typed; unreadable records are set aside in a table of their own."""
+    crime, = _src(spark, root, "crime")
+    return current.complaints_current(spark, crime, output_path(spark, "complaints_current", root),
+                                      f"complaints_current_{source_id(root)}")
+
+
 # Data quality ----------------------------------------------------------------
 
 def abt_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -350,6 +381,29 @@ def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
     return modeling.split_scores(search.model, p, search.alpha)
 
 
+def _priority(spark: SparkSession, root: str) -> DataFrame:
+    census, *others = _src(spark, root, *_ABT_SOURCES)
+    facts = cut_lineage(base_table.borough_year_facts(*others))  # read the records once
+    p = prepare.prepare(base_table.panel_from_facts(census, facts))
+    search = modeling.lasso_grid_search(p, output_path(spark, "models/tract_priority", root))
+    return ranking.tract_priority_ranking(census, ranking.tract_predictions(census, facts, p.encoding, search.model))
+
+
+def tract_priority_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every census tract ranked by the child poverty that the tuned Lasso predicts, labelled or not."""
+    return _priority(spark, root)
+
+
+def tract_priority_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 tracts with the highest predicted child poverty."""
+    return ranking.most_needed(_priority(spark, root))
+
+
+def lasso_fold_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and RMSE of every Lasso penalty on every single fold."""
+    return modeling.lasso_fold_scores(_prepared(spark, root))
+
+
 # Streaming counts -------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str, counts: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractflow.functions.parsing import parse_number
@@ -87,6 +87,22 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", parts: int | None = None) -> DataFrame:
+    """Number all rows from 1 without gaps in the given order.
+
+    Rows are dealt into ranges of the order; each range is numbered by itself and starts where those before it
+    end, so no task sees all rows. The order should tell rows apart: equal rows are numbered in any order.
+    """
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = cut_lineage(df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranges.withColumn("_place", within).join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col("_start") + F.col("_place")).drop("_range", "_start", "_place"))
+
+
 def preview(df: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` rows, in no particular order, for a look at the data."""
     return df.limit(n)

@@ -128,6 +128,16 @@ def point_in_box_join(points: DataFrame, boxes: DataFrame, lat: str = "latitude"
     return joined.select(*points.columns, box_key)
 
 
+def boxes_of_points(points: DataFrame, boxes: DataFrame, box_key: str = "census_tract") -> DataFrame:
+    """Every row of ``points`` with the keys of all boxes that hold it, in a new column (``box_key`` and an s).
+
+    A point outside all boxes keeps its row and has an empty array. Rows of ``points`` must differ.
+    """
+    pairs = point_in_box_join(points, boxes, box_key=box_key)
+    none = points.withColumn(box_key, F.lit(None).cast("string"))
+    return pairs.unionByName(none).groupBy(*points.columns).agg(F.collect_set(box_key).alias(f"{box_key}s"))
+
+
 def count_in_boxes(pairs: DataFrame, weight: str, box_key: str = "census_tract",
                    by: Sequence[str] = (), name: str = "count") -> DataFrame:
     """Sum point weights per box (and ``by``) after the range join."""

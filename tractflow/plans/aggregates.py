@@ -105,10 +105,11 @@ def school_outcomes(grads: DataFrame, schools: DataFrame) -> DataFrame:
     return rows.join(located, "dbn", "inner").orderBy(F.col("census_tract").asc_nulls_last())
 
 
-def census_features(census: DataFrame) -> DataFrame:
-    """Tracts with a known child-poverty label: id, lower-cased borough and 33 measures."""
+def census_features(census: DataFrame, labelled: bool = True) -> DataFrame:
+    """Tracts with a known child-poverty label (or all tracts): id, lower-cased borough and 33 measures."""
     label = F.col("childpoverty")
-    return census.where(label.isNotNull() & ~F.isnan(label)).select(
+    rows = census.where(label.isNotNull() & ~F.isnan(label)) if labelled else census
+    return rows.select(
         F.col("censustract").alias("census_tract"), F.lower("borough").alias("borough"),
         *CENSUS_MEASURES)
 

@@ -35,9 +35,9 @@ def borough_year_facts(evictions: DataFrame, crime: DataFrame, grads: DataFrame,
     return join_all([e, k, g], ["borough", "relative_data_year"]).select(*FACT_COLUMNS)
 
 
-def panel_from_facts(census: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each labelled tract joined to every fact row of its borough, tract id kept first."""
-    tracts = aggregates.census_features(census)
+def panel_from_facts(census: DataFrame, facts: DataFrame, labelled: bool = True) -> DataFrame:
+    """Each labelled tract (or each tract) joined to every fact row of its borough, tract id kept first."""
+    tracts = aggregates.census_features(census, labelled)
     facts, _ = bounded_broadcast(facts)
     joined = tracts.join(facts, "borough", "inner")
     return joined.select("census_tract", *ABT_COLUMNS)

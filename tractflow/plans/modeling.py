@@ -82,6 +82,19 @@ def lasso_grid_search(p: Prepared, model_path: str, grid=tuple(tuning.LASSO_GRID
     return LassoSearch(results, best, model, model_path)
 
 
+def lasso_fold_scores(p: Prepared, grid=tuple(tuning.LASSO_GRID)) -> DataFrame:
+    """``alpha``, ``fold``, ``rows`` and ``rmse`` of every penalty on every fold of the training rows."""
+    train = p.train()
+    counts = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    folds = tuning.fold_data(train, p.features, LABEL)
+    try:
+        trials = tuning.evaluate_with(tuning.linear_cv(folds), [{"alpha": float(a)} for a in grid])
+        rows = [(t.params["alpha"], fd.fold, counts[fd.fold], score) for t in trials for fd, score in zip(folds, t.fold_scores)]
+    finally:
+        tuning.release(folds)
+    return train.sparkSession.createDataFrame(rows, "alpha double, fold int, rows long, rmse double")
+
+
 def refit_and_save(p: Prepared, alpha: float, path: str) -> PipelineModel:
     """Fit impute-scale-Lasso on all training rows, save it, reload it and verify predictions."""
     pipeline = regression_pipeline(p.features, linear_regression(alpha, label=LABEL))
