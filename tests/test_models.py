@@ -10,12 +10,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tractflow.models import evaluation, neural
+from tractflow.models import evaluation, neural, tuning
 from tractflow.models.linear import (
     fit_on_arrays, linear_regression, regression_pipeline, with_vector,
 )
 from tractflow.models.preprocessing import MedianImputer, PopulationScaler, approx_medians
-from tractflow.models.trees import HuberBoostingRegressor
+from tractflow.models.trees import HuberBoostingRegressor, forest, importances, weighted_blend
 from tractflow.plans.features import learn_categories, variance_report
 
 
@@ -201,3 +201,42 @@ def test_pipeline_save_and_load_predict_the_same(spark):
     p1 = [r["prediction"] for r in model.transform(df).collect()]
     p2 = [r["prediction"] for r in again.transform(df).collect()]
     assert p1 == p2
+
+
+def test_weighted_blend_by_hand(spark):
+    df = spark.createDataFrame([(1.0, 4.0), (3.0, -3.0)], "a double, b double")
+    got = [r["prediction"] for r in weighted_blend(df, ["a", "b"], [1.0, 2.0]).collect()]
+    assert got == pytest.approx([3.0, -1.0])
+
+
+def test_guided_search_finds_a_known_optimum():
+    space = {"alpha": ("loguniform", 1e-3, 1e3), "shift": ("uniform", -1.0, 1.0)}
+    trials = tuning.bayes_search(lambda p: [abs(math.log10(p["alpha"]) - 1) + (p["shift"] - 0.3) ** 2] * 2, space, n_iter=40)
+    best = tuning.ranked(trials)[0]
+    assert len(trials) == 40 and best.mean < 0.1
+    assert best.mean < min(t.mean for t in trials[:10])
+
+
+def test_grid_search_scores_equal_separate_fits(spark):
+    rng = np.random.default_rng(12)
+    x, y = rng.normal(size=(60, 2)), rng.normal(size=60)
+    rows = [(float(a), float(b), float(a - b + t), n % 3) for n, ((a, b), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
+    folds = tuning.fold_data(df, ["a", "b"], "label")
+    trial = tuning.evaluate_with(tuning.linear_cv(folds), [{"alpha": 0.0}])[0]
+    tuning.release(folds)
+    data = np.array(rows)
+    for fold, score in enumerate(trial.fold_scores):
+        held = data[:, 3] == fold
+        design = np.c_[np.ones(60), data[:, :2]]
+        w = np.linalg.lstsq(design[~held], data[~held, 2], rcond=None)[0]
+        assert score == pytest.approx(np.sqrt(np.mean((data[held, 2] - design[held] @ w) ** 2)))
+
+
+def test_forest_finds_the_step_and_the_feature_behind_it(spark):
+    rows = [(float(n % 7), float(n % 2), 10.0 * (n % 2)) for n in range(84)]
+    df = spark.createDataFrame(rows, "noise double, cause double, label double")
+    settings = {"num_trees": 5, "max_depth": 2, "min_split_fraction": 0.01, "min_leaf_fraction": 0.01, "feature_share": "all"}
+    model = regression_pipeline(["noise", "cause"], forest(settings, 84)).fit(df)
+    assert importances(model.stages[-1], ["noise", "cause"])[0] == ("cause", pytest.approx(1.0, abs=0.02))
+    assert evaluation.rmse(model.transform(df)) < 0.5

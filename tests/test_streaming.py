@@ -37,6 +37,17 @@ def test_stream_queries_equal_batch_sql(spark, odd):
                 expected_sql("complaints_by_tract_label"))
 
 
+def test_replaced_files_are_counted_afresh(spark, odd, tmp_path):
+    evictions, path = read_source(spark, odd, "evictions"), f"{tmp_path}/evictions.parquet"
+    bronx = F.lower("borough") == "bronx"
+    evictions.where(bronx).coalesce(1).write.parquet(path)
+    few = _rows(jobs.evictions_by_borough_year_stream(spark, str(tmp_path)))
+    evictions.where(~bronx).coalesce(1).write.mode("append").parquet(path)
+    assert _rows(jobs.evictions_by_borough_year_stream(spark, str(tmp_path))) == _rows(aggregates.evictions_by_borough_year(evictions))
+    evictions.where(bronx).coalesce(1).write.mode("overwrite").parquet(path)
+    assert _rows(jobs.evictions_by_borough_year_stream(spark, str(tmp_path))) == few
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 

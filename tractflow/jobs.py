@@ -406,16 +406,19 @@ def lasso_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming counts -------------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, name: str, counts: DataFrame,
-            schema: str) -> DataFrame:
-    base = output_path(spark, f"streams/{name}", root)
+def _stream(spark: SparkSession, root: str, name: str, counts: DataFrame, schema: str, *sources: str) -> DataFrame:
+    base = streaming.state_folder(spark, output_path(spark, f"streams/{name}", root), [_pattern(root, s) for s in sources])
     streaming.run_counts(counts, f"{base}/counts", f"{base}/checkpoint")
     return streaming.current_counts(spark, f"{base}/counts", schema)
 
 
-def _source_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
+def _pattern(root: str, source: str) -> str:
     # A pattern may match a single file as well as a folder of part files.
-    return streaming.read_stream(spark, f"{root}/[{source[0]}]{source[1:]}.parquet", SOURCES[source])
+    return f"{root}/[{source[0]}]{source[1:]}.parquet"
+
+
+def _source_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
+    return streaming.read_stream(spark, _pattern(root, source), SOURCES[source])
 
 
 def complaints_by_borough_year_type_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -423,14 +426,14 @@ def complaints_by_borough_year_type_stream(spark: SparkSession, root: str) -> Da
     counts = aggregates.complaints_by_borough_year_type(_source_stream(spark, root, "crime"))
     return _stream(spark, root, "complaints_by_borough_year_type", counts,
                    "borough string, relative_data_year int, complaint_type string, "
-                   "annual_complaint_counts bigint")
+                   "annual_complaint_counts bigint", "crime")
 
 
 def evictions_by_borough_year_stream(spark: SparkSession, root: str) -> DataFrame:
     """Eviction counts per borough and relative year, kept current from a stream."""
     counts = aggregates.evictions_by_borough_year(_source_stream(spark, root, "evictions"))
     return _stream(spark, root, "evictions_by_borough_year", counts,
-                   "borough string, relative_data_year int, annual_evictions_x_borough bigint")
+                   "borough string, relative_data_year int, annual_evictions_x_borough bigint", "evictions")
 
 
 def complaints_by_tract_label_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -438,7 +441,8 @@ def complaints_by_tract_label_stream(spark: SparkSession, root: str) -> DataFram
     blocks, = _src(spark, root, "census_block")
     counts = streaming.tract_label_counts(_source_stream(spark, root, "crime"), blocks)
     return _stream(spark, root, "complaints_by_tract_label", counts,
-                   "census_tract string, year string, annual_complaints_x_census_tract bigint")
+                   "census_tract string, year string, annual_complaints_x_census_tract bigint",
+                   "crime", "census_block")
 
 
 # Tree ensembles ---------------------------------------------------------------

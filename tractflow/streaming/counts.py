@@ -11,14 +11,16 @@ Each micro-batch writes the current counts to a folder of its own, so readers
 always find a complete table. The sink
 is idempotent per batch, and source offsets and state are checkpointed, so
 a stopped job resumes where it left off without losing or double counting
-records.
+records. A file is read once; if one that was read is replaced or removed, all
+files are counted again from the start (``state_folder``).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tractflow.functions.parsing import parse_number, parse_us_date, year_label
 from tractflow.operators.spatial import bounding_boxes, point_in_box_join
@@ -36,6 +38,29 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def state_folder(spark: SparkSession, base: str, sources: list[str]) -> str:
+    """Folder under ``base`` for the state and counts of a stream that fits the files in ``sources`` as they are.
+
+    Paths, sizes and times of the files are recorded. As long as every recorded file is unchanged the
+    folder stays the same and only new files are read; else a new folder is taken.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sources)
+             .select("path", "length", "modificationTime"))
+    schema, same = StructType([*files.schema.fields, StructField("run", LongType())]), files.columns
+    try:
+        seen = spark.read.schema(schema).parquet(f"{base}/files")
+        run = seen.agg(F.max("run")).first()[0] or 0
+    except AnalysisException:  # the stream's first run
+        seen, run = spark.createDataFrame([], schema), 0
+    seen = seen.where(F.col("run") == run).select(*same)
+    if seen.join(files, same, "left_anti").limit(1).count():
+        new, run = files, run + 1
+    else:
+        new = files.join(seen, same, "left_anti")
+    new.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/run={run}"
+
+
 def run_counts(counts: DataFrame, table_path: str, checkpoint: str,
                until_caught_up: bool = True):
     """Run a streaming aggregate, writing the full current counts under ``table_path``.
