@@ -32,6 +32,8 @@ from tractflow.models.linear import VECTOR_COL
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
+# Rows whose gradient one task adds up in a full-batch step.
+ROWS_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -125,23 +127,30 @@ def train_full_batch(rows: DataFrame, net: Net, steps: int = 300, lr: float = 0.
     """Full-batch Adam on mean squared error; each step is one Spark job."""
     w = init_weights(net, seed)
     m, v = np.zeros_like(w), np.zeros_like(w)
-    data = rows.select("features", "label").persist()
-    n = data.count()
+
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"x": [_matrix(pdf["features"]).tobytes()], "n": [len(pdf)],
+                                    "y": [pdf["label"].to_numpy(dtype=float).tobytes()]})
+
+    # Rows are turned into blocks of numbers once, not at every step, and so few rows don't need many tasks.
+    # The gradient is the same sum however the rows are dealt.
+    n = rows.count()
+    data = (rows.select("features", "label").coalesce(-(-n // ROWS_PER_BLOCK) or 1)
+            .mapInPandas(pack, "x binary, n long, y binary").persist())
     for t in range(1, steps + 1):
         current = w
 
         def partial(batches, current=current):
-            sse, grad, count = 0.0, np.zeros_like(current), 0
+            grad = np.zeros_like(current)
             for pdf in batches:
-                if len(pdf):
-                    s, g = gradient(net, current, _matrix(pdf["features"]),
-                                    pdf["label"].to_numpy(dtype=float))
-                    sse, grad, count = sse + s, grad + g, count + len(pdf)
-            yield pd.DataFrame({"n": [count], "sse": [sse], "grad": [grad.tolist()]})
-
-        parts = data.mapInPandas(partial, "n long, sse double, grad array<double>").collect()
-        g = sum(np.asarray(p["grad"]) for p in parts) / n
-        w, m, v = adam_step(w, g, m, v, t, lr)
+                for x, rows_in, y in zip(pdf["x"], pdf["n"], pdf["y"]):
+                    grad += gradient(net, current, np.frombuffer(x).reshape(rows_in, -1), np.frombuffer(y))[1]
+            yield pd.DataFrame({"grad": [grad.tolist()]})
+
+        parts = data.mapInPandas(partial, "grad array<double>").collect()
+        w, m, v = adam_step(w, sum(np.asarray(p["grad"]) for p in parts) / n, m, v, t, lr)
     data.unpersist()
     return w
 

@@ -28,6 +28,7 @@ from tractflow.models.preprocessing import MedianImputerModel, PopulationScalerM
 from tractflow.plans.features import LABEL, model_input
 from tractflow.plans.prepare import Prepared
 from tractflow.plans.split import FOLD_SEED, KEY_COLUMNS, assign_folds
+from tractflow.session import cut_lineage
 
 DEFAULT_ALPHA = 0.1
 
@@ -39,7 +40,7 @@ def model_rows(p: Prepared) -> DataFrame:
 
 def linear_predictions(p: Prepared, alpha: float = 0.0) -> DataFrame:
     """Fit OLS (``alpha`` 0) or Lasso on training rows; predict every row."""
-    rows = model_rows(p).persist()
+    rows = cut_lineage(model_rows(p))
     model = fit_on_arrays(rows.where(F.col("split") == "train"), alpha)
     return predict_arrays(model, rows).select(*KEY_COLUMNS, "split", "label", "prediction")
 
@@ -274,7 +275,7 @@ MLP_ALPHAS = [1e-4, 5e-4, 1e-3]
 
 def mlp_full_batch(p: Prepared) -> DataFrame:
     """ReLU network trained by full-batch Adam on training rows; scores per split."""
-    rows = model_rows(p).persist()
+    rows = cut_lineage(model_rows(p))
     net = neural.Net((len(p.features),) + FULL_BATCH_HIDDEN + (1,), "relu")
     weights = neural.train_full_batch(rows.where(F.col("split") == "train"), net,
                                       FULL_BATCH_STEPS, FULL_BATCH_RATE)

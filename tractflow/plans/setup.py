@@ -141,12 +141,14 @@ def crime_sampled_partitioned(spark: SparkSession, crime: DataFrame, table: str,
     """Keyed 2% sample of complaint numbers, written partitioned and read back.
 
     The setup probe is then run on the copy, where the category and borough
-    predicates prune to one partition folder, and must agree with the probe
-    on the sampled source rows.
+    predicates prune to one partition folder, and must agree with the number of
+    matching rows that was counted while the copy was written.
     """
-    sample = keyed_sample(crime, "cmplnt_num", fraction, seed)
+    seen = Observation(f"written_{table}")
+    matching = F.count_if(F.coalesce(setup_probes()["crime"], F.lit(False)))
+    sample = keyed_sample(crime, "cmplnt_num", fraction, seed).observe(seen, matching.alias("matching"))
     copy = write_crime_partitioned(spark, sample, table, path)
-    on_copy, on_source = crime_probe_ci(copy).count(), crime_probe_ci(sample).count()
+    on_copy, on_source = crime_probe_ci(copy).count(), seen.get["matching"]
     if on_copy != on_source:
         raise RuntimeError(f"probe on {table} found {on_copy} rows, the source sample {on_source}")
     return copy
