@@ -191,6 +191,18 @@ def tract_match_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.tract_match_audit(*_src(spark, root, "census_block", "evictions"))
 
 
+def tract_offense_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Offenses that are more common in a tract than its total would suggest."""
+    return reports.tract_offense_profile(*_src(spark, root, "census_block", "crime"))
+
+
+def school_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    """Graduation and dropout shares of each high school beside the measures of its tract."""
+    census, blocks, crime, evictions = _src(spark, root, "census", "census_block", "crime", "evictions")
+    rates = reports.tract_rates(census, blocks, crime, evictions)
+    return reports.school_neighbourhoods(*_src(spark, root, "hs_info", "grad_outcomes"), census, rates)
+
+
 def complaints_current(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of every complaint, typed; unreadable records are set aside in a table of their own."""
     crime, = _src(spark, root, "crime")
@@ -210,6 +222,11 @@ def abt_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     return quality.sparse_columns(abt_panel(spark, root))
 
 
+def abt_by_tract_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the tract version of the base table, sparse columns marked."""
+    return quality.sparsity_report(abt_by_tract(spark, root))
+
+
 def abt_missing_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per combination of missing base-table columns."""
     return quality.missing_patterns(abt_panel(spark, root))

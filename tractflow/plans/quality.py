@@ -48,6 +48,12 @@ def sparse_columns(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFr
         (F.col("null_count") / F.col("row_count")).alias("null_fraction"))
 
 
+def sparsity_report(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
+    """Missing values of every column and whether they make it too sparse to keep."""
+    return null_profile(df).select("column_name", "null_count", "row_count",
+                                   (F.col("null_count") > F.lit(threshold) * F.col("row_count")).alias("sparse"))
+
+
 def drop_sparse(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
     """``df`` without its sparse columns (one small report job decides which)."""
     names = [r["column_name"] for r in sparse_columns(df, threshold).collect()]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractflow.functions.parsing import area_key, parse_integer, parse_number
+from tractflow.functions.parsing import parse_integer, parse_number, parse_us_date
 from tractflow.operators.relational import enrich
-from tractflow.operators.spatial import bounding_boxes, boxes_of_points
+from tractflow.operators.spatial import (
+    bounding_boxes, boxes_of_points, count_in_boxes, count_points, point_in_box_join,
+)
 from tractflow.plans import aggregates, tracts
+from tractflow.session import cut_lineage
 from tractflow.sources.schemas import CENSUS_MEASURES
 
 #: County part of a tract id, by borough.
@@ -62,6 +65,55 @@ def tract_indicator_correlations(rates: DataFrame) -> DataFrame:
     return rates.agg(F.array(*found).alias("found")).select(F.explode("found").alias("r")).select("r.*")
 
 
+def tract_offense_profile(blocks: DataFrame, crime: DataFrame) -> DataFrame:
+    """Complaints per tract and offense against what the tract's and the offense's totals would suggest.
+
+    ``excess`` is the difference in units of the square root of the expected number; ``excess_rank``
+    orders a tract's offenses by it. Complaints without an offense are left out.
+    """
+    offense = F.upper(F.trim("ofns_desc"))
+    named = (crime.withColumn("offense", offense).where(F.col("offense").isNotNull() & ~F.col("offense").isin("", "(NULL)"))
+             .where(F.year(parse_us_date("cmplnt_fr_dt")) >= aggregates.LABEL_FIRST_YEAR))
+    pairs = point_in_box_join(count_points(named, by=["offense"], name="n"), bounding_boxes(blocks))
+    counts = cut_lineage(count_in_boxes(pairs, "n", by=["offense"], name="complaints"))
+    by_offense = counts.groupBy("offense").agg(F.sum("complaints").alias("_offense"))
+    everything = counts.agg(F.sum("complaints")).first()[0] or 1
+    tract = Window.partitionBy("census_tract")
+    expected = F.sum("complaints").over(tract) * F.col("_offense") / F.lit(everything)
+    rows = counts.join(by_offense, "offense").withColumn("expected", expected)
+    excess = (F.col("complaints") - F.col("expected")) / F.sqrt("expected")
+    order = tract.orderBy(F.desc("excess"), "offense")
+    return rows.withColumn("excess", excess).select("census_tract", "offense", "complaints", "expected", "excess",
+                                                    F.row_number().over(order).alias("excess_rank"))
+
+
+def own_tract(borough: Column, code: str) -> Column:
+    """Tract id from a borough's name and a tract code of one to six digits; NULL for other values."""
+    county = F.element_at(F.create_map(*[F.lit(x) for pair in COUNTY_CODES.items() for x in pair]), F.lower(borough))
+    digits = F.when(F.col(code).rlike(r"^[0-9]{1,6}\z"), F.lpad(code, 6, "0"))
+    return F.concat(F.lit(STATE_CODE), county, digits)
+
+
+def school_neighbourhoods(schools: DataFrame, grads: DataFrame, census: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every high school's graduation and dropout shares beside child poverty and ``tract_rates`` of its tract.
+
+    The shares add up the school's total cohorts of 2002 to 2006; repeated outcome rows count once.
+    """
+    fields = ["total_cohort", "total_grads_n", "dropped_out_n"]
+    cohorts = grads.where((F.col("demographic") == "Total Cohort") & F.col("cohort").isin("2002", "2003", "2004", "2005", "2006"))
+    numbers = cohorts.select("dbn", "cohort", *[parse_number(c).alias(c) for c in fields]).dropna(subset=fields).distinct()
+    sums = numbers.groupBy("dbn").agg(*[F.sum(c).alias(c) for c in fields])
+    share = lambda c: F.when(F.col("total_cohort") != 0, F.col(c) / F.col("total_cohort"))
+    poverty = census.select(F.col("censustract").alias("census_tract"),
+                            F.when(~F.isnan("childpoverty"), F.col("childpoverty")).alias("childpoverty"))
+    rows = schools.select("dbn", "school_name", F.lower("borough").alias("borough"),
+                          own_tract(F.col("borough"), "census_tract").alias("census_tract"))
+    joined = enrich(rows, [(sums, "dbn", "left"), (poverty, "census_tract", "left"),
+                           (rates.select("census_tract", "complaints_per_1000", "evictions_per_1000"), "census_tract", "left")])
+    return joined.select("dbn", "school_name", "borough", "census_tract", share("total_grads_n").alias("graduation_share"),
+                         share("dropped_out_n").alias("dropout_share"), "childpoverty", "complaints_per_1000", "evictions_per_1000")
+
+
 def advertised_positions(postings: DataFrame) -> DataFrame:
     """Advertised positions per lower-cased place: what follows the last comma of the work location.
 
@@ -103,12 +155,9 @@ def tract_match_audit(blocks: DataFrame, evictions: DataFrame) -> DataFrame:
     An eviction is located if it has coordinates, a borough with a county code and a tract code of one to
     six digits. Evictions that agree in all of these are matched once, with their number.
     """
-    borough = area_key("borough")
-    county = F.element_at(F.create_map(*[F.lit(x) for pair in COUNTY_CODES.items() for x in pair]), borough)
-    code = F.when(F.col("census_tract").rlike(r"^[0-9]{1,6}\z"), F.lpad("census_tract", 6, "0"))
     places = evictions.select(F.lower("borough").alias("borough"), parse_number("latitude").alias("latitude"),
                               parse_number("longitude").alias("longitude"),
-                              F.concat(F.lit(STATE_CODE), county, code).alias("own_tract"))
+                              own_tract(F.col("borough"), "census_tract").alias("own_tract"))
     places = places.groupBy(*places.columns).agg(F.count(F.lit(1)).alias("n"))
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("own_tract").isNotNull()
     boxed = boxes_of_points(places.where(located), bounding_boxes(blocks))
