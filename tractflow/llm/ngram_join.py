@@ -3,9 +3,9 @@
 Overlaps of n-gram sets are the product of the document by n-gram incidence
 matrix with its transpose. Set sizes alone rule out most of it:
 
-* Two sets that reach the similarity share an n-gram among the first few of
-  each, in any common order; how few follows from the size. The order puts rare
-  n-grams first, so passages that many documents share seldom count.
+* The sizes of two sets say in how many n-grams they may differ and still be
+  similar. With the columns dealt into more blocks than that, similar sets agree
+  on a whole block. Documents that merely share a passage hardly ever do.
 * Rows connected in this way are multiplied, a block of columns at a time.
   Pairs whose count so far plus what is left can't reach the overlap that their
   sizes require are discarded.
@@ -29,55 +29,41 @@ from tractflow.llm.components import connected_components, spread_labels
 from tractflow.llm.shingles import mixed, shingle_sets
 from tractflow.llm.storage import stored
 
-#: Counters that n-grams share by hash. They only order n-grams, so sharing costs speed, not links.
-COUNTERS = 1 << 22
-_PARTS = 64
 #: Between the sizes of neighbouring levels, or more if similar sets may differ more.
 LEVEL_RATIO = 1.5
+#: Blocks of columns for each n-gram in which similar sets of a level may differ.
+BLOCKS = 1.2
 TILE_ROWS = 1024
 TILE_NGRAMS = 2_000_000
 COLUMNS_AT_ONCE = 4096
 
 
-def count_ngrams(docs: DataFrame, width: int) -> np.ndarray:
-    """How common the n-grams of each counter are over all documents, as steps of a doubling by fourths."""
+def block_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, one of which it shares with every other set of ``percent`` similarity.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, sets in shingle_sets(batch.column("text"), width):
-                counts += np.bincount(np.concatenate(sets).view(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
-        if counts.any():
-            parts = [x.tobytes() for x in np.split(np.minimum(counts, 65535).astype("<u2"), _PARTS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
-
-    def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in part.column("counts"))
-        steps = np.minimum(255, 4 * np.log2(1 + total)).astype(np.uint8)
-        return pa.table({"part": part.column("part")[:1], "counts": pa.array([steps.tobytes()], pa.binary())})
-
-    kind, steps = "part int, counts binary", np.zeros((_PARTS, COUNTERS // _PARTS), np.uint8)
-    for part, found in docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
-        steps[part] = np.frombuffer(found, np.uint8)
-    return steps.ravel()
-
-
-def first_ngrams(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the rarest n-grams of a set, one of which it shares with every set of ``percent`` similarity.
-
-    A key also holds a level of sizes, so that sets of very different sizes share
-    none. A set that could have a partner on the next level signs there too.
+    A key stands for the set's n-grams in one block of columns. Sets of a level of
+    sizes share the blocks; a set that could have a smaller partner on the level
+    below signs there too. Of two similar sets at most ``apart`` blocks differ, so
+    the first ``apart + 1`` of each, fullest blocks first, have one in common. Should a
+    set fill too few blocks for that, single n-grams are keys as well.
     """
-    size = len(ngrams)
-    if not size:
-        return ngrams
-    step = common[ngrams.view(np.int64) & (COUNTERS - 1)].astype(np.uint64)
-    ordered = (step << np.uint64(56)) | (ngrams >> np.uint64(8))
-    count = size - -(-size * percent // 100) + 1
-    rarest = np.partition(ordered, count - 1)[:count]
+    size, keys = len(ngrams), [np.zeros(0, np.uint64)]
+    apart = size * (100 - percent) // percent
     ratio = max(LEVEL_RATIO, 101 / percent)
-    levels = {int(math.log(x) / math.log(ratio)) for x in (size, size * 100 // percent)}
-    return np.concatenate([mixed(rarest + mixed(np.array([x], np.uint64))) for x in levels])
+    for level in {int(math.log(x) / math.log(ratio)) for x in (size, -(-size * percent // 100)) if x}:
+        most = (ratio ** (level + 1) + 1) * (100 - percent) / percent
+        if most < 1:  # sets this small are equal or not similar
+            continue
+        salt, blocks = mixed(np.array([level], np.uint64)), np.uint64(BLOCKS * most + 2)
+        block = ((ngrams >> np.uint64(32)) * blocks) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(block, prepend=blocks))
+        found = mixed(np.add.reduceat(mixed(ngrams ^ salt), starts))
+        if len(found) > apart:
+            filled = np.diff(starts, append=size)
+            keys.append(found[np.lexsort((found, -filled))[: apart + 1]])
+        else:
+            keys += [found, mixed(ngrams[: size - -(-size * percent // 100) + 1] + salt)]
+    return np.concatenate(keys)
 
 
 def set_rows(sets: list[np.ndarray]) -> list[int | None]:
@@ -139,12 +125,11 @@ def _tiles(rows: DataFrame, percent: int) -> DataFrame:
 def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``set`` of every row; linked rows share a ``set``, null if they have no words."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    common = count_ngrams(docs, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), width):
-                keys = [first_ngrams(s, common, percent).view(np.int64) for s in sets]
+                keys = [block_keys(s, percent).view(np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(first, len(sets)) for c in ("doc_id", "text_key")),
@@ -154,7 +139,7 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     signed = stored(docs.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, node long, keys array<long>"), "ngrams")
 
-    # Rows that share one of their first n-grams, each tied to the smallest of them.
+    # Rows that agree on a block, each tied to the smallest of them.
     keyed = signed.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     ties = keyed.join(shared.select("key", "low"), "key").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
