@@ -33,8 +33,11 @@ _CUT_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start",
                         ("ids", pa.binary()), ("ids_crc32", pa.int64())])
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """The documents' ids, each closed with ``end_id``, in pieces of at most ``capacity``."""
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, remember: bool = True) -> DataFrame:
+    """The documents' ids, each closed with ``end_id``, in pieces of at most ``capacity``.
+
+    Workers ``remember`` the words they have met for their next task, or free that memory (about 130 MB each).
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
@@ -47,6 +50,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
                     rows += [(doc_ids[first + k], n, start // 4, len(x := whole[start : start + step]) // 4, x, zlib.crc32(x))
                              for n, start in enumerate(range(0, len(whole), step))]
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _CUT_ARROW)], schema=_CUT_ARROW)
+        if not remember:
+            encoder.cache_clear()
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(cut, _CUT)
 
@@ -160,7 +166,8 @@ def make_plan(histogram: np.ndarray, capacity: int) -> Plan:
                 np.array([r[3] for r in order], np.int64), sequences)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
+                   remember: bool = True) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``) into few sequences of at most ``capacity`` ids.
 
     ``tokenizer`` is the tokenizer's file. Only documents longer than a
@@ -169,8 +176,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     ``sequence_id`` and ``offset`` there: a sequence is the ``ids`` of its pieces, laid end
     to end by ``offset``. A null or empty text is its end id alone; repeated rows are
     packed each for itself; other columns are ignored; an empty table gives no rows.
+    Without ``remember``, workers free the memory of their words after each task.
     """
-    pieces = stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces")
+    pieces = stored(cut_documents(docs, tokenizer, capacity, end_id, remember), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         histogram[row["length"]] = row["count"]
