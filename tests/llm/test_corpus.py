@@ -174,6 +174,19 @@ def test_ngram_join_equals_all_pairs(spark, monkeypatch, width, percent):
     assert ngram_join.link_documents(table.limit(0), width, percent).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_block_key(percent):
+    draw = np.random.default_rng(percent)
+    for size in [*range(4, 60)] * 12 + [100, 333, 1000, 3000] * 10:
+        every = np.unique(draw.integers(0, 2**64, size, np.uint64))
+        apart = size * (100 - percent) // 100  # as different as similar sets can be
+        left = draw.integers(0, apart + 1)
+        order = draw.permutation(size)
+        a, b = np.sort(every[order[left:]]), np.sort(every[np.r_[order[:left], order[apart:]]])
+        if apart:
+            assert np.intersect1d(ngram_join.block_keys(a, percent), ngram_join.block_keys(b, percent)).size
+
+
 def _vectors(spark, draw, groups=40):
     rows = [(-1, None, 0), (-2, [0.0] * 8, 0), (-3, [float("nan")] * 8, 0), (-4, [None] * 8, 0), (-5, [1.0] * 8, None)]
     for g in range(groups):
