@@ -24,6 +24,7 @@ QUERIES = [
     "abt_by_tract", "model_input_table", "tract_match_audit", "tract_complaint_rates",
     "tract_indicator_correlations", "borough_overview", "complaints_current",
     "abt_by_tract_null_profile", "tract_offense_profile", "school_neighbourhoods",
+    "incident_tract_lookup",
 ]
 ORDERED = {"school_outcomes": "census_tract", "tract_eviction_totals": "censustract"}
 

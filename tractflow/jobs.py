@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tractflow.models import evaluation, trees
 from tractflow.plans import (
-    aggregates, base_table, current, features, modeling, prepare, quality, ranking, reports, setup, split,
+    aggregates, base_table, bias, current, features, modeling, prepare, quality, ranking, reports, setup, split,
     tracts, wide,
 )
 from tractflow.session import cut_lineage, output_path, source_id
@@ -117,6 +117,11 @@ def complaint_box_pairs(spark: SparkSession, root: str) -> DataFrame:
     return tracts.complaint_box_pairs(*_src(spark, root, "census_block", "crime"))
 
 
+def incident_tract_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint and eviction coordinate placed in exactly one tract."""
+    return tracts.incident_tract_lookup(*_src(spark, root, "census_block", "crime", "evictions"))
+
+
 def complaint_points(spark: SparkSession, root: str) -> DataFrame:
     """Distinct complaint coordinates and year-category labels from 2017 on."""
     return tracts.complaint_points(*_src(spark, root, "crime"))
@@ -398,12 +403,17 @@ def lasso_grouped_holdout(spark: SparkSession, root: str) -> DataFrame:
     return modeling.split_scores(search.model, p, search.alpha)
 
 
-def _priority(spark: SparkSession, root: str) -> DataFrame:
+def _priority_model(spark: SparkSession, root: str) -> tuple:
     census, *others = _src(spark, root, *_ABT_SOURCES)
     facts = cut_lineage(base_table.borough_year_facts(*others))  # read the records once
     p = prepare.prepare(base_table.panel_from_facts(census, facts))
     search = modeling.lasso_grid_search(p, output_path(spark, "models/tract_priority", root))
-    return ranking.tract_priority_ranking(census, ranking.tract_predictions(census, facts, p.encoding, search.model))
+    return census, facts, p.encoding, search.model
+
+
+def _priority(spark: SparkSession, root: str) -> DataFrame:
+    census, facts, encoding, model = _priority_model(spark, root)
+    return ranking.tract_priority_ranking(census, ranking.tract_predictions(census, facts, encoding, model))
 
 
 def tract_priority_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +426,19 @@ def tract_priority_shortlist(spark: SparkSession, root: str) -> DataFrame:
     return ranking.most_needed(_priority(spark, root))
 
 
+def tract_priority_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature raises or lowers a tract's predicted child poverty in the priority ranking."""
+    census, facts, encoding, model = _priority_model(spark, root)
+    return ranking.tract_priority_reasons(ranking.feature_rows(census, facts, encoding), model)
+
+
+def prediction_bias_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the predicted child poverty by borough and largest population group, in tracts new to the model."""
+    p = _prepared(spark, root, grouped=True)
+    alpha = modeling.best_penalty(modeling.penalty_trials(p))
+    return bias.prediction_bias_audit(*_src(spark, root, "census"), bias.unseen_predictions(p, alpha))
+
+
 def lasso_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     """Rows and RMSE of every Lasso penalty on every single fold."""
     return modeling.lasso_fold_scores(_prepared(spark, root))

@@ -63,22 +63,30 @@ class LassoSearch:
     path: str
 
 
+def penalty_trials(p: Prepared, grid=tuple(tuning.LASSO_GRID)) -> list[tuning.Trial]:
+    """Fold RMSE of every Lasso penalty on training rows."""
+    folds = tuning.fold_data(p.train(), p.features, LABEL)
+    try:
+        return tuning.evaluate_with(tuning.linear_cv(folds), [{"alpha": float(a)} for a in grid])
+    finally:
+        tuning.release(folds)
+
+
+def best_penalty(trials: list[tuning.Trial]) -> float:
+    """The penalty of lowest mean RMSE; among equal ones the smallest."""
+    return tuning.ranked(trials, "rmse", lambda prm: prm["alpha"])[0].params["alpha"]
+
+
 def lasso_grid_search(p: Prepared, model_path: str, grid=tuple(tuning.LASSO_GRID)) -> LassoSearch:
     """Five-fold search over the penalty grid, refit of the best on all training rows, save.
 
     Medians and scaling are refitted within each fold. The refitted pipeline
     is saved, loaded again and checked to predict exactly as before saving.
     """
-    train = p.train()
-    folds = tuning.fold_data(train, p.features, LABEL)
-    try:
-        trials = tuning.evaluate_with(tuning.linear_cv(folds),
-                                      [{"alpha": float(a)} for a in grid])
-    finally:
-        tuning.release(folds)
-    results = tuning.results_frame(train.sparkSession, trials, "rmse",
+    trials = penalty_trials(p, grid)
+    results = tuning.results_frame(p.rows.sparkSession, trials, "rmse",
                                    tie_key=lambda prm: prm["alpha"])
-    best = tuning.ranked(trials, "rmse", lambda prm: prm["alpha"])[0].params["alpha"]
+    best = best_penalty(trials)
     model = refit_and_save(p, best, model_path)
     return LassoSearch(results, best, model, model_path)
 

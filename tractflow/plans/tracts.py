@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.functions.parsing import parse_us_date, year_label
+from tractflow.functions.parsing import parse_number, parse_us_date, year_label
+from tractflow.operators.nearest import closest, distance_m, nearest_places
+from tractflow.operators.relational import bounded_broadcast
 from tractflow.operators.spatial import (
-    bounding_boxes, count_in_boxes, count_points, point_in_box_join,
+    bounding_boxes, boxes_of_points, count_in_boxes, count_points, point_in_box_join,
 )
 from tractflow.plans.aggregates import LABEL_FIRST_YEAR
+from tractflow.session import cut_lineage
 from tractflow.sources.schemas import CENSUS_MEASURES
 
 
@@ -92,3 +95,34 @@ def complaints_by_tract_label(blocks: DataFrame, crime: DataFrame,
     counts = count_in_boxes(pairs, "complaint_count", by=["label"],
                             name="annual_complaints_x_census_tract")
     return counts.withColumnRenamed("label", "year")
+
+
+def incident_points(crime: DataFrame, evictions: DataFrame) -> DataFrame:
+    """Distinct coordinates on the globe with the complaints and the evictions recorded there."""
+    def located(df: DataFrame, complaints: int, evicted: int) -> DataFrame:
+        return df.select(parse_number("latitude").alias("latitude"), parse_number("longitude").alias("longitude"),
+                         F.lit(complaints).alias("complaints"), F.lit(evicted).alias("evictions"))
+
+    rows = located(crime, 1, 0).unionByName(located(evictions, 0, 1))
+    on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return rows.where(on_globe).groupBy("latitude", "longitude").agg(
+        F.sum("complaints").alias("complaints"), F.sum("evictions").alias("evictions"))
+
+
+def incident_tract_lookup(blocks: DataFrame, crime: DataFrame, evictions: DataFrame) -> DataFrame:
+    """Every incident coordinate placed in one tract: that of the nearest block coordinate.
+
+    Only tracts whose boxes hold the point compete, or all tracts if none does, so a point between boxes isn't
+    lost and one in several boxes isn't counted twice.
+    """
+    known = blocks.where(~F.isnan("latitude") & ~F.isnan("longitude")).select(
+        F.substring("blockCode", 1, 11).alias("census_tract"), "latitude", "longitude").distinct()
+    points = cut_lineage(incident_points(crime, evictions))
+    boxed = cut_lineage(boxes_of_points(points, bounding_boxes(blocks)).withColumn("boxes", F.size("census_tracts")))
+    names = [*points.columns, "boxes"]
+    own, _ = bounded_broadcast(known.select("census_tract", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")))
+    held = boxed.select(*names, F.explode("census_tracts").alias("census_tract")).join(own, "census_tract").withColumn(
+        "distance_m", distance_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")))
+    outside = nearest_places(boxed.where(F.col("boxes") == 0).select(*names), known, "census_tract")
+    return closest(held, names, "census_tract").unionByName(outside).select(
+        "latitude", "longitude", "census_tract", "boxes", "distance_m", "complaints", "evictions")
