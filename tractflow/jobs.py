@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tractflow.models import evaluation, trees
 from tractflow.plans import (
-    aggregates, base_table, bias, current, features, modeling, prepare, quality, ranking, reports, setup, split,
-    tracts, wide,
+    aggregates, base_table, bias, comparison, current, features, modeling, prepare, quality, ranking, reports,
+    setup, split, tracts, wide,
 )
 from tractflow.session import cut_lineage, output_path, source_id
 from tractflow.sources.schemas import SOURCES
@@ -439,6 +439,13 @@ def prediction_bias_audit(spark: SparkSession, root: str) -> DataFrame:
     return bias.prediction_bias_audit(*_src(spark, root, "census"), bias.unseen_predictions(p, alpha))
 
 
+def base_table_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The panel, tract and borough versions of the base table by how well a tuned Lasso predicts unseen tracts."""
+    panel = cut_lineage(abt_panel_keyed(spark, root))
+    versions = {"panel": panel, "tract": abt_by_tract(spark, root), "borough": abt_by_borough(spark, root)}
+    return comparison.base_table_comparison(versions, cut_lineage(comparison.tract_sides(panel)))
+
+
 def lasso_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     """Rows and RMSE of every Lasso penalty on every single fold."""
     return modeling.lasso_fold_scores(_prepared(spark, root))

@@ -90,7 +90,8 @@ def fold_preprocessing(rows: DataFrame, features: list[str], fold_col: str,
     models = {}
     for f in folds:
         got = [table.get((int(f), i)) for i in range(len(features))]
-        value = [None if g is None else g[name] for g in got for name in ("_median",)]
+        # A feature that has no value outside the fold is constant there and gets no weight.
+        value = [0.0 if g is None or g["_median"] is None else g["_median"] for g in got]
         models[int(f)] = PipelineModel(stages=[
             MedianImputerModel(inputCols=features, outputCols=features, values=value),
             PopulationScalerModel(inputCols=features, outputCols=features,
