@@ -139,8 +139,9 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     signed = stored(docs.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, node long, keys array<long>"), "ngrams")
 
-    # Rows that agree on a block, each tied to the smallest of them.
-    keyed = signed.select("node", F.explode("keys").alias("key"))
+    # Rows that agree on a block, each tied to the smallest of them. Keys are dealt out once, for the smallest and for the ties.
+    keyed = (signed.where("node is not null").select("node", F.explode("keys").alias("key"))
+             .where("key is not null").repartition("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     ties = keyed.join(shared.select("key", "low"), "key").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(ties).select("node", F.col("component").alias("group"))
@@ -193,7 +194,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
     kept = (rows.where("set is not null").groupBy("set").agg(first).select("first.doc_id", "first.text_key")
             .unionByName(rows.where("set is null").select("doc_id", "text_key").distinct())
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    return (docs.withColumn("_text", F.xxhash64("text"))
-            .join(kept, (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+            .select(F.struct("doc_id").alias("_id"), F.col("text_key").alias("_text")))
+    # A struct is never null, so rows without an id meet in a plain join, and the texts travel once for join and duplicates.
+    return (docs.withColumn("_id", F.struct("doc_id")).withColumn("_text", F.xxhash64("text")).join(kept, ["_id", "_text"])
+            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
