@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime
 import tempfile
 
+from pyspark.sql import functions as F
+
+from tractflow.plans import current
 from tractflow.plans.current import COLUMNS, CurrentComplaints
 from tractflow.sources.schemas import SOURCES
 
@@ -44,3 +47,13 @@ def test_batches_in_any_order_give_what_one_gives(spark):
     assert rows["2"]["ofns_desc"] == "B" and rows["2"]["cmplnt_fr_dt"] is None
     assert rows["3"]["ky_cd"] == "9" and rows["3"]["ofns_desc"] == "A"  # "9" follows "10"; a missing text is lowest
     assert rows["4"]["latitude"] is None and rows["4"]["borough"] is None
+
+
+def test_only_repeated_numbers_are_compared(spark, capsys, monkeypatch):
+    records = spark.createDataFrame([r for batch in BATCHES for r in batch], SOURCES["crime"]).withColumn("versions", F.lit(1).cast("long"))
+    latest = current.latest_versions(records)
+    latest.explain()
+    single = capsys.readouterr().out.split("SortAggregate")[0]
+    assert "LeftAnti" in single and "Exchange hashpartitioning" not in single
+    monkeypatch.setattr(current, "REPEATED_NUMBERS", 0)  # as with too many to broadcast
+    assert sorted(map(str, latest.collect())) == sorted(map(str, current.latest_versions(records).collect()))

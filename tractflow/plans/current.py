@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractflow.functions.parsing import blank_to_null, parse_number, parse_us_date
+from tractflow.session import cut_lineage
 from tractflow.sources.schemas import SOURCES
 from tractflow.sources.tables import register_table
 
 COLUMNS = [f.name for f in SOURCES["crime"].fields]
 DATES = ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"]
 NUMBERS = ["latitude", "longitude"]
+#: Repeated complaint numbers that are broadcast, as hashes of 8 bytes.
+REPEATED_NUMBERS = 4_000_000
 
 
 def typed(name: str) -> Column:
@@ -33,7 +36,19 @@ def latest_versions(records: DataFrame) -> DataFrame:
     """One raw record per complaint number and the sum of ``versions``.
 
     The latest report date wins, an unreadable one loses; of equals the record with the greatest raw values does.
+    Only records whose number comes again are sent around and compared, unless there are too many such numbers.
     """
+    records = records.select(*COLUMNS, "versions").withColumn("_number", F.xxhash64("cmplnt_num"))
+    repeated = cut_lineage(records.groupBy("_number").count().where("count > 1").select("_number"))
+    if repeated.count() > REPEATED_NUMBERS:
+        return merged_versions(records)
+    again = F.broadcast(repeated)
+    return (records.join(again, "_number", "left_anti").select(*COLUMNS, "versions")
+            .unionByName(merged_versions(records.join(again, "_number", "left_semi"))))
+
+
+def merged_versions(records: DataFrame) -> DataFrame:
+    """``latest_versions`` by comparing all records of each number."""
     order = F.struct(parse_us_date("rpt_dt").alias("reported"), F.struct(*COLUMNS).alias("record"))
     return (records.groupBy("cmplnt_num").agg(F.max(order).alias("latest"), F.sum("versions").alias("versions"))
             .select("latest.record.*", "versions"))
