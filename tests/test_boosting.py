@@ -89,3 +89,11 @@ def test_block_boosting_equals_boosting_in_one_task_and_few_jobs_do(spark):
     assert len(tracker.getJobIdsForGroup("together")) < 12 * 10 + 10
     for settings, trees in zip(members, found):
         assert trees.predict(x) == pytest.approx(fit_boosted(settings, x, y, rounds=12)(x), abs=1e-4)
+
+
+def test_first_tree_of_a_member_may_count_in_full(spark):
+    x, y = np.arange(8.0)[:, None] % 4, np.array([1, 2, 5, 9] * 2, float)
+    rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(
+        spark.createDataFrame(list(zip(x[:, 0].tolist(), y.tolist())), "a double, label double"))
+    member = {"loss": "squared", "max_depth": 2, "learning_rate": 0.01, "first_rate": 1.0}
+    assert fit_together(rows, [member], "features", "label", rounds=2)[0].predict(x) == pytest.approx(y)

@@ -100,6 +100,7 @@ def fit_together(rows: DataFrame, members: list[dict], features: str, label: str
 
     Each Huber threshold is the ``quantile`` of the absolute residuals, and a leaf's step is its median
     residual plus the mean clipped deviation from it. With squared loss it is the mean residual.
+    The first tree is added at ``first_rate``, if a member has one.
     """
     work_dir(rows.sparkSession)
     raw = blocks_of(rows, features, label).persist(StorageLevel.MEMORY_AND_DISK)
@@ -157,7 +158,8 @@ def fit_together(rows: DataFrame, members: list[dict], features: str, label: str
             return found
 
         found = total(state, deviations)
-        steps = [m["learning_rate"] * (c + s / np.maximum(n, 1)) for m, c, s, n in zip(members, centre, found[::2], found[1::2])]
+        rates = [m.get("first_rate", m["learning_rate"]) if number == 1 else m["learning_rate"] for m in members]
+        steps = [r * (c + s / np.maximum(n, 1)) for r, c, s, n in zip(rates, centre, found[::2], found[1::2])]
         for k, trees in enumerate(grown):
             trees.feature.append(feature[k].tolist())
             trees.limit.append([float(edges[f][c]) if f >= 0 else 0.0 for f, c in zip(feature[k], cut[k])])
