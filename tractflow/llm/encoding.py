@@ -1,9 +1,9 @@
 """Exact subword encoding of whole texts with a tokenizer file.
 
 White space ends every word of the supported tokenizers, so a text's ids are
-the ids of its words in order. Each batch is split into words and reduced to
-its distinct words in Arrow; only words that this worker has not met go to the
-tokenizers library.
+the ids of its words in order. Each batch is split into words, words into letters
+and signs, and both are reduced to distinct ones in Arrow; only those that this
+worker has not met go to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import functools
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,9 @@ import pyarrow.compute as pc
 REMEMBERED = 600_000
 #: Bytes of text that are split at once.
 SLICE_BYTES = 8 << 20
-#: A run of Latin letters, then ASCII signs: two words for the tokenizer, whatever the letters' case.
-_LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]*"
+#: Only Latin letters or only ASCII signs: the tokenizer does not part such words.
+_WHOLE = re.compile(f"{_LETTERS}|[{re.escape(string.punctuation)}]*")
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -72,18 +74,35 @@ class TextEncoder:
             self.ends[[i for piece, i in pieces.items() if piece.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, as little-endian unsigned 32-bit integers."""
-        new = [w for w in words if w not in self.known]
+    def coded(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, as little-endian unsigned 32-bit integers.
+
+        Latin letters with ASCII signs behind them are two words for the tokenizer, whatever the letters' case.
+        They are looked up apart, since a text has fewer distinct parts than words.
+        """
+        words = words.cast(pa.large_string())
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        parted = pc.match_substring_regex(letters, f"^{_LETTERS}$")
+        starts = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+        cuts = np.append(np.repeat(starts[:-1], 2), starts[-1])
+        cuts[1::2] += pc.binary_length(pc.if_else(parted, letters, words)).to_numpy()
+        parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+        parts = pc.if_else(pa.array(np.repeat(parted.to_numpy(zero_copy_only=False), 2)), pc.utf8_lower(parts), parts)
+        parts = parts.dictionary_encode()
+        ids = pa.array(self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        data, ends = joined(ids, parts.indices, np.arange(0, 2 * len(words) + 1, 2))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        new = [w for w, x in zip(words, found) if x is None]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {"": b""}, words
-        parted = {w: m.groups() for w in new if (m := _LETTERS_SIGNS.fullmatch(w))}
-        plain = {x for letters, signs in parted.values() for x in (letters.lower(), signs)}
-        self._single([x for x in plain if x not in self.known])
-        for w, (letters, signs) in parted.items():
-            self.known[w] = self.known[letters.lower()] + self.known[signs]
-        self._each([w for w in new if w not in parted])
-        return [self.known[w] for w in words]
+            self.known = {"": b""} | {w: x for w, x in zip(words, found) if x is not None}
+        whole = [w for w in new if _WHOLE.fullmatch(w)]
+        self._single(whole)
+        if len(whole) < len(new):
+            self._each([w for w in new if not _WHOLE.fullmatch(w)])
+        return [self.known[w] if x is None else x for w, x in zip(words, found)]
 
     def _single(self, words: list[str], at_once: int = 4096) -> None:
         """Words that the tokenizer does not part: each ends with the only piece that ends a word."""
@@ -108,8 +127,7 @@ class TextEncoder:
         """For runs of texts: the first text's place, all ids, and the offsets of each text's ids."""
         for first, some in slices(texts):
             words, offsets = split_words(some)
-            parts = pa.array(self.words(words.dictionary.to_pylist()), pa.large_binary())
-            data, ends = joined(parts, words.indices, offsets)
+            data, ends = joined(self.coded(words.dictionary), words.indices, offsets)
             yield first, np.frombuffer(data, "<u4", ends[-1] // 4), ends // 4
 
 

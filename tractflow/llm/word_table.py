@@ -77,7 +77,7 @@ def _encode_shelf(tokenizer: str, table: pa.Table) -> pa.Table:
     asked = [bytes(x.as_buffer()).decode().split("\n") for x in table.column("data")]
     distinct = list({w: None for words in asked for w in words})
     tool = encoder(tokenizer)
-    known = dict(zip(distinct, tool.words(distinct)))
+    known = dict(zip(distinct, tool.coded(pa.array(distinct, pa.large_string())).to_pylist()))
     tool.known = {"": b""}  # no other shelf has these words
     found = [[known[w] for w in words] for words in asked]
     return pa.table([table.column("block"), table.column("shelf"), table.column("doc_id"),
