@@ -1,28 +1,20 @@
-"""Bounded samples of labelled documents, text profiles, and small logistic models."""
+"""Text profiles, and logistic models fitted on all blocks of labelled rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
+
+from tractflow.blocks import total
 
 #: Values in a text's profile.
 PROFILE = 260
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, marks: list[str], rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``marks`` of up to ``rows`` labelled documents, drawn by a hash of the id.
-
-    Labels with a null id or mark are left out. ``rows`` bounds what is broadcast
-    and what a model is fitted on, whatever the number of labels.
-    """
-    drawn = (labels.select(F.col("doc_id").alias("_id"), *marks).dropna().distinct()
-             .orderBy(F.xxhash64("_id"), "_id", *marks).limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).drop("_id")
-
-
 def text_profiles(texts: pa.Array, words: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
     """A row per text: square roots of the bytes' shares, then four measures of length and repetition.
 
@@ -43,21 +35,61 @@ def text_profiles(texts: pa.Array, words: pa.DictionaryArray, offsets: np.ndarra
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 300) -> np.ndarray:
-    """Weights of a logistic regression without an intercept, by accelerated gradient steps."""
-    w = np.zeros(x.shape[1], x.dtype)
-    if not len(x):
-        return w
-    v = np.ones(x.shape[1], x.dtype)
-    for _ in range(20):  # the largest curvature bounds the step
-        v = x.T @ (x @ v)
-        v /= max(np.linalg.norm(v), 1e-12)
-    step = 1 / (1.1 * np.linalg.norm(x @ v) ** 2 / (4 * len(x)) + penalty)
-    ahead, momentum = w, 1.0
-    for _ in range(rounds):
-        new = ahead - step * (x.T @ (sigmoid(x @ ahead) - y) / len(x) + penalty * ahead)
-        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-        ahead, w, momentum = new + np.float32((momentum - 1) / following) * (new - w), new, following
+def fit_logistic(blocks: RDD, rows: Callable[[tuple], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                 penalty: float = 1e-4, most: int = 80) -> np.ndarray | None:
+    """Weights of logistic regressions without an intercept, a column for each; None without blocks.
+
+    ``rows`` gives a block's inputs, its marks (0 or 1) and a column for each model that says which
+    rows it learns from. All models share the passes over the blocks, at most ``most``, by limited-memory BFGS.
+    """
+    def counts(block: tuple) -> list[np.ndarray]:
+        x, _, used = rows(block)
+        return [used.sum(axis=0, dtype=float), np.array([len(x)]), (x**2).sum(axis=0, dtype=float)]
+
+    found = total(blocks, counts)
+    if not found:
+        return None
+    share = 1 / np.maximum(found[0], 1)
+    flat = 1 / (found[2] / found[1] / 4 + penalty)[:, None]  # steps are longer where inputs are small or rare
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        def sums(block: tuple) -> list[np.ndarray]:
+            x, y, used = rows(block)
+            z = x @ w.astype(np.float32)
+            return [((np.logaddexp(0, z) - y[:, None] * z) * used).sum(axis=0, dtype=float),
+                    (x.T @ ((sigmoid(z) - y[:, None]) * used).astype(np.float32)).astype(float)]
+
+        value, slope = total(blocks, sums)
+        return float(value @ share + penalty * (w**2).sum() / 2), slope * share + penalty * w
+
+    w = np.zeros((len(flat), len(share)))
+    value, slope = loss(w)
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 1.0
+    for _ in range(most):
+        way, scaled = slope.copy(), []
+        for s, y in reversed(steps):
+            scaled.append((s * way).sum() / (s * y).sum())
+            way -= scaled[-1] * y
+        way *= flat
+        if steps:
+            s, y = steps[-1]
+            way *= (s * y).sum() / (flat * y**2).sum()
+        for (s, y), a in zip(steps, reversed(scaled)):
+            way += (a - (y * way).sum() / (s * y).sum()) * s
+        new = w - size * way
+        new_value, new_slope = loss(new)
+        if new_value > value - 1e-4 * size * (way * slope).sum():
+            size /= 4
+            if size < 1e-4:
+                break
+            continue
+        gained = value - new_value
+        if ((new - w) * (new_slope - slope)).sum() > 0:
+            steps = [*steps[-9:], (new - w, new_slope - slope)]
+        w, value, slope, size = new, new_value, new_slope, 1.0
+        if gained < 1e-4 * value:
+            break
     return w
 
 

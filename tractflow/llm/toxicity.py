@@ -6,7 +6,7 @@ come from models fitted on other folds, so that a later model learns from
 predictions as good as the ones it will get, not from fitted labels.
 
 Features are the words and word beginnings that tell the categories apart best
-in the labelled sample, each present or absent in the whole text, and a profile
+in all labelled documents, each present or absent in the whole text, and a profile
 of the text. Beginnings catch inflected and compounded insults.
 """
 
@@ -19,18 +19,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractflow.blocks import PARTITIONS
 from tractflow.llm.encoding import slices, split_words
-from tractflow.llm.labelled import PROFILE, text_profiles, fit_logistic, labelled_sample, sigmoid
+from tractflow.llm.labelled import PROFILE, text_profiles, fit_logistic, sigmoid
 from tractflow.llm.quality import filter_texts
+from tractflow.llm.storage import stored
 
 CATEGORIES = ("low_quality", "toxic")
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (4, 5, 6)
 #: Weight of the profile beside words, which count as 1.
 _PROFILE_SCALE = 0.5
+#: Parts of the labelled documents; a document's earlier categories are predicted by models of the other parts.
+FOLDS = 3
 
 
 def word_features(word: str) -> set[str]:
@@ -79,20 +84,46 @@ class Chain:
         return found
 
 
-def fit_chain(x: np.ndarray, marks: np.ndarray, folds: int = 3) -> list[np.ndarray]:
-    """A model for each column of ``marks``, later ones trained on out-of-fold probabilities."""
-    fold, weights, before = np.arange(len(x)) % folds, [], np.zeros((len(x), 0), np.float32)
-    for k in range(marks.shape[1]):
-        every, y, outside = np.c_[x, before], marks[:, k].astype(np.float32), np.zeros(len(x), np.float32)
-        if k + 1 < marks.shape[1]:
-            for f in range(folds):
-                outside[fold == f] = sigmoid(every[fold == f] @ fit_logistic(every[fold != f], y[fold != f], 1e-4))
-        weights.append(fit_logistic(every, y, 1e-4))
-        before = np.c_[before, outside]
+def fit_chain(blocks: RDD, width: int, categories: int) -> list[np.ndarray]:
+    """A model for each category, later ones trained on out-of-fold probabilities.
+
+    ``blocks`` holds features (``width`` columns), marks (a column for each category) and folds.
+    """
+    weights, outside = [], []
+    for k in range(categories):
+        def rows(block: tuple, k: int = k, outside: tuple = tuple(outside)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            x, marks, fold = unpacked(block)
+            for w in outside:
+                x = np.c_[x, sigmoid((x @ w)[np.arange(len(x)), fold])]
+            used = np.ones((len(x), 1), bool)
+            return x, marks[:, k], np.c_[used, fold[:, None] != np.arange(FOLDS)] if k + 1 < categories else used
+
+        found = fit_logistic(blocks, rows)
+        if found is None:
+            return [np.zeros(width + k, np.float32) for k in range(categories)]
+        weights.append(found[:, 0].astype(np.float32))
+        outside.append(found[:, 1:].astype(np.float32))
     return weights
 
 
-def choose_features(sample: DataFrame, categories: tuple[str, ...], each: int) -> list[str]:
+def packed(x: np.ndarray, marks: np.ndarray, fold: np.ndarray) -> dict[str, list]:
+    """A block as a row of bytes: a bit for each word feature, and the profile in half precision."""
+    words = x.shape[1] - PROFILE - 1
+    return {"n": [len(x)], "words": [np.packbits(x[:, :words] > 0, axis=1).tobytes()], "n_words": [words],
+            "profile": [x[:, words:].astype("<f2").tobytes()], "marks": [marks.astype("i1").tobytes()],
+            "fold": [fold.astype("i1").tobytes()]}
+
+
+def unpacked(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n, words, n_words, profile, marks, fold = block
+    bits = np.frombuffer(words, np.uint8).reshape(n, -1)
+    x = np.empty((n, n_words + PROFILE + 1), np.float32)
+    x[:, :n_words] = np.unpackbits(bits, axis=1, count=n_words)
+    x[:, n_words:] = np.frombuffer(profile, "<f2").reshape(n, -1)
+    return x, np.frombuffer(marks, "i1").reshape(n, -1).astype(np.float32), np.frombuffer(fold, "i1")
+
+
+def choose_features(labelled: DataFrame, categories: tuple[str, ...], each: int) -> list[str]:
     """For each category the ``each`` features whose presence tells most about it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +144,8 @@ def choose_features(sample: DataFrame, categories: tuple[str, ...], each: int) -
                 [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64()),
                  *(pa.array([c[f] for f in seen], pa.int64()) for c in marked)], ["feature", "docs", *categories])
 
-    totals = sample.agg(F.count("*").alias("docs"), *(F.sum(c).alias(c) for c in categories)).first()
-    counts = (sample.mapInArrow(count, "feature string, docs long, " + ", ".join(f"{c} long" for c in categories))
+    totals = labelled.agg(F.count("*").alias("docs"), *(F.sum(c).alias(c) for c in categories)).first()
+    counts = (labelled.mapInArrow(count, "feature string, docs long, " + ", ".join(f"{c} long" for c in categories))
               .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("docs", *categories))).where("docs >= 5").persist())
     chosen: dict[str, None] = {}
     for c in categories:
@@ -126,29 +157,35 @@ def choose_features(sample: DataFrame, categories: tuple[str, ...], each: int) -
     return list(chosen)
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, rows: int = 12_000, features: int = 500) -> Chain:
-    """Fit the chain on up to ``rows`` labelled documents with ``features`` word features for each category.
+def train_chain(docs: DataFrame, labels: DataFrame, features: int = 500) -> Chain:
+    """Fit the chain on every labelled document with ``features`` word features for each category.
 
-    ``labels`` has the marks ``quality`` and ``toxic``; poor quality is the first category.
+    ``labels`` has the marks ``quality`` and ``toxic``; poor quality is the first category. Labels with a null id
+    or mark are left out.
     """
     marks = labels.select("doc_id", (1 - F.col("quality")).cast("int").alias(CATEGORIES[0]),
-                          F.col("toxic").cast("int").alias(CATEGORIES[1]))
-    sample = labelled_sample(docs, marks, list(CATEGORIES), rows).persist()
-    convert = TextFeatures(choose_features(sample, CATEGORIES, features))
-
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                          F.col("toxic").cast("int").alias(CATEGORIES[1])).dropna().distinct()
+    # The number of labels has no bound, so they are not broadcast.
+    labelled = stored(docs.select("doc_id", "text").join(marks.hint("merge"), "doc_id")
+                      .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")).drop("doc_id"),
+                      "labelled", compression="zstd")
+    convert = TextFeatures(choose_features(labelled, CATEGORIES, features))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            marked = np.c_[tuple(batch.column(c).to_numpy() for c in CATEGORIES)]
+            fold = batch.column("fold").to_numpy()
             for first, texts in slices(batch.column("text")):
-                columns = [batch.column(c).slice(first, len(texts)) for c in ("doc_id", *CATEGORIES)]
-                x = [row.astype("<f2").tobytes() for row in convert(texts)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(x, pa.binary())], ["doc_id", *CATEGORIES, "x"])
-
-    table = sample.mapInArrow(rows_of, "doc_id long, low_quality int, toxic int, x binary").toArrow()
-    sample.unpersist()
-    table = table.sort_by([("doc_id", "ascending"), ("x", "ascending")])
-    x = np.frombuffer(b"".join(v.as_py() for v in table.column("x")), "<f2")
-    x = x.reshape(len(table), len(convert.place) + PROFILE + 1).astype(np.float32)
-    return Chain(convert, fit_chain(x, np.c_[tuple(table.column(c).to_numpy() for c in CATEGORIES)]))
+                last = first + len(texts)
+                yield pa.record_batch(packed(convert(texts), marked[first:last], fold[first:last]))
+
+    rows = stored(labelled.mapInArrow(pack, "n long, words binary, n_words long, profile binary, marks binary, fold binary"),
+                  "features")
+    blocks = rows.coalesce(PARTITIONS).rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Chain(convert, fit_chain(blocks, len(convert.place) + PROFILE + 1, len(CATEGORIES)))
+    finally:
+        blocks.unpersist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
